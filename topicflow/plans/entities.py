@@ -51,3 +51,15 @@ def entities_via_view(spark: SparkSession, data_dir: str, out: str | None = None
 def labelled_entity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled text lines the entity job prints."""
     return labelled_lines(entities_through_view(spark, _lines(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) over a view ``entity_lines``.
+ENTITIES_SQL = """
+SELECT split_part(t, ',', 1) AS id, string_split(t, ',')[-1] AS name
+FROM (SELECT regexp_replace(value, ',+$', '') AS t FROM entity_lines)
+"""
+
+LABELLED_LINES_SQL = """
+SELECT concat('stream print==>> Entity(', split_part(t, ',', 1), ',', string_split(t, ',')[-1], ')') AS line
+FROM (SELECT regexp_replace(value, ',+$', '') AS t FROM entity_lines)
+"""

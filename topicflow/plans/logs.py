@@ -371,3 +371,97 @@ def index_bulk_lines(spark: SparkSession, data_dir: str, index: str = DEFAULT_IN
     target.write_batch(docs, 0)
     meta = F.from_json("action", "index struct<_index string, _id string>")
     return target.read_pairs(spark).select(meta["index"]["_id"].alias("doc_id"), "action", "source")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the deterministic log queries, over a view ``log_records``.
+# Used by the tests to check the Spark plans against an independent engine.
+
+_NOT_BLANK = (
+    "regexp_matches({c}, '[^\\t-\\r\\x1C-\\x20\\x{{1680}}\\x{{2000}}-\\x{{2006}}"
+    "\\x{{2008}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{205F}}\\x{{3000}}]')"
+)
+_TOKENS = "regexp_split_to_array({c}, '[ \\t\\n\\x0B\\f\\r]')"
+
+
+def _lookup_sql(key: str, default: str) -> str:
+    last = f"list_filter({_TOKENS.format(c='message')}, lambda t: starts_with(t, '{key}:'))"
+    return (
+        f"CASE WHEN len({last}) = 0 THEN '{default}' "
+        f"ELSE replace(substr({last}[-1], {len(key) + 2}), '''', '') END"
+    )
+
+
+DECODED_LOGS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", value,
+         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+  FROM log_records
+),
+decoded AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN is_object THEN json_extract_string(value, '$.hostname') END AS hostname,
+         CASE WHEN is_object THEN json_extract_string(value, '$.namespace') END AS namespace,
+         CASE WHEN is_object THEN json_extract_string(value, '$.log_type') END AS log_type,
+         CASE WHEN is_object THEN json_extract_string(value, '$.message') END AS message,
+         CASE WHEN is_object THEN json_extract_string(value, '$."@timestamp"') END AS at_timestamp
+  FROM recs WHERE is_object
+)
+"""
+
+DISTINCT_LOG_RECORDS_SQL = (
+    'SELECT DISTINCT topic, "partition", "offset", "timestamp", timestamp_type, key, value FROM log_records'
+)
+
+BLANK_MESSAGES_SQL = DECODED_LOGS_SQL + f"""
+SELECT topic, "partition", "offset", message FROM decoded
+WHERE message IS NULL OR NOT {_NOT_BLANK.format(c='message')}
+"""
+
+CLIENT_IDS_SQL = DECODED_LOGS_SQL + f"""
+SELECT topic, "partition", "offset", {_lookup_sql('cid', '0')} AS cid FROM decoded
+WHERE message IS NOT NULL AND {_NOT_BLANK.format(c='message')}
+"""
+
+STATUS_FIELD_SQL = DECODED_LOGS_SQL + f"""
+SELECT topic, "partition", "offset", {_lookup_sql('status', 'none')} AS value FROM decoded
+WHERE message IS NOT NULL AND {_NOT_BLANK.format(c='message')}
+"""
+
+MESSAGE_TOKENS_SQL = DECODED_LOGS_SQL + f"""
+SELECT topic, "partition", "offset", CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(toks) AS token
+FROM (SELECT topic, "partition", "offset",
+             list_filter({_TOKENS.format(c='message')}, lambda t: t <> '') AS toks
+      FROM decoded WHERE message IS NOT NULL)
+"""
+
+_VALID_SQL = DECODED_LOGS_SQL + f""",
+with_cid AS (
+  SELECT *, {_lookup_sql('cid', '0')} AS cid FROM decoded
+  WHERE message IS NOT NULL AND {_NOT_BLANK.format(c='message')}
+),
+valid AS (
+  SELECT *, CAST(CAST(concat('0x', substr(md5(concat_ws(':', '42', topic, "partition", "offset")), 1, 8))
+                 AS BIGINT) % 100 AS INTEGER) AS draw
+  FROM with_cid WHERE {_NOT_BLANK.format(c='cid')} AND cid NOT IN ('0', 'null')
+)
+"""
+
+VALID_CID_LOGS_SQL = _VALID_SQL + """
+SELECT topic, "partition", "offset", hostname, namespace, log_type, cid, at_timestamp AS "timestamp" FROM valid
+"""
+
+KEYED_DRAW_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+  CAST(CAST(concat('0x', substr(md5(concat_ws(':', '42', topic, "partition", "offset")), 1, 8)) AS BIGINT) % 100
+       AS INTEGER) AS draw
+FROM log_records
+"""
+
+SAMPLED_LOGS_SQL = _VALID_SQL + """
+SELECT hostname, namespace, log_type, cid, at_timestamp AS "timestamp" FROM valid WHERE draw > 90
+"""
+
+FAN_OUT_LOGS_SQL = _VALID_SQL + """
+SELECT hostname, namespace, log_type, cid, at_timestamp AS "timestamp", draw AS num FROM valid WHERE draw > 95
+"""

@@ -32,3 +32,36 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, reset: dic
     positions = _positions(spark, data_dir)
     starts = start_positions(_offsets(spark, data_dir), partition_bounds(positions), reset)
     return records_to_read(distinct_positions(positions), starts)
+
+
+# Reference SQL (DuckDB) over views ``consumer_offsets``, ``log_records`` and ``user_records``.
+START_POSITIONS_SQL = """
+WITH recs AS (
+  SELECT topic, "partition", "offset" FROM log_records
+  UNION ALL SELECT topic, "partition", "offset" FROM user_records
+),
+bounds AS (SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS "end" FROM recs GROUP BY ALL),
+groups AS (SELECT DISTINCT group_id, topic FROM consumer_offsets),
+latest AS (
+  SELECT group_id, topic, "partition", arg_max(committed_offset, (commit_time, committed_offset)) AS c
+  FROM consumer_offsets GROUP BY ALL
+)
+SELECT g.group_id, g.topic, b."partition",
+  CASE WHEN l.c BETWEEN b.earliest AND b."end" THEN l.c
+       WHEN g.topic = 'user-profile' THEN b.earliest ELSE b."end" END AS start_offset,
+  CASE WHEN l.c BETWEEN b.earliest AND b."end" THEN 'committed' ELSE 'reset' END AS origin
+FROM groups g JOIN bounds b ON g.topic = b.topic
+LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = g.topic AND l."partition" = b."partition"
+"""
+
+RESUME_RECORDS_SQL = f"""
+WITH starts AS ({START_POSITIONS_SQL}),
+recs AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM (
+    SELECT topic, "partition", "offset" FROM log_records
+    UNION ALL SELECT topic, "partition", "offset" FROM user_records)
+)
+SELECT s.group_id, r.topic, r."partition", r."offset"
+FROM recs r JOIN starts s ON r.topic = s.topic AND r."partition" = s."partition"
+WHERE r."offset" >= s.start_offset
+"""
