@@ -1,5 +1,6 @@
 """Sink targets: replay-safe tables, topics, bulk-index files, JDBC tables, console and text."""
 
+from topicflow.sinks.jdbc import JdbcTarget
 from topicflow.sinks.targets import BulkIndexTarget, ConsoleTarget, TableTarget, TextTarget, TopicTarget
 
-__all__ = ["BulkIndexTarget", "ConsoleTarget", "TableTarget", "TextTarget", "TopicTarget"]
+__all__ = ["JdbcTarget", "BulkIndexTarget", "ConsoleTarget", "TableTarget", "TextTarget", "TopicTarget"]

@@ -20,11 +20,25 @@ RESET_EARLIEST = "earliest"
 RESET_LATEST = "latest"
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
+
+    A dump stored as one Parquet row group scans (and parses) in a single task. Large
+    inputs have far more splits than cores and are returned unchanged, so the extra
+    round-robin shuffle only ever applies to small inputs.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_dump(spark: SparkSession, path: str, stream: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
     """Read a Parquet dump of a topic. As a stream, new files become new micro-batches."""
     if not stream:
-        return spark.read.schema(ENVELOPE).parquet(path)
+        df = spark.read.schema(ENVELOPE).parquet(path)
+        return spread_small_scan(spark, df) if spread else df
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
