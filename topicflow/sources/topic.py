@@ -27,10 +27,12 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     inputs have far more splits than cores and are returned unchanged, so the extra
     round-robin shuffle only ever applies to small inputs.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (remote clients) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic_dump(spark: SparkSession, path: str, stream: bool = False,
