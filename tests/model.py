@@ -1,4 +1,4 @@
-"""Plain-Python statements of the text rules, used as brute-force references in tests."""
+"""Plain-Python statements of the text rules, used as brute-force models in tests."""
 
 ASCII_SEPARATORS = " \t\n\x0b\x0c\r"
 # Java's Character.isWhitespace: U+0009-U+000D, U+001C-U+001F, U+0020, U+1680,

@@ -1,4 +1,4 @@
-"""Jobs end to end: reference SQL, sinks, stream-equals-batch, restarts and plan shape."""
+"""Jobs end to end: DuckDB SQL, sinks, stream-equals-batch, restarts and plan shape."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ ORACLES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_duckdb_sql(spark, data_root, name, folder):
     fn, sql = ORACLES[name]
     data_dir = f"{data_root}/{folder}"
     n_spark, n_duck, missing, extra = compare(fn(spark, data_dir), data_dir, sql)

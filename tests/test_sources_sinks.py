@@ -36,3 +36,35 @@ def test_jdbc_append_binds_values(spark):
     rows = [("O'Dacey", 28, 1, "12 Quay's End"), (None, 29, None, None), ("北湾", 0, 0, "x" * 300)]
     target.write_batch(spark.createDataFrame(rows, schemas.USER), 0)
     assert {tuple(r) for r in target.read(spark).collect()} == set(rows)
+
+
+def test_entities_view_over_a_stream(spark, scratch):
+    from topicflow.plans.entities import entities_through_view, labelled_lines
+    from topicflow.sinks.targets import TextTarget
+    from topicflow.streaming.runner import run
+
+    src = f"{scratch}/lines"
+    spark.createDataFrame([(0, "a,b,c"), (1, "x,"), (2, "")], schemas.ENTITY_LINES).write.parquet(src)
+    stream = spark.readStream.schema(schemas.ENTITY_LINES).parquet(src)
+    entities = entities_through_view(spark, stream, view="streamed_entities")
+    assert entities.isStreaming
+    out = TextTarget(f"{scratch}/printed")
+    run(labelled_lines(entities), out.write_batch, f"{scratch}/checkpoint")
+    got = sorted(r.value for r in spark.read.text(f"{scratch}/printed/_batch=*").collect())
+    assert got == ["stream print==>> Entity(,)", "stream print==>> Entity(a,c)", "stream print==>> Entity(x,x)"]
+
+
+def test_generated_stream_is_bounded(spark, scratch):
+    from pyspark.sql import types as T
+
+    from topicflow.sinks.targets import TableTarget
+    from topicflow.sources.generated import sequence_finished
+    from topicflow.streaming.runner import run_until
+
+    schema = T.StructType([T.StructField("f_sequence", T.IntegerType()), T.StructField("f_random", T.IntegerType()),
+                           T.StructField("f_random_str", T.StringType())])
+    stream = generated_table(spark, start=1, end=30, stream=True, rows_per_batch=10).drop("ts")
+    target = TableTarget(f"{scratch}/gen", schema)
+    run_until(stream, target.write_batch, f"{scratch}/checkpoint", sequence_finished(30))
+    got = target.read(spark)
+    assert sorted(r.f_sequence for r in got.collect()) == list(range(1, 31))

@@ -53,7 +53,7 @@ def labelled_entity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_lines(entities_through_view(spark, _lines(spark, data_dir)))
 
 
-# Reference SQL (DuckDB) over a view ``entity_lines``.
+# The same results stated in DuckDB SQL over a view ``entity_lines``.
 ENTITIES_SQL = """
 SELECT split_part(t, ',', 1) AS id, string_split(t, ',')[-1] AS name
 FROM (SELECT regexp_replace(value, ',+$', '') AS t FROM entity_lines)

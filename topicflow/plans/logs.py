@@ -112,7 +112,7 @@ def draws(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def random_seed() -> int:
-    """A fresh seed for one run, used where the reference draws without a seed.
+    """A fresh seed for one run, for draws that need not be reproducible.
 
     Drawing through :func:`keyed_draw` with a seed chosen per run keeps every draw
     uniform and independent across records, while copies of one record (and the two
@@ -374,7 +374,7 @@ def index_bulk_lines(spark: SparkSession, data_dir: str, index: str = DEFAULT_IN
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the deterministic log queries, over a view ``log_records``.
+# The same results stated in DuckDB SQL for the deterministic log queries, over a view ``log_records``.
 # Used by the tests to check the Spark plans against an independent engine.
 
 _NOT_BLANK = (

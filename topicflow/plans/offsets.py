@@ -34,7 +34,7 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, reset: dic
     return records_to_read(distinct_positions(positions), starts)
 
 
-# Reference SQL (DuckDB) over views ``consumer_offsets``, ``log_records`` and ``user_records``.
+# The same results stated in DuckDB SQL over views ``consumer_offsets``, ``log_records`` and ``user_records``.
 START_POSITIONS_SQL = """
 WITH recs AS (
   SELECT topic, "partition", "offset" FROM log_records

@@ -48,3 +48,12 @@ def generated_table(spark: SparkSession, start: int = 1, end: int = 1000, int_mi
         random_string(s, str_length, seed).alias("f_random_str"),
         F.col("ts"),
     )
+
+
+def sequence_finished(end: int):
+    """Stop condition for :func:`topicflow.streaming.runner.run_until`: the batch holds ``end``."""
+
+    def done(batch: DataFrame) -> bool:
+        return batch.where(F.col("f_sequence") >= F.lit(end)).limit(1).count() > 0
+
+    return done

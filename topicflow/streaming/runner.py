@@ -66,3 +66,31 @@ def run(prepared: DataFrame, deliver: Deliver, checkpoint: str | None = None, qu
         if query.exception() is not None:
             raise query.exception()
     return query
+
+
+def run_until(prepared: DataFrame, deliver: Deliver, checkpoint: str, done: Callable[[DataFrame], bool],
+              trigger: dict | None = None, poll_seconds: float = 0.5):
+    """Run a stream until a delivered micro-batch satisfies ``done``, then stop it.
+
+    For sources with a natural end that the stream itself does not know about, such as a
+    generated sequence: ``done(batch)`` is checked after each batch is delivered (a
+    small Spark job, e.g. "holds the last sequence number"). The checkpoint records
+    progress, so a stopped query can be resumed.
+    """
+    import threading
+
+    finished = threading.Event()
+
+    def wrapped(batch: DataFrame, batch_id: int) -> None:
+        deliver(batch, batch_id)
+        if done(batch):
+            finished.set()
+
+    writer = prepared.writeStream.foreachBatch(wrapped).option("checkpointLocation", checkpoint)
+    query = writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+    while query.isActive and not finished.is_set():
+        query.awaitTermination(poll_seconds)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
