@@ -23,6 +23,7 @@ from topicflow.functions.text import nonempty_tokens, not_blank
 from topicflow.operators.decode import decode_logs
 from topicflow.operators.dedupe import distinct_positions
 from topicflow.operators.logs import LOG_TABLE_COLUMNS
+from topicflow.operators.logs import valid_cid_logs as valid_cid_logs_of
 from topicflow.schemas import POSITION
 from topicflow.session import fresh_path
 from topicflow.sinks.targets import BulkIndexTarget, TableTarget, TopicTarget
@@ -95,8 +96,7 @@ def kv_rows(records: DataFrame) -> DataFrame:
 
 
 def _valid(decoded: DataFrame) -> DataFrame:
-    with_cid = decoded.withColumn("cid", extract_cid("message"))
-    return with_cid.where(not_blank("message") & is_valid_id("cid"))
+    return valid_cid_logs_of(decoded)
 
 
 def valid_rows(records: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ class LogsToIndex:
         d = decode_logs(records, on_bad="flag", keep=[*POSITION, "value"])
         rows = d.select(
             *POSITION, "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
-            *[c for c in ["hostname", "namespace", "log_type", "message", "at_timestamp"]],
+            "hostname", "namespace", "log_type", "message", "at_timestamp",
         )
         return rows if rows.isStreaming else distinct_positions(rows)
 
