@@ -72,3 +72,13 @@ def test_text_rules_match_model(spark, messages):
         assert r.toks == [t for t in model.tokens(m) if t]
         assert {p.key: p.value for p in r.kv} == model.kv_pairs(m)
         assert len(r.kv) == len(model.kv_pairs(m))
+
+
+def test_field_lookup_key_and_default(spark):
+    msgs = ["GET status:200 status:'404'", "status:", "x status2:1", "STATUS:5", None, "a:b:c"]
+    df = spark.createDataFrame([(m,) for m in msgs], "m string")
+    got = [r[0] for r in df.select(text.field_lookup("m", "status", "none")).collect()]
+    assert got == ["404", "", "none", "none", "none", "none"]
+    # A key can never hold a colon, so such a lookup always gives the default.
+    assert df.select(text.field_lookup("m", "a:b", "none")).distinct().collect()[0][0] == "none"
+    assert [r[0] for r in df.select(text.field_lookup("m", "a", "-")).collect()][-1] == "b:c"
