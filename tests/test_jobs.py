@@ -141,3 +141,26 @@ def test_batch_run_equals_run_helper(spark, data_root, scratch):
     run(job.prepare(read_topic_dump(spark, f"{d}/user_records.parquet")), job.deliver)
     assert table.read(spark).where(F.col("age") >= 30).count() == 0
     assert quarantine.read(spark).count() == users.quarantine_bad_users(spark, d).count()
+
+
+def test_user_stream_into_jdbc_survives_restarts(spark, data_root, scratch):
+    import uuid
+
+    from topicflow.sinks.jdbc import ReplaySafeJdbcTarget
+
+    dump = f"{data_root}/odd/user_records.parquet"
+    src = f"{scratch}/input"
+    spark.read.parquet(dump).repartition(3).write.parquet(src)
+    url = f"jdbc:derby:memory:u{uuid.uuid4().hex[:8]};create=true"
+    table = ReplaySafeJdbcTarget(url, "t_user", schemas.USER)
+    quarantine = TableTarget(f"{scratch}/quarantine", schemas.QUARANTINE_USER)
+    job = users.UsersToTable(_FailOnce(table, 1), quarantine)
+    checkpoint = f"{scratch}/checkpoint"
+    for _ in range(3):
+        try:
+            logs.run_job(job, read_topic_dump(spark, src, stream=True, max_files_per_trigger=1), checkpoint)
+        except Exception as e:
+            assert "made-up failure" in str(e)
+    expected = users.users_to_table(spark, f"{data_root}/odd")
+    cols = schemas.USER.fieldNames()
+    assert rows([tuple(r) for r in table.read(spark).collect()], cols) == rows([tuple(r) for r in expected.collect()], cols)

@@ -68,3 +68,20 @@ def test_generated_stream_is_bounded(spark, scratch):
     run_until(stream, target.write_batch, f"{scratch}/checkpoint", sequence_finished(30))
     got = target.read(spark)
     assert sorted(r.f_sequence for r in got.collect()) == list(range(1, 31))
+
+
+def test_replay_safe_jdbc_completes_a_partial_batch_once(spark):
+    from topicflow.sinks.jdbc import ReplaySafeJdbcTarget
+
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
+    target = ReplaySafeJdbcTarget(url, "t_user", schemas.USER)
+    rows = [("t", 0, i, f"u{i}", 20 + i, i % 2, "O'Dacey" if i == 1 else None) for i in range(6)]
+    batch = spark.createDataFrame(rows, "topic string, partition int, offset long, name string, age int, "
+                                        "gender int, address string")
+    target.write_batch(batch.where(F.col("offset") < 2), 0)  # a write that stopped half-way
+    target.write_batch(batch, 0)  # the replay
+    target.write_batch(batch, 0)  # and another
+    target.write_batch(batch.where(F.col("offset") == 5).withColumn("offset", F.lit(9)), 1)
+    got = sorted(tuple(r) for r in target.read(spark).collect())
+    want = sorted([(f"u{i}", 20 + i, i % 2, "O'Dacey" if i == 1 else None) for i in range(6)] + [("u5", 25, 1, None)])
+    assert got == want

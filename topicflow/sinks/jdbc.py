@@ -5,10 +5,13 @@ characters are stored unchanged and nulls stay null; no SQL text is built from d
 Each task writes its partition in batched inserts; ``num_partitions`` caps the number of
 concurrent connections.
 
-A plain JDBC append is at-least-once: a micro-batch replayed after a failure is inserted
-again. Jobs that must store each record once write to a :class:`TableTarget` (replay
-safe), or load a staging table here and move it into place in one database transaction
-outside Spark.
+:class:`JdbcTarget` is a plain append: a micro-batch replayed after a failure is
+inserted again (at-least-once). :class:`ReplaySafeJdbcTarget` stores each record once:
+rows carry their source key and micro-batch id, and a batch first reads back which of
+its keys the table already holds (a query pushed down to the database that touches only
+that batch's rows) and appends the rest. A batch that failed half-way is completed on
+replay instead of duplicated. It assumes one writer per table, which is what a single
+streaming query is.
 """
 
 from __future__ import annotations
@@ -17,6 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BATCH_COLUMN = "src_batch"
+
+
+def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
 
 class JdbcTarget:
     def __init__(self, url: str, table: str, schema: T.StructType, properties: dict | None = None,
@@ -25,12 +34,57 @@ class JdbcTarget:
         self.properties = dict(properties or {})
         self.num_partitions, self.batch_size = num_partitions, batch_size
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema.fields])
+    def _append(self, rows: DataFrame) -> None:
         w = rows.write.mode("append").option("batchsize", str(self.batch_size))
         if self.num_partitions:
             w = w.option("numPartitions", str(self.num_partitions))
         w.jdbc(self.url, self.table, properties=self.properties)
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        self._append(_conform(df, self.schema))
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
+
+
+class ReplaySafeJdbcTarget(JdbcTarget):
+    """A JDBC table that stores each record once across replays of a micro-batch.
+
+    The table holds the ``schema`` columns plus ``key_columns`` (renamed with a
+    ``src_`` prefix) and ``src_batch``. :meth:`read` returns only the ``schema``
+    columns.
+    """
+
+    def __init__(self, url: str, table: str, schema: T.StructType, key_columns=("topic", "partition", "offset"),
+                 properties: dict | None = None, num_partitions: int | None = None, batch_size: int = 1000):
+        super().__init__(url, table, schema, properties, num_partitions, batch_size)
+        self.key_columns = list(key_columns)
+        self.stored_keys = [f"src_{k}" for k in self.key_columns]
+
+    def _stored_keys_of_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Keys of ``batch_id`` already in the table, or None before the table exists.
+
+        The batch filter and the key projection are pushed down to the database, so only
+        that batch's keys are read.
+        """
+        try:
+            table = spark.read.jdbc(self.url, self.table, properties=self.properties)
+        except Exception as e:
+            if "exist" in str(e).lower():
+                return None
+            raise
+        return table.where(F.col(BATCH_COLUMN) == F.lit(int(batch_id))).select(*self.stored_keys)
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        keyed = df.select(
+            *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            *[F.col(k).alias(s) for k, s in zip(self.key_columns, self.stored_keys)],
+            F.lit(int(batch_id)).cast("long").alias(BATCH_COLUMN),
+        )
+        stored = self._stored_keys_of_batch(df.sparkSession, batch_id)
+        if stored is not None:
+            keyed = keyed.join(stored, self.stored_keys, "left_anti")
+        self._append(keyed)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return super().read(spark).select(*[f.name for f in self.schema.fields])
