@@ -24,6 +24,7 @@ ORACLES = {
     "labelled_lines": (entities.labelled_entity_lines, entities.LABELLED_LINES_SQL),
     "start_positions": (offsets.consumer_start_positions, offsets.START_POSITIONS_SQL),
     "resume_records": (offsets.resume_from_committed_offsets, offsets.RESUME_RECORDS_SQL),
+    "consumer_lag": (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
 }
 
 

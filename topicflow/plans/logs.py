@@ -258,7 +258,8 @@ class LogsToIndex:
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         fan_out(
-            lambda b, i: self.index.write_batch(index_documents(b.where(~F.col("bad"))).dropDuplicates(["doc_id"]), i),
+            # Ids come from the position: copies in one batch index the same document.
+            lambda b, i: self.index.write_batch(index_documents(b.where(~F.col("bad"))), i),
             lambda b, i: self.quarantine.write_batch(distinct_positions(b.where(F.col("bad"))), i),
         )(batch, batch_id)
 

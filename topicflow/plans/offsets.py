@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicflow import schemas
 from topicflow.operators.dedupe import distinct_positions
@@ -27,6 +28,36 @@ def consumer_start_positions(spark: SparkSession, data_dir: str, reset: dict | N
     return start_positions(_offsets(spark, data_dir), partition_bounds(_positions(spark, data_dir)), reset)
 
 
+def lag_per_partition(positions: DataFrame, offsets: DataFrame, reset: dict | None = None) -> DataFrame:
+    """Per group and topic partition: start, end, offset gap and distinct records left.
+
+    ``records`` counts the distinct positions at or after the start (offsets may have
+    gaps, so it can be below ``end_offset - start_offset``). The count is a partial
+    aggregate per task followed by a shuffle of one row per task and partition.
+    """
+    bounds = partition_bounds(positions)
+    starts = start_positions(offsets, bounds, reset).checkpoint(eager=True)
+    counts = (
+        records_to_read(distinct_positions(positions), starts)
+        .groupBy("group_id", "topic", "partition")
+        .agg(F.count("*").alias("records"))
+    )
+    return (
+        starts.join(bounds.select("topic", "partition", F.col("end").alias("end_offset")), ["topic", "partition"])
+        .join(counts, ["group_id", "topic", "partition"], "left")
+        .select(
+            "group_id", "topic", "partition", "start_offset", "end_offset",
+            (F.col("end_offset") - F.col("start_offset")).alias("offset_lag"),
+            F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        )
+    )
+
+
+def consumer_lag(spark: SparkSession, data_dir: str, reset: dict | None = None) -> DataFrame:
+    """How far behind each consumer group is in each partition of its topic."""
+    return lag_per_partition(_positions(spark, data_dir), _offsets(spark, data_dir), reset)
+
+
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str, reset: dict | None = None) -> DataFrame:
     """The distinct records each group reads when it restarts from its start positions."""
     positions = _positions(spark, data_dir)
@@ -65,3 +96,17 @@ SELECT s.group_id, r.topic, r."partition", r."offset"
 FROM recs r JOIN starts s ON r.topic = s.topic AND r."partition" = s."partition"
 WHERE r."offset" >= s.start_offset
 """
+
+CONSUMER_LAG_SQL = f"""
+WITH starts AS ({START_POSITIONS_SQL}),
+recs AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM (
+    SELECT topic, "partition", "offset" FROM log_records
+    UNION ALL SELECT topic, "partition", "offset" FROM user_records)
+),
+bounds AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM recs GROUP BY ALL)
+SELECT s.group_id, s.topic, s."partition", s.start_offset, b.end_offset, b.end_offset - s.start_offset AS offset_lag,
+  (SELECT count(*) FROM recs r WHERE r.topic = s.topic AND r."partition" = s."partition"
+     AND r."offset" >= s.start_offset) AS records
+FROM starts s JOIN bounds b ON s.topic = b.topic AND s."partition" = b."partition"
+"""
