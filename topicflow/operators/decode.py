@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow import schemas
+from topicflow.operators.partitioning import spread_small_input
 
 # Parser options: strict JSON (no single-quoted strings) and the column that receives a
 # payload the parser rejects.
@@ -40,10 +41,11 @@ _INT_TEXT = f"^{_ASCII_WS}([+-]?[0-9]+){_ASCII_WS}$"
 def parse_payload(df: DataFrame, schema, value: str = "value", alias: str = "_payload") -> DataFrame:
     """Add struct column ``alias`` holding ``from_json(value)`` under ``schema``.
 
-    The parser output goes through a generator so that it is evaluated exactly once.
+    The parser output goes through a generator so that it is evaluated exactly once. A
+    small batch input is first spread over all cores, since parsing dominates the cost.
     """
     parsed = F.from_json(F.col(value), schema, JSON_OPTIONS)
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
+    return spread_small_input(df).select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
 
 
 def payload_is_bad(alias: str = "_payload") -> Column:

@@ -1,0 +1,23 @@
+"""Parallelism of CPU-heavy narrow steps on small inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer partitions than cores.
+
+    A dump stored as one Parquet row group scans in a single task, and so would the JSON
+    parse that follows it. Large inputs have far more splits than cores and are returned
+    unchanged, so the extra round-robin shuffle only ever applies to small inputs.
+    Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (remote clients) keep the input as is
+        return df
+    return df.repartition(cores) if splits < cores else df
