@@ -85,3 +85,15 @@ def test_replay_safe_jdbc_completes_a_partial_batch_once(spark):
     got = sorted(tuple(r) for r in target.read(spark).collect())
     want = sorted([(f"u{i}", 20 + i, i % 2, "O'Dacey" if i == 1 else None) for i in range(6)] + [("u5", 25, 1, None)])
     assert got == want
+
+
+def test_generated_script_runs_to_its_end(spark, scratch):
+    from topicflow.plans.sql_script import GENERATED_SCHEMA, run_named_script
+    from topicflow.sinks.targets import TableTarget
+
+    table = TableTarget(f"{scratch}/print", GENERATED_SCHEMA)
+    run_named_script(spark, "generated", sink_target=table, end=1000, rows_per_batch=250, trigger_seconds=0)
+    got = table.read(spark)
+    assert sorted(r.f_sequence for r in got.select("f_sequence").collect()) == list(range(1, 1001))
+    assert got.where((F.col("f_random") < 1) | (F.col("f_random") > 1_000_000)).count() == 0
+    assert got.where(F.length("f_random_str") != 10).count() == 0

@@ -20,7 +20,8 @@ from topicflow.operators.decode import decode_logs
 from topicflow.session import fresh_path
 from topicflow.sinks.targets import ConsoleTarget, TableTarget
 from topicflow.sources.topic import read_topic_dump
-from topicflow.streaming.runner import run
+from topicflow.sources.generated import generated_table, sequence_finished
+from topicflow.streaming.runner import run, run_until
 from topicflow.tables import LOG_RECORDS, table_path
 
 
@@ -48,6 +49,9 @@ class Script:
     sources: list[SourceTable]
     sinks: list[SinkTable]
     inserts: list[tuple[str, str]]  # (sink name, SELECT statement)
+    # Optional stop condition per sink, for sources that end (a generated sequence).
+    until: dict[str, Callable[[DataFrame], bool]] = field(default_factory=dict)
+    trigger: dict | None = None
 
 
 def declare_source(spark: SparkSession, source: SourceTable, stream: bool) -> DataFrame:
@@ -79,7 +83,12 @@ def run_script(spark: SparkSession, script: Script, checkpoint_root: str, stream
     for i, (sink_name, select) in enumerate(script.inserts):
         sink = sinks[sink_name]
         rows = conform(spark.sql(select), sink.schema)
-        started.append(run(rows, sink.target.write_batch, f"{checkpoint_root}/insert-{i}-{sink_name}"))
+        checkpoint = f"{checkpoint_root}/insert-{i}-{sink_name}"
+        if stream and sink_name in script.until:
+            started.append(run_until(rows, sink.target.write_batch, checkpoint, script.until[sink_name],
+                                     trigger=script.trigger))
+        else:
+            started.append(run(rows, sink.target.write_batch, checkpoint, trigger=script.trigger))
     return started
 
 
@@ -120,12 +129,48 @@ def log_levels_script(data_dir: str, sink_target) -> Script:
     return Script([source], [sink], [("print_table", "SELECT hostname, log_type, at_timestamp FROM app_logs")])
 
 
-SCRIPTS: dict[str, Callable[[str, object], Script]] = {"log_levels": log_levels_script}
+GENERATED_SCHEMA = T.StructType(
+    [
+        T.StructField("f_sequence", T.IntegerType(), True),
+        T.StructField("f_random", T.IntegerType(), True),
+        T.StructField("f_random_str", T.StringType(), True),
+    ]
+)
+
+
+def generated_script(sink_target, end: int = 1000, rows_per_batch: int = 5, trigger_seconds: float = 1.0,
+                     seed: int = 0) -> Script:
+    """Generate ``1..end`` with a random integer in ``[1, 1000000]`` and a 10-character
+    string, ``rows_per_batch`` rows per trigger, and print three columns.
+
+    ``ts`` is the generator's own time column, declared as event time with no delay.
+    The stream stops once the batch holding ``end`` has been printed.
+    """
+    source = SourceTable(
+        name="datagen",
+        reader=lambda spark, stream: generated_table(
+            spark, start=1, end=end, int_min=1, int_max=1_000_000, str_length=10, seed=seed, stream=stream,
+            rows_per_batch=rows_per_batch),
+        watermark=("ts", "0 seconds"),
+    )
+    sink = SinkTable("print_table", GENERATED_SCHEMA, sink_target)
+    return Script(
+        [source], [sink], [("print_table", "SELECT f_sequence, f_random, f_random_str FROM datagen")],
+        until={"print_table": sequence_finished(end)},
+        trigger={"processingTime": f"{trigger_seconds} seconds"},
+    )
+
+
+SCRIPTS: dict[str, Callable[..., Script]] = {
+    "log_levels": lambda data_dir, sink_target: log_levels_script(data_dir, sink_target),
+    "generated": lambda data_dir, sink_target, **kw: generated_script(sink_target, **kw),
+}
 
 
-def run_named_script(spark: SparkSession, name: str, data_dir: str, sink_target=None, stream: bool = True):
+def run_named_script(spark: SparkSession, name: str, data_dir: str | None = None, sink_target=None,
+                     stream: bool = True, **options):
     """Run the script stored under ``name``; the sink defaults to the console."""
-    script = SCRIPTS[name](data_dir, sink_target or ConsoleTarget())
+    script = SCRIPTS[name](data_dir, sink_target or ConsoleTarget(), **options)
     return run_script(spark, script, fresh_path(spark, f"script-{name}"), stream)
 
 
