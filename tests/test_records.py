@@ -49,3 +49,11 @@ def test_encode_json_omits_nulls_and_keeps_order(spark):
     df = spark.createDataFrame([("h", None, "it's \"q\"")], "a string, b string, c string")
     got = df.select(encode_json(["a", "b", ("@c", F.col("c"))])).first()[0]
     assert got == '{"a":"h","@c":"it\'s \\"q\\""}'
+
+
+def test_format_record_prints_null(spark):
+    from topicflow.functions import format_record
+
+    df = spark.createDataFrame([("O'B", 28, None)], "name string, age int, address string")
+    got = df.select(format_record("User(%s, %d, %s)", ["name", "age", "address"])).first()[0]
+    assert got == "User(O'B, 28, null)"

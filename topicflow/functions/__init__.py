@@ -1,7 +1,7 @@
 """Column expressions: white space, tokens and fields, keyed draws, JSON and records."""
 
 from topicflow.functions.draw import keyed_draw, random_int
-from topicflow.functions.records import encode_json, first_last_field, labelled_line
+from topicflow.functions.records import encode_json, first_last_field, format_record, labelled_line
 from topicflow.functions.text import (
     extract_cid,
     field_lookup,
@@ -22,6 +22,7 @@ __all__ = [
     "field_lookup",
     "first_last_field",
     "first_per_key",
+    "format_record",
     "is_blank",
     "is_valid_id",
     "keyed_draw",

@@ -55,3 +55,12 @@ def _re_escape(s: str) -> str:
     import re
 
     return re.escape(s)
+
+
+def format_record(template: str, fields) -> Column:
+    """Fill a ``printf``-style template (``%s``, ``%d``) from columns, e.g. for text output.
+
+    A null field prints as ``null``. Values are inserted as they are, with no quoting, so
+    this is for rendering text, never for building SQL; sinks bind values instead.
+    """
+    return F.format_string(template, *[as_col(f) for f in fields])
