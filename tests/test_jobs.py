@@ -165,3 +165,25 @@ def test_user_stream_into_jdbc_survives_restarts(spark, data_root, scratch):
     expected = users.users_to_table(spark, f"{data_root}/odd")
     cols = schemas.USER.fieldNames()
     assert rows([tuple(r) for r in table.read(spark).collect()], cols) == rows([tuple(r) for r in expected.collect()], cols)
+
+
+def test_stream_reads_equal_batch_reads(spark, data_root, scratch):
+    dump = f"{data_root}/odd/log_records.parquet"
+    src = f"{scratch}/input"
+    # Copies of a record land in different files, so in different micro-batches.
+    records = spark.read.parquet(dump)
+    spread = records.withColumn("_f", F.monotonically_increasing_id() % 5)
+    spread.repartitionByRange(5, "_f").drop("_f").write.parquet(src)
+
+    for name, build, schema in [
+        ("distinct", logs.distinct_records, schemas.ENVELOPE),
+        ("quarantine", logs.bad_records, schemas.QUARANTINE_LOG),
+        ("valid", logs.valid_rows, None),
+    ]:
+        batch = build(read_topic_dump(spark, dump))
+        target = TableTarget(f"{scratch}/{name}", schema or batch.schema)
+        stream = build(read_topic_dump(spark, src, stream=True, max_files_per_trigger=1))
+        run(stream, target.write_batch, f"{scratch}/{name}-checkpoint")
+        cols = batch.columns
+        got = rows([tuple(r) for r in target.read(spark).select(*cols).collect()], cols)
+        assert got == rows([tuple(r) for r in batch.collect()], cols), name
