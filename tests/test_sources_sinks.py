@@ -97,3 +97,15 @@ def test_generated_script_runs_to_its_end(spark, scratch):
     assert sorted(r.f_sequence for r in got.select("f_sequence").collect()) == list(range(1, 1001))
     assert got.where((F.col("f_random") < 1) | (F.col("f_random") > 1_000_000)).count() == 0
     assert got.where(F.length("f_random_str") != 10).count() == 0
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from topicflow.__main__ import main
+    from topicflow.sinks.targets import TableTarget
+
+    main(["logs-to-table", "--source", f"{data_root}/odd/log_records.parquet", "--out", scratch])
+    from topicflow.plans import logs
+
+    want = logs.logs_to_table(spark, f"{data_root}/odd")
+    got = TableTarget(f"{scratch}/table", schemas.LOG_TABLE).read(spark).drop("num")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
