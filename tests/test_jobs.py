@@ -187,3 +187,42 @@ def test_stream_reads_equal_batch_reads(spark, data_root, scratch):
         cols = batch.columns
         got = rows([tuple(r) for r in target.read(spark).select(*cols).collect()], cols)
         assert got == rows([tuple(r) for r in batch.collect()], cols), name
+
+
+def test_offset_gate_removes_redelivered_records(spark, data_root, scratch):
+    from pyspark.sql import Window
+
+    from topicflow.streaming.gate import OffsetGate
+
+    dump = f"{data_root}/odd/log_records.parquet"
+    src = f"{scratch}/ordered"
+    records = spark.read.parquet(dump)
+    # Three chunks in offset order per partition, then a chunk re-delivering older records.
+    w = Window.partitionBy("topic", "partition").orderBy("offset")
+    chunked = records.withColumn("_chunk", F.floor(F.percent_rank().over(w) * 2.999)).cache()
+    for k in range(3):
+        chunked.where(F.col("_chunk") == k).drop("_chunk").coalesce(1).write.mode("append").parquet(src)
+    redelivered = chunked.where((F.col("_chunk") <= 1) & (F.col("offset") % 5 == 0)).drop("_chunk")
+    redelivered.coalesce(1).write.mode("append").parquet(src)
+    # The re-delivered chunk holds records the job keeps, so without the gate they would be stored twice.
+    assert logs.sampled_rows(redelivered).count() > 0
+
+    expected = TableTarget(f"{scratch}/expected", schemas.LOG_TABLE)
+    logs.run_job(logs.LogsToTable(expected, TableTarget(f"{scratch}/eq", schemas.QUARANTINE_LOG)),
+                 read_topic_dump(spark, dump))
+
+    table = TableTarget(f"{scratch}/table", schemas.LOG_TABLE)
+    quarantine = TableTarget(f"{scratch}/q", schemas.QUARANTINE_LOG)
+    job = logs.LogsToTable(_FailOnce(table, 2), quarantine, distinct=False)
+    gate = OffsetGate(f"{scratch}/marks")
+    checkpoint = f"{scratch}/checkpoint"
+    for _ in range(2):
+        stream = job.prepare(read_topic_dump(spark, src, stream=True, max_files_per_trigger=1))
+        try:
+            run(stream, gate.wrap(job.deliver), checkpoint)
+        except Exception as e:
+            assert "made-up failure" in str(e)
+    cols = schemas.LOG_TABLE.fieldNames()
+    assert rows([tuple(r) for r in table.read(spark).collect()], cols) == rows(
+        [tuple(r) for r in expected.read(spark).collect()], cols)
+    assert quarantine.read(spark).count() == logs.bad_records(read_topic_dump(spark, dump)).count()
