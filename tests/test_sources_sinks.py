@@ -109,3 +109,20 @@ def test_command_line_runs_a_job(spark, data_root, scratch):
     want = logs.logs_to_table(spark, f"{data_root}/odd")
     got = TableTarget(f"{scratch}/table", schemas.LOG_TABLE).read(spark).drop("num")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_command_line_stream_with_offset_gate(spark, data_root, scratch):
+    from topicflow.__main__ import main
+    from topicflow.plans import users
+    from topicflow.sinks.targets import TableTarget
+
+    src = f"{scratch}/input"
+    spark.read.parquet(f"{data_root}/odd/user_records.parquet").repartitionByRange(3, "partition", "offset") \
+        .write.parquet(src)
+    args = ["users-to-table", "--source", src, "--stream", "--max-files-per-trigger", "1", "--out", f"{scratch}/out",
+            "--checkpoint", f"{scratch}/checkpoint", "--dedupe", "offsets"]
+    main(args)
+    main(args)  # a rerun over unchanged input adds nothing
+    got = TableTarget(f"{scratch}/out/table", schemas.USER).read(spark)
+    want = users.users_to_table(spark, f"{data_root}/odd")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0

@@ -27,6 +27,7 @@ from topicflow.sinks.index import HttpBulkIndexTarget, http_sender
 from topicflow.sinks.jdbc import ReplaySafeJdbcTarget
 from topicflow.sinks.targets import BulkIndexTarget, TableTarget, TopicTarget
 from topicflow.sources.topic import kafka_options, read_kafka, read_topic_dump
+from topicflow.streaming.gate import OffsetGate
 from topicflow.streaming.runner import run
 
 JOBS = ("users-to-table", "logs-to-table", "logs-fan-out", "logs-to-index")
@@ -52,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--index-user")
     p.add_argument("--index-password")
     p.add_argument("--seed", type=int, default=42, help="seed of the keyed draw")
+    p.add_argument("--dedupe", default="state", choices=("state", "offsets"),
+                   help="copy removal on a stream: state store (any order) or offset marks (ordered topics)")
     return p
 
 
@@ -61,17 +64,19 @@ def _table(args, default_name: str, schema):
     return TableTarget(f"{args.out}/table", schema)
 
 
-def build_job(args):
+def build_job(args, distinct: bool = True):
     quarantine_schema = schemas.QUARANTINE_USER if args.job == "users-to-table" else schemas.QUARANTINE_LOG
     quarantine = TableTarget(f"{args.out}/quarantine", quarantine_schema)
     if args.job == "users-to-table":
-        return UsersToTable(_table(args, "t_user", schemas.USER), quarantine)
+        return UsersToTable(_table(args, "t_user", schemas.USER), quarantine, distinct=distinct)
     if args.job == "logs-to-table":
-        return LogsToTable(_table(args, "demo_log", schemas.LOG_TABLE), quarantine, seed=args.seed)
+        return LogsToTable(_table(args, "demo_log", schemas.LOG_TABLE), quarantine, seed=args.seed,
+                           distinct=distinct)
     if args.job == "logs-fan-out":
         topic = (TopicTarget(kafka_options={"kafka.bootstrap.servers": args.kafka_out}, topic=args.topic_out)
                  if args.kafka_out else TopicTarget(f"{args.out}/topic"))
-        return LogsFanOut(_table(args, "demo_log", schemas.LOG_TABLE), topic, quarantine, seed=args.seed)
+        return LogsFanOut(_table(args, "demo_log", schemas.LOG_TABLE), topic, quarantine, seed=args.seed,
+                          distinct=distinct)
     if args.index_hosts:
         index = HttpBulkIndexTarget(args.index, http_sender(args.index_hosts.split(","), args.index_user,
                                                             args.index_password))
@@ -92,8 +97,10 @@ def main(argv=None) -> None:
         raise SystemExit("give --source or --kafka")
     if records.isStreaming and not args.checkpoint:
         raise SystemExit("a stream needs --checkpoint")
-    job = build_job(args)
-    run(job.prepare(records), job.deliver, args.checkpoint, query_name=args.job)
+    gated = records.isStreaming and args.dedupe == "offsets"
+    job = build_job(args, distinct=not gated)
+    deliver = OffsetGate(f"{args.checkpoint}/marks").wrap(job.deliver) if gated else job.deliver
+    run(job.prepare(records), deliver, args.checkpoint, query_name=args.job)
 
 
 if __name__ == "__main__":
