@@ -54,6 +54,6 @@ def test_encode_json_omits_nulls_and_keeps_order(spark):
 def test_format_record_prints_null(spark):
     from topicflow.functions import format_record
 
-    df = spark.createDataFrame([("O'B", 28, None)], "name string, age int, address string")
+    df = spark.createDataFrame([("O'B", 28, None)], "name string, age int, address string")  # made-up user
     got = df.select(format_record("User(%s, %d, %s)", ["name", "age", "address"])).first()[0]
     assert got == "User(O'B, 28, null)"

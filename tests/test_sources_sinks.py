@@ -33,6 +33,7 @@ def test_kafka_options_reset_policy():
 def test_jdbc_append_binds_values(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     target = JdbcTarget(url, "t_user", schemas.USER)
+    # Names and addresses are made up for the test.
     rows = [("O'Dacey", 28, 1, "12 Quay's End"), (None, 29, None, None), ("北湾", 0, 0, "x" * 300)]
     target.write_batch(spark.createDataFrame(rows, schemas.USER), 0)
     assert {tuple(r) for r in target.read(spark).collect()} == set(rows)
@@ -75,6 +76,7 @@ def test_replay_safe_jdbc_completes_a_partial_batch_once(spark):
 
     url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
     target = ReplaySafeJdbcTarget(url, "t_user", schemas.USER)
+    # Users made up for the test.
     rows = [("t", 0, i, f"u{i}", 20 + i, i % 2, "O'Dacey" if i == 1 else None) for i in range(6)]
     batch = spark.createDataFrame(rows, "topic string, partition int, offset long, name string, age int, "
                                         "gender int, address string")
