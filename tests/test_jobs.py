@@ -144,16 +144,14 @@ def test_batch_run_equals_run_helper(spark, data_root, scratch):
     assert quarantine.read(spark).count() == users.quarantine_bad_users(spark, d).count()
 
 
-def test_user_stream_into_jdbc_survives_restarts(spark, data_root, scratch):
-    import uuid
-
+def test_user_stream_into_replay_safe_table_survives_restarts(spark, data_root, scratch):
+    from tests.test_sources_sinks import ParquetBackedTable
     from topicflow.sinks.jdbc import ReplaySafeJdbcTarget
 
     dump = f"{data_root}/odd/user_records.parquet"
     src = f"{scratch}/input"
     spark.read.parquet(dump).repartition(3).write.parquet(src)
-    url = f"jdbc:derby:memory:u{uuid.uuid4().hex[:8]};create=true"
-    table = ReplaySafeJdbcTarget(url, "t_user", schemas.USER)
+    table = ParquetBackedTable(f"{scratch}/t_user").bind(ReplaySafeJdbcTarget("jdbc:none", "t_user", schemas.USER))
     quarantine = TableTarget(f"{scratch}/quarantine", schemas.QUARANTINE_USER)
     job = users.UsersToTable(_FailOnce(table, 1), quarantine)
     checkpoint = f"{scratch}/checkpoint"

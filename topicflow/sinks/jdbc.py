@@ -61,18 +61,24 @@ class ReplaySafeJdbcTarget(JdbcTarget):
         self.key_columns = list(key_columns)
         self.stored_keys = [f"src_{k}" for k in self.key_columns]
 
+    def _stored_rows(self, spark: SparkSession) -> DataFrame | None:
+        """The stored table, or None before the first write created it."""
+        try:
+            return spark.read.jdbc(self.url, self.table, properties=self.properties)
+        except Exception as e:
+            if "exist" in str(e).lower():
+                return None
+            raise
+
     def _stored_keys_of_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """Keys of ``batch_id`` already in the table, or None before the table exists.
 
         The batch filter and the key projection are pushed down to the database, so only
         that batch's keys are read.
         """
-        try:
-            table = spark.read.jdbc(self.url, self.table, properties=self.properties)
-        except Exception as e:
-            if "exist" in str(e).lower():
-                return None
-            raise
+        table = self._stored_rows(spark)
+        if table is None:
+            return None
         return table.where(F.col(BATCH_COLUMN) == F.lit(int(batch_id))).select(*self.stored_keys)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
@@ -87,4 +93,4 @@ class ReplaySafeJdbcTarget(JdbcTarget):
         self._append(keyed)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return super().read(spark).select(*[f.name for f in self.schema.fields])
+        return self._stored_rows(spark).select(*[f.name for f in self.schema.fields])
