@@ -119,9 +119,15 @@ def test_command_line_stream_with_offset_gate(spark, data_root, scratch):
     from topicflow.plans import users
     from topicflow.sinks.targets import TableTarget
 
+    from pyspark.sql import Window
+
     src = f"{scratch}/input"
-    spark.read.parquet(f"{data_root}/odd/user_records.parquet").repartitionByRange(3, "partition", "offset") \
-        .write.parquet(src)
+    # The gate needs each partition's offsets in order across files: write the chunks one after another.
+    w = Window.partitionBy("topic", "partition").orderBy("offset")
+    records = spark.read.parquet(f"{data_root}/odd/user_records.parquet")
+    chunked = records.withColumn("_chunk", F.floor(F.percent_rank().over(w) * 2.999)).cache()
+    for k in range(3):
+        chunked.where(F.col("_chunk") == k).drop("_chunk").coalesce(1).write.mode("append").parquet(src)
     args = ["users-to-table", "--source", src, "--stream", "--max-files-per-trigger", "1", "--out", f"{scratch}/out",
             "--checkpoint", f"{scratch}/checkpoint", "--dedupe", "offsets"]
     main(args)
@@ -129,3 +135,18 @@ def test_command_line_stream_with_offset_gate(spark, data_root, scratch):
     got = TableTarget(f"{scratch}/out/table", schemas.USER).read(spark)
     want = users.users_to_table(spark, f"{data_root}/odd")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_command_line_entities_and_script(spark, data_root, scratch):
+    from topicflow.__main__ import main
+    from topicflow.plans.sql_script import PRINT_SCHEMA
+    from topicflow.sinks.targets import TableTarget
+
+    main(["entities", "--source", f"{data_root}/odd/entity_lines.parquet", "--out", f"{scratch}/e"])
+    printed = spark.read.text(f"{scratch}/e/printed/_batch=*")
+    assert printed.count() == spark.read.parquet(f"{data_root}/odd/entity_lines.parquet").count()
+    assert printed.where(~F.col("value").startswith("stream print==>> Entity(")).count() == 0
+
+    main(["script", "--script", "log_levels", "--data-dir", f"{data_root}/odd", "--out", f"{scratch}/s"])
+    got = TableTarget(f"{scratch}/s/print_table", PRINT_SCHEMA).read(spark)
+    assert got.count() > 0 and got.columns == ["hostname", "log_type", "at_timestamp"]

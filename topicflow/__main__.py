@@ -27,16 +27,22 @@ from topicflow.sinks.index import HttpBulkIndexTarget, http_sender
 from topicflow.sinks.jdbc import ReplaySafeJdbcTarget
 from topicflow.sinks.targets import BulkIndexTarget, TableTarget, TopicTarget
 from topicflow.sources.topic import kafka_options, read_kafka, read_topic_dump
+from topicflow.plans.entities import entities_through_view, print_entities
+from topicflow.plans.sql_script import GENERATED_SCHEMA, PRINT_SCHEMA, run_named_script
+from topicflow.sinks.targets import ConsoleTarget, TextTarget
 from topicflow.streaming.gate import OffsetGate
 from topicflow.streaming.runner import run
 
-JOBS = ("users-to-table", "logs-to-table", "logs-fan-out", "logs-to-index")
+JOBS = ("users-to-table", "logs-to-table", "logs-fan-out", "logs-to-index", "entities", "script")
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="topicflow", description="Run a topicflow job.")
     p.add_argument("job", choices=JOBS)
-    p.add_argument("--source", help="Parquet topic dump (file or folder)")
+    p.add_argument("--source", help="Parquet topic dump, or entity lines for the entities job (file or folder)")
+    p.add_argument("--script", help="name of a stored script for the script job (log_levels, generated)")
+    p.add_argument("--data-dir", help="folder of input tables for the log_levels script")
+    p.add_argument("--console", action="store_true", help="print lines to standard output instead of files")
     p.add_argument("--stream", action="store_true", help="read the dump folder as a stream")
     p.add_argument("--max-files-per-trigger", type=int)
     p.add_argument("--kafka", help="Kafka bootstrap servers (read the topic as a stream)")
@@ -64,6 +70,10 @@ def _table(args, default_name: str, schema):
     return TableTarget(f"{args.out}/table", schema)
 
 
+def _script_schema(name: str):
+    return GENERATED_SCHEMA if name == "generated" else PRINT_SCHEMA
+
+
 def build_job(args, distinct: bool = True):
     quarantine_schema = schemas.QUARANTINE_USER if args.job == "users-to-table" else schemas.QUARANTINE_LOG
     quarantine = TableTarget(f"{args.out}/quarantine", quarantine_schema)
@@ -85,9 +95,24 @@ def build_job(args, distinct: bool = True):
     return LogsToIndex(index, quarantine)
 
 
+def _printer(args):
+    return ConsoleTarget() if args.console else TextTarget(f"{args.out}/printed")
+
+
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"topicflow-{args.job}")
+    if args.job == "script":
+        target = ConsoleTarget() if args.console else TableTarget(f"{args.out}/print_table", _script_schema(args.script))
+        run_named_script(spark, args.script, args.data_dir, target, stream=True)
+        return
+    if args.job == "entities":
+        if args.stream:
+            lines = spark.readStream.schema(schemas.ENTITY_LINES).parquet(args.source)
+        else:
+            lines = spark.read.schema(schemas.ENTITY_LINES).parquet(args.source)
+        print_entities(entities_through_view(spark, lines), _printer(args), args.checkpoint)
+        return
     if args.kafka:
         records = read_kafka(spark, kafka_options(args.kafka, args.topic, reset=args.reset))
     elif args.source:
