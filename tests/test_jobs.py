@@ -224,3 +224,17 @@ def test_offset_gate_removes_redelivered_records(spark, data_root, scratch):
     assert rows([tuple(r) for r in table.read(spark).collect()], cols) == rows(
         [tuple(r) for r in expected.read(spark).collect()], cols)
     assert quarantine.read(spark).count() == logs.bad_records(read_topic_dump(spark, dump)).count()
+
+
+def test_starting_offsets_option(spark):
+    import json
+
+    from topicflow.operators.offsets import starting_offsets_option
+
+    starts = spark.createDataFrame(
+        [("g", "app-logs", 0, 12, "committed"), ("g", "app-logs", 3, 7, "reset"), ("h", "user-profile", 0, 1, "reset")],
+        "group_id string, topic string, partition int, start_offset long, origin string",
+    )
+    assert json.loads(starting_offsets_option(starts, "g")) == {"app-logs": {"0": 12, "3": 7}}
+    with pytest.raises(ValueError):
+        starting_offsets_option(starts, "g", max_partitions=1)

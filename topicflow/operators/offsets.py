@@ -77,3 +77,21 @@ def records_to_read(positions: DataFrame, starts: DataFrame, max_broadcast_rows:
     cond = ["topic", "partition"]
     joined = join_bounded(positions, starts, cond, max_broadcast_rows)
     return joined.where(F.col("offset") >= F.col("start_offset")).select("group_id", "topic", "partition", "offset")
+
+
+def starting_offsets_option(starts: DataFrame, group_id: str, max_partitions: int = 100_000) -> str:
+    """Spark's Kafka ``startingOffsets`` JSON for one group: ``{"topic": {"0": 42, ...}}``.
+
+    The start table has one row per topic partition, which is topic metadata rather than
+    data; its size is checked before it is brought to the driver to build the option.
+    """
+    import json
+
+    rows = starts.where(F.col("group_id") == F.lit(group_id)).select("topic", "partition", "start_offset")
+    picked = rows.limit(max_partitions + 1).collect()
+    if len(picked) > max_partitions:
+        raise ValueError(f"group {group_id} has more than {max_partitions} partitions")
+    option: dict[str, dict[str, int]] = {}
+    for r in picked:
+        option.setdefault(r.topic, {})[str(r.partition)] = int(r.start_offset)
+    return json.dumps(option, sort_keys=True)

@@ -36,16 +36,20 @@ def read_topic_dump(spark: SparkSession, path: str, stream: bool = False,
 
 
 def kafka_options(bootstrap_servers: str, topic: str, reset: str = RESET_LATEST,
-                  group_prefix: str | None = None, extra: dict | None = None) -> dict:
+                  group_prefix: str | None = None, extra: dict | None = None,
+                  starting_offsets: str | None = None) -> dict:
     """Options for Spark's Kafka source.
 
     ``reset`` plays the role of a consumer's ``auto.offset.reset``: it only applies to a
     query's first run. A restarted query resumes from its own checkpoint.
+    ``starting_offsets`` (per-partition JSON, see
+    :func:`topicflow.operators.offsets.starting_offsets_option`) starts a first run from
+    a consumer group's committed positions instead.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
-        "startingOffsets": reset,
+        "startingOffsets": starting_offsets or reset,
         "failOnDataLoss": "false",
     }
     if group_prefix:
