@@ -57,3 +57,16 @@ def test_format_record_prints_null(spark):
     df = spark.createDataFrame([("O'B", 28, None)], "name string, age int, address string")  # made-up user
     got = df.select(format_record("User(%s, %d, %s)", ["name", "age", "address"])).first()[0]
     assert got == "User(O'B, 28, null)"
+
+
+def test_lines_from_collection_and_files(spark, scratch):
+    from topicflow.sources.collection import from_collection, read_lines
+
+    lines = ["kafka,apache kafka", "spark,spark", "a,b,,", ""]
+    table = from_collection(spark, lines)
+    got = [(r.id, r.name) for r in entities_through_view(spark, table, view="collected").orderBy("id").collect()]
+    assert sorted(got) == sorted([("kafka", "apache kafka"), ("spark", "spark"), ("a", "b"), ("", "")])
+    table.select("value").write.text(f"{scratch}/lines")
+    read = read_lines(spark, f"{scratch}/lines")
+    assert sorted(r.value for r in read.collect()) == sorted(lines)
+    assert read.select("line_id").distinct().count() == len(lines)
