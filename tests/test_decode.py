@@ -31,7 +31,7 @@ LOG_CASES = [
 
 
 def test_decode_logs_flags_bad_payloads(spark):
-    got = decode_logs(_records(spark, [c[0] for c in LOG_CASES])).orderBy("offset").collect()
+    got = decode_logs(_records(spark, [c[0] for c in LOG_CASES]), on_bad="flag").orderBy("offset").collect()
     for (value, bad, fields), r in zip(LOG_CASES, got):
         assert r.bad is bad, value
         if fields is not None:
@@ -42,7 +42,9 @@ def test_decode_logs_flags_bad_payloads(spark):
 
 def test_fail_policy_stops_the_job(spark):
     with pytest.raises(Exception, match="undecodable record: t:0:1"):
-        decode_logs(_records(spark, ["{}", "{bad"]), on_bad="fail").collect()
+        decode_logs(_records(spark, ["{}", "{bad"])).collect()  # fail is the default
+    with pytest.raises(Exception, match="undecodable record: t:0:0"):
+        decode_users(_records(spark, ['{"age": "x"}'])).collect()
     assert decode_logs(_records(spark, ["{}"]), on_bad="fail").count() == 1
 
 
@@ -72,7 +74,7 @@ USER_CASES = [
 
 
 def test_decode_users(spark):
-    got = decode_users(_records(spark, [c[0] for c in USER_CASES])).orderBy("offset").collect()
+    got = decode_users(_records(spark, [c[0] for c in USER_CASES]), on_bad="flag").orderBy("offset").collect()
     for (value, (fields, reason)), r in zip(USER_CASES, got):
         assert r.reason == reason, value
         assert r.bad is (reason is not None)

@@ -10,9 +10,10 @@ or truncated), or is a JSON value other than an object (array, string, number, `
 
 Policies for bad records (``on_bad``):
 
+- ``"fail"`` (the default): stop the job with an error naming the first bad record a
+  task meets, as a job that cannot decode a message would.
 - ``"flag"``: keep every row and add a boolean ``bad`` column.
 - ``"drop"``: keep only good rows.
-- ``"fail"``: stop the job with an error naming the first bad record a task meets.
 - ``"quarantine"``: same rows as ``"flag"``; callers route them with :func:`split_bad`.
 """
 
@@ -76,7 +77,7 @@ def _position_text() -> Column:
     return F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
 
 
-def decode_logs(df: DataFrame, on_bad: str = "flag", value: str = "value",
+def decode_logs(df: DataFrame, on_bad: str = "fail", value: str = "value",
                 keep=("topic", "partition", "offset")) -> DataFrame:
     """Decode log payloads into ``hostname, namespace, log_type, message, at_timestamp``.
 
@@ -97,7 +98,7 @@ def decode_logs(df: DataFrame, on_bad: str = "flag", value: str = "value",
     return _apply_policy(out, on_bad, _position_text())
 
 
-def decode_users(df: DataFrame, on_bad: str = "flag", value: str = "value",
+def decode_users(df: DataFrame, on_bad: str = "fail", value: str = "value",
                  keep=("topic", "partition", "offset")) -> DataFrame:
     """Decode user payloads into typed ``name, age, gender, address``.
 
