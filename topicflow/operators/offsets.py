@@ -68,15 +68,17 @@ def start_positions(offsets: DataFrame, bounds: DataFrame, reset: dict | None =
 def records_to_read(positions: DataFrame, starts: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Distinct records each group reads on restart: offset >= its partition's start.
 
-    ``positions`` must already be distinct ``(topic, partition, offset)`` rows. The
-    start table has one row per group and topic partition, so it is joined by broadcast
-    when its counted size is within ``max_broadcast_rows``; the record side is never
-    shuffled on the few partition keys, which would put a whole topic partition in one
-    task.
+    The start table has one row per group and topic partition, so it is joined by
+    broadcast when its counted size is within ``max_broadcast_rows``; the record side is
+    never shuffled on the few partition keys, which would put a whole topic partition in
+    one task. The join and the offset filter are narrow and run first, so the one
+    shuffle (removing replayed copies) carries only the records still to be read, which
+    for consumers near the end of their partitions is a small share of the topic.
     """
-    cond = ["topic", "partition"]
-    joined = join_bounded(positions, starts, cond, max_broadcast_rows)
-    return joined.where(F.col("offset") >= F.col("start_offset")).select("group_id", "topic", "partition", "offset")
+    joined = join_bounded(positions.select("topic", "partition", "offset"), starts, ["topic", "partition"],
+                          max_broadcast_rows)
+    unread = joined.where(F.col("offset") >= F.col("start_offset"))
+    return unread.select("group_id", "topic", "partition", "offset").distinct()
 
 
 def starting_offsets_option(starts: DataFrame, group_id: str, max_partitions: int = 100_000) -> str:

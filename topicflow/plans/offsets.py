@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow import schemas
-from topicflow.operators.dedupe import distinct_positions
 from topicflow.operators.offsets import partition_bounds, records_to_read, start_positions
 from topicflow.schemas import POSITION
 from topicflow.tables import CONSUMER_OFFSETS, LOG_RECORDS, USER_RECORDS, table_path
@@ -38,7 +37,7 @@ def lag_per_partition(positions: DataFrame, offsets: DataFrame, reset: dict | No
     bounds = partition_bounds(positions)
     starts = start_positions(offsets, bounds, reset).checkpoint(eager=True)
     counts = (
-        records_to_read(distinct_positions(positions), starts)
+        records_to_read(positions, starts)
         .groupBy("group_id", "topic", "partition")
         .agg(F.count("*").alias("records"))
     )
@@ -62,7 +61,7 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, reset: dic
     """The distinct records each group reads when it restarts from its start positions."""
     positions = _positions(spark, data_dir)
     starts = start_positions(_offsets(spark, data_dir), partition_bounds(positions), reset)
-    return records_to_read(distinct_positions(positions), starts)
+    return records_to_read(positions, starts)
 
 
 # The same results stated in DuckDB SQL over views ``consumer_offsets``, ``log_records`` and ``user_records``.
