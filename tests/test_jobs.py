@@ -238,3 +238,25 @@ def test_starting_offsets_option(spark):
     assert json.loads(starting_offsets_option(starts, "g")) == {"app-logs": {"0": 12, "3": 7}}
     with pytest.raises(ValueError):
         starting_offsets_option(starts, "g", max_partitions=1)
+
+
+def test_rerun_after_input_grows_adds_only_new_records(spark, data_root, scratch):
+    dump = f"{data_root}/odd/user_records.parquet"
+    src = f"{scratch}/input"
+    records = spark.read.parquet(dump).withColumn("_half", F.col("offset") % 2).cache()
+    records.where(F.col("_half") == 0).drop("_half").write.mode("append").parquet(src)
+
+    table, quarantine = users.targets(f"{scratch}/out")
+    job = users.UsersToTable(table, quarantine)
+    checkpoint = f"{scratch}/checkpoint"
+    logs.run_job(job, read_topic_dump(spark, src, stream=True), checkpoint)
+    first = table.read(spark).count()
+    logs.run_job(job, read_topic_dump(spark, src, stream=True), checkpoint)
+    assert table.read(spark).count() == first  # unchanged input adds nothing
+
+    records.where(F.col("_half") == 1).drop("_half").write.mode("append").parquet(src)
+    logs.run_job(job, read_topic_dump(spark, src, stream=True), checkpoint)
+    want = users.users_to_table(spark, f"{data_root}/odd")
+    cols = schemas.USER.fieldNames()
+    assert rows([tuple(r) for r in table.read(spark).collect()], cols) == rows([tuple(r) for r in want.collect()], cols)
+    assert first < want.count()
