@@ -211,7 +211,9 @@ class LogsFanOut:
 
     Each micro-batch is computed once and written to both sinks; the table write is
     replay-safe, the topic publish is at-least-once. ``seed=None`` uses a fresh random
-    seed per run instead of the reproducible keyed draw.
+    seed per job object instead of the reproducible keyed draw; a stream that may be
+    restarted should pass a fixed seed (any value), so that a replayed batch draws the
+    same ``num`` as the messages already published.
     """
 
     def __init__(self, table: TableTarget, topic: TopicTarget, quarantine: TableTarget, above: int = 95,
