@@ -162,3 +162,24 @@ def test_users_to_table(spark, user_case):
     got = Counter(tuple(r) for r in users.users_to_table(spark, data_dir).collect())
     want = Counter(f for _, reason, f in decoded.values() if f is not None and f[1] is not None and f[1] < 30)
     assert got == want
+
+
+def _within(count, n, p):
+    return abs(count - p * n) <= 4 * (p * (1 - p) * n) ** 0.5
+
+
+def test_unseeded_samples_are_within_bounds(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    population = logs.valid_cid_logs(spark, data_dir)
+    n = population.count()
+    sample = logs.sample_valid_logs(spark, data_dir).collect()
+    assert _within(len(sample), n, 0.09)
+    keys = {(r.topic, r.partition, r.offset): tuple(r) for r in population.collect()}
+    assert len({(r.topic, r.partition, r.offset) for r in sample}) == len(sample)
+    assert all(keys[(r.topic, r.partition, r.offset)] == tuple(r) for r in sample)
+
+    fan = logs.logs_fan_out_unseeded(spark, data_dir).collect()
+    assert _within(len(fan), n, 0.04)
+    assert {r.num for r in fan} <= {96, 97, 98, 99}
+    for v in (96, 97, 98, 99):
+        assert _within(sum(1 for r in fan if r.num == v), n, 0.01)
