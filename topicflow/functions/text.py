@@ -116,7 +116,8 @@ def kv_pairs(c) -> Column:
             strip_quotes(F.substr(t, F.instr(t, ":") + 1)).alias("value"),
         ),
     )
-    return F.array_sort(pairs)
+    # Natural struct ordering: by key, then by negated position (latest first).
+    return F.sort_array(pairs)
 
 
 def first_per_key(sorted_pairs) -> Column:
