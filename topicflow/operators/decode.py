@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow import schemas
+from topicflow.operators.columns import add_columns_once
 from topicflow.operators.partitioning import spread_small_input
 
 # Parser options: strict JSON (no single-quoted strings) and the column that receives a
@@ -46,7 +47,7 @@ def parse_payload(df: DataFrame, schema, value: str = "value", alias: str = "_pa
     small batch input is first spread over all cores, since parsing dominates the cost.
     """
     parsed = F.from_json(F.col(value), schema, JSON_OPTIONS)
-    return spread_small_input(df).select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
+    return add_columns_once(spread_small_input(df), {alias: parsed})
 
 
 def payload_is_bad(alias: str = "_payload") -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.draw import DEFAULT_SEED, keyed_draw, random_int
 from topicflow.functions.text import extract_cid, is_valid_id, not_blank
+from topicflow.operators.columns import add_columns_once
 
 LOG_TABLE_COLUMNS = ["hostname", "namespace", "log_type", "cid", "timestamp"]
 
@@ -17,8 +18,11 @@ def drop_blank_messages(df: DataFrame, message: str = "message") -> DataFrame:
 
 
 def with_cid(df: DataFrame, message: str = "message", default: str = "0") -> DataFrame:
-    """Set ``cid`` from the message's last ``cid:`` token, overwriting any incoming one."""
-    return df.withColumn("cid", extract_cid(message, default))
+    """Set ``cid`` from the message's last ``cid:`` token, overwriting any incoming one.
+
+    The id is computed once per row even when several filters test it.
+    """
+    return add_columns_once(df, {"cid": extract_cid(message, default)})
 
 
 def keep_valid_cid(df: DataFrame, cid: str = "cid") -> DataFrame:

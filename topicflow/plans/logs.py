@@ -24,6 +24,7 @@ from topicflow.operators.decode import decode_logs
 from topicflow.operators.dedupe import distinct_positions
 from topicflow.operators.logs import LOG_TABLE_COLUMNS
 from topicflow.operators.logs import valid_cid_logs as valid_cid_logs_of
+from topicflow.operators.logs import with_cid
 from topicflow.schemas import POSITION
 from topicflow.session import fresh_path
 from topicflow.sinks.targets import BulkIndexTarget, TableTarget, TopicTarget
@@ -189,7 +190,7 @@ class LogsToTable:
         self.distinct = distinct
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = decode_logs(records, on_bad="flag", keep=[*POSITION, "value"]).withColumn("cid", extract_cid("message"))
+        d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "value"]))
         keep = F.col("bad") | (
             not_blank("message") & is_valid_id("cid") & (keyed_draw(seed=self.seed) > F.lit(self.above))
         )
@@ -223,7 +224,7 @@ class LogsFanOut:
         self.distinct = distinct
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = decode_logs(records, on_bad="flag", keep=[*POSITION, "value"]).withColumn("cid", extract_cid("message"))
+        d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "value"]))
         d = d.withColumn("num", keyed_draw(seed=self.seed))
         keep = F.col("bad") | (not_blank("message") & is_valid_id("cid") & (F.col("num") > F.lit(self.above)))
         rows = d.where(keep).select(
