@@ -20,6 +20,7 @@ from topicflow.functions.draw import DEFAULT_SEED, keyed_draw
 from topicflow.functions.records import encode_json
 from topicflow.functions.text import extract_cid, field_lookup, first_per_key, is_blank, is_valid_id, kv_pairs
 from topicflow.functions.text import nonempty_tokens, not_blank
+from topicflow.operators.columns import add_columns_once
 from topicflow.operators.decode import decode_logs
 from topicflow.operators.dedupe import distinct_positions
 from topicflow.operators.logs import LOG_TABLE_COLUMNS
@@ -225,7 +226,9 @@ class LogsFanOut:
 
     def prepare(self, records: DataFrame) -> DataFrame:
         d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "value"]))
-        d = d.withColumn("num", keyed_draw(seed=self.seed))
+        # Bad records are kept for the quarantine, so the draw filter cannot move below
+        # the parse; compute the draw once instead of once per use.
+        d = add_columns_once(d, {"num": keyed_draw(seed=self.seed)})
         keep = F.col("bad") | (not_blank("message") & is_valid_id("cid") & (F.col("num") > F.lit(self.above)))
         rows = d.where(keep).select(
             *POSITION, "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
