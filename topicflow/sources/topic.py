@@ -50,7 +50,8 @@ def kafka_options(bootstrap_servers: str, topic: str, reset: str = RESET_LATEST,
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets or reset,
-        "failOnDataLoss": "false",
+        # Stop rather than skip records the broker no longer holds.
+        "failOnDataLoss": "true",
     }
     if group_prefix:
         opts["groupIdPrefix"] = group_prefix
