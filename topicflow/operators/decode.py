@@ -111,16 +111,17 @@ def decode_users(df: DataFrame, on_bad: str = "fail", value: str = "value",
     """
     parsed = parse_payload(df.select(*dict.fromkeys([*keep, value])), schemas.USER_PAYLOAD, value)
     p = F.col("_payload")
-    age, gender = strict_int(p["age"]), strict_int(p["gender"])
-    staged = parsed.select(
+    # The integer checks feed the flag, the reason and the fields; compute them once.
+    checked = add_columns_once(parsed, {"_age": strict_int(p["age"]), "_gender": strict_int(p["gender"])})
+    staged = checked.select(
         *keep,
         payload_is_bad().alias("_bad_payload"),
         p["name"].alias("_name"),
         p["address"].alias("_address"),
-        age.alias("_age"),
-        gender.alias("_gender"),
-        (p["age"].isNotNull() & age.isNull()).alias("_bad_age"),
-        (p["gender"].isNotNull() & gender.isNull()).alias("_bad_gender"),
+        "_age",
+        "_gender",
+        (p["age"].isNotNull() & F.col("_age").isNull()).alias("_bad_age"),
+        (p["gender"].isNotNull() & F.col("_gender").isNull()).alias("_bad_gender"),
     )
     reason = (
         F.when(F.col("_bad_payload"), F.lit("payload"))
