@@ -260,3 +260,13 @@ def test_rerun_after_input_grows_adds_only_new_records(spark, data_root, scratch
     cols = schemas.USER.fieldNames()
     assert rows([tuple(r) for r in table.read(spark).collect()], cols) == rows([tuple(r) for r in want.collect()], cols)
     assert first < want.count()
+
+
+def test_compacted_table_has_the_same_rows(spark, scratch):
+    t = TableTarget(f"{scratch}/t", schemas.USER)
+    for i in range(5):
+        t.write_batch(spark.createDataFrame([(f"u{i}", i, 0, None), (f"v{i}", i, 1, "x")], schemas.USER), i)
+    c = t.compact_into(spark, f"{scratch}/compact")
+    cols = schemas.USER.fieldNames()
+    assert rows([tuple(r) for r in c.read(spark).collect()], cols) == rows([tuple(r) for r in t.read(spark).collect()], cols)
+    assert t.read(spark).count() == 10

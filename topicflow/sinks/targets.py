@@ -42,6 +42,22 @@ class TableTarget:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         _conform(df, self.schema).write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
+    def compact_into(self, spark: SparkSession, path: str, rows_per_file: int = 5_000_000) -> "TableTarget":
+        """Rewrite all batches into a new table at ``path`` with few, bounded files.
+
+        A long-running stream leaves one small folder per micro-batch; readers of the
+        compacted copy list and open far fewer files. The rows are unchanged and the
+        source table is left as it is. Returns the new table (its rows form batch 0).
+        """
+        target = TableTarget(path, self.schema)
+        (
+            self.read(spark)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", str(rows_per_file))
+            .parquet(f"{target.path}/{BATCH_COLUMN}=0")
+        )
+        return target
+
     def read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType(), True)])
         try:
