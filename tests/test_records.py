@@ -21,6 +21,8 @@ ENTITY_CASES = [
     (" ", " ", " "),
     (" x , y ", " x ", " y "),
     ("北,名字", "北", "名字"),
+    ("a,\n", "a", "\n"),
+    ("a,b\n,", "a", "b\n"),
 ]
 
 

@@ -33,7 +33,8 @@ def first_last_field(c, sep: str = ","):
     is empty or only separators gives ``('', '')``. Fields are not trimmed.
     """
     line = as_col(c)
-    trimmed = F.regexp_replace(line, F.lit(f"(?:{_re_escape(sep)})+$"), F.lit(""))
+    # \z is the absolute end of the text ($ would also match before a final newline).
+    trimmed = F.regexp_replace(line, F.lit(f"(?:{_re_escape(sep)})+\\z"), F.lit(""))
     return F.substring_index(trimmed, sep, 1), F.substring_index(trimmed, sep, -1)
 
 
