@@ -65,6 +65,8 @@ USER_CASES = [
     ('{"age":"x","gender":"f"}', (None, "age")),
     ('{"gender":1.5}', (None, "gender")),
     ('{"gender":"1.0"}', (None, "gender")),
+    ('{"age":"28\\u2028"}', (None, "age")),
+    ('{"age":"28\\n"}', ((None, 28, None, None), None)),
     ("{bad", (None, "payload")),
     ("null", (None, "payload")),
     ('[{"name":"a"}]', (None, "payload")),

@@ -37,7 +37,8 @@ JSON_OPTIONS = {
 POLICIES = ("flag", "drop", "fail", "quarantine")
 
 _ASCII_WS = "[ \\t\\n\\x0B\\f\\r]*"
-_INT_TEXT = f"^{_ASCII_WS}([+-]?[0-9]+){_ASCII_WS}$"
+# \z is the absolute end of the text ($ would also match before a final line separator).
+_INT_TEXT = f"^{_ASCII_WS}([+-]?[0-9]+){_ASCII_WS}\\z"
 
 
 def parse_payload(df: DataFrame, schema, value: str = "value", alias: str = "_payload") -> DataFrame:
