@@ -248,7 +248,9 @@ class LogsToIndex:
     """Index every decodable log record as a JSON document with id ``topic:partition:offset``.
 
     Replays and repeated records overwrite their own document, so the index needs no
-    de-duplication state; undecodable records go to the quarantine table.
+    de-duplication state; undecodable records go to the quarantine table. On a stream
+    the quarantine removes copies within each micro-batch; wrap ``deliver`` in an
+    :class:`~topicflow.streaming.gate.OffsetGate` to remove them across batches too.
     """
 
     def __init__(self, index: BulkIndexTarget, quarantine: TableTarget):
