@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--kafka", help="Kafka bootstrap servers (read the topic as a stream)")
     p.add_argument("--topic", help="Kafka topic to read")
     p.add_argument("--reset", default="latest", choices=("earliest", "latest"), help="start of a first run")
+    p.add_argument("--max-offsets-per-trigger", type=int, help="bound on records per Kafka micro-batch")
     p.add_argument("--out", required=True, help="folder for the job's tables and files")
     p.add_argument("--checkpoint", help="checkpoint folder (needed for streams)")
     p.add_argument("--jdbc-url", help="write the main table over JDBC instead of Parquet")
@@ -114,7 +115,8 @@ def main(argv=None) -> None:
         print_entities(entities_through_view(spark, lines), _printer(args), args.checkpoint)
         return
     if args.kafka:
-        records = read_kafka(spark, kafka_options(args.kafka, args.topic, reset=args.reset))
+        extra = {"maxOffsetsPerTrigger": str(args.max_offsets_per_trigger)} if args.max_offsets_per_trigger else None
+        records = read_kafka(spark, kafka_options(args.kafka, args.topic, reset=args.reset, extra=extra))
     elif args.source:
         records = read_topic_dump(spark, args.source, stream=args.stream,
                                   max_files_per_trigger=args.max_files_per_trigger)
