@@ -270,3 +270,21 @@ def test_compacted_table_has_the_same_rows(spark, scratch):
     cols = schemas.USER.fieldNames()
     assert rows([tuple(r) for r in c.read(spark).collect()], cols) == rows([tuple(r) for r in t.read(spark).collect()], cols)
     assert t.read(spark).count() == 10
+
+
+def test_watermark_bounded_copy_removal_on_a_time_ordered_stream(spark, data_root, scratch):
+    from pyspark.sql import Window
+
+    dump = f"{data_root}/odd/user_records.parquet"
+    src = f"{scratch}/ordered"
+    # Chunks in broker-time order, so no record arrives behind the watermark.
+    w = Window.orderBy("timestamp")
+    chunked = spark.read.parquet(dump).withColumn("_chunk", F.floor(F.percent_rank().over(w) * 2.999)).cache()
+    for k in range(3):
+        chunked.where(F.col("_chunk") == k).drop("_chunk").coalesce(1).write.mode("append").parquet(src)
+    table, quarantine = users.targets(f"{scratch}/out")
+    job = users.UsersToTable(table, quarantine, watermark=("timestamp", "1 hour"))
+    logs.run_job(job, read_topic_dump(spark, src, stream=True, max_files_per_trigger=1), f"{scratch}/checkpoint")
+    want = users.users_to_table(spark, f"{data_root}/odd")
+    cols = schemas.USER.fieldNames()
+    assert rows([tuple(r) for r in table.read(spark).collect()], cols) == rows([tuple(r) for r in want.collect()], cols)

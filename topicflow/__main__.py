@@ -60,8 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--index-user")
     p.add_argument("--index-password")
     p.add_argument("--seed", type=int, default=42, help="seed of the keyed draw")
-    p.add_argument("--dedupe", default="state", choices=("state", "offsets"),
-                   help="copy removal on a stream: state store (any order) or offset marks (ordered topics)")
+    p.add_argument("--dedupe", default="state", choices=("state", "offsets", "watermark"),
+                   help="copy removal on a stream: state store (exact, any order), offset marks (exact, "
+                        "ordered topics) or state bounded by a watermark on the broker time")
+    p.add_argument("--watermark-delay", default="1 hour", help="delay of the watermark for --dedupe watermark")
     return p
 
 
@@ -76,18 +78,19 @@ def _script_schema(name: str):
 
 
 def build_job(args, distinct: bool = True):
+    wm = ("timestamp", args.watermark_delay) if getattr(args, "dedupe", None) == "watermark" else None
     quarantine_schema = schemas.QUARANTINE_USER if args.job == "users-to-table" else schemas.QUARANTINE_LOG
     quarantine = TableTarget(f"{args.out}/quarantine", quarantine_schema)
     if args.job == "users-to-table":
-        return UsersToTable(_table(args, "t_user", schemas.USER), quarantine, distinct=distinct)
+        return UsersToTable(_table(args, "t_user", schemas.USER), quarantine, distinct=distinct, watermark=wm)
     if args.job == "logs-to-table":
         return LogsToTable(_table(args, "demo_log", schemas.LOG_TABLE), quarantine, seed=args.seed,
-                           distinct=distinct)
+                           distinct=distinct, watermark=wm)
     if args.job == "logs-fan-out":
         topic = (TopicTarget(kafka_options={"kafka.bootstrap.servers": args.kafka_out}, topic=args.topic_out)
                  if args.kafka_out else TopicTarget(f"{args.out}/topic"))
         return LogsFanOut(_table(args, "demo_log", schemas.LOG_TABLE), topic, quarantine, seed=args.seed,
-                          distinct=distinct)
+                          distinct=distinct, watermark=wm)
     if args.index_hosts:
         index = HttpBulkIndexTarget(args.index, http_sender(args.index_hosts.split(","), args.index_user,
                                                             args.index_password))

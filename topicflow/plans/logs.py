@@ -182,24 +182,26 @@ class LogsToTable:
 
     Undecodable records are quarantined with their raw payload. Both outputs are
     replay-safe tables, so a restarted stream stores each record once. ``distinct=False``
-    skips the removal of replayed copies, for inputs that have none by construction.
+    skips the removal of replayed copies, for inputs that have none by construction;
+    ``watermark=(column, delay)`` bounds the copy-removal state on a stream (see
+    :func:`~topicflow.operators.dedupe.distinct_positions`).
     """
 
     def __init__(self, table: TableTarget, quarantine: TableTarget, above: int = 90, seed: int = DEFAULT_SEED,
-                 distinct: bool = True):
+                 distinct: bool = True, watermark: tuple[str, str] | None = None):
         self.table, self.quarantine, self.above, self.seed = table, quarantine, above, seed
-        self.distinct = distinct
+        self.distinct, self.watermark = distinct, watermark
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "value"]))
+        d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "timestamp", "value"]))
         keep = F.col("bad") | (
             not_blank("message") & is_valid_id("cid") & (keyed_draw(seed=self.seed) > F.lit(self.above))
         )
         rows = d.where(keep).select(
-            *POSITION, "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
+            *POSITION, "timestamp", "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
             "hostname", "namespace", "log_type", "cid", "at_timestamp",
         )
-        return distinct_positions(rows) if self.distinct else rows
+        return distinct_positions(rows, watermark=self.watermark) if self.distinct else rows
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         fan_out(
@@ -219,22 +221,22 @@ class LogsFanOut:
     """
 
     def __init__(self, table: TableTarget, topic: TopicTarget, quarantine: TableTarget, above: int = 95,
-                 seed: int | None = DEFAULT_SEED, distinct: bool = True):
+                 seed: int | None = DEFAULT_SEED, distinct: bool = True, watermark: tuple[str, str] | None = None):
         self.table, self.topic, self.quarantine, self.above = table, topic, quarantine, above
         self.seed = random_seed() if seed is None else seed
-        self.distinct = distinct
+        self.distinct, self.watermark = distinct, watermark
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "value"]))
+        d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "timestamp", "value"]))
         # Bad records are kept for the quarantine, so the draw filter cannot move below
         # the parse; compute the draw once instead of once per use.
         d = add_columns_once(d, {"num": keyed_draw(seed=self.seed)})
         keep = F.col("bad") | (not_blank("message") & is_valid_id("cid") & (F.col("num") > F.lit(self.above)))
         rows = d.where(keep).select(
-            *POSITION, "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
+            *POSITION, "timestamp", "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
             "hostname", "namespace", "log_type", "cid", "message", "at_timestamp", "num",
         )
-        return distinct_positions(rows) if self.distinct else rows
+        return distinct_positions(rows, watermark=self.watermark) if self.distinct else rows
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         fan_out(
