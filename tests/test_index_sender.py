@@ -66,3 +66,44 @@ def test_retries_run_out():
 
     with pytest.raises(BulkIndexError, match="still refused"):
         send_documents([("a", "{}")], "idx", always_busy, max_retries=2, backoff_seconds=0)
+
+
+def test_index_stream_with_retries_and_restart(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from topicflow import schemas
+    from topicflow.plans import logs
+    from topicflow.sinks.targets import TableTarget
+    from topicflow.sources.topic import read_topic_dump
+
+    dump = f"{data_root}/odd/log_records.parquet"
+    src = f"{scratch}/input"
+    spark.read.parquet(dump).repartition(3).write.parquet(src)
+    folder = tempfile.mkdtemp(prefix="run-")
+    some_ids = {f"app-logs:{r.partition}:{r.offset}" for r in
+                spark.read.parquet(dump).orderBy("offset").limit(20).collect()}
+    index = HttpBulkIndexTarget("app-logs-index", _file_index(folder, refuse_once=some_ids), docs_per_request=500,
+                                backoff_seconds=0)
+
+    class HalfThenFail:
+        """Send half of batch 1, then stop, as a crash in the middle of a bulk write would."""
+
+        def __init__(self, target):
+            self.target, self.fired = target, False
+
+        def write_batch(self, docs, batch_id):
+            if batch_id == 1 and not self.fired:
+                self.fired = True
+                self.target.write_batch(docs.where(F.xxhash64("doc_id") % 2 == 0), batch_id)
+                raise RuntimeError("made-up failure in the middle of a bulk write")
+            self.target.write_batch(docs, batch_id)
+
+    job = logs.LogsToIndex(HalfThenFail(index), TableTarget(f"{scratch}/q", schemas.QUARANTINE_LOG))
+    checkpoint = f"{scratch}/checkpoint"
+    for _ in range(2):
+        try:
+            logs.run_job(job, read_topic_dump(spark, src, stream=True, max_files_per_trigger=1), checkpoint)
+        except Exception as e:
+            assert "made-up failure" in str(e)
+    want = {r.doc_id: json.loads(r.source) for r in logs.logs_to_index(spark, f"{data_root}/odd").collect()}
+    assert {k: json.loads(v) for k, v in _stored(folder).items()} == want
