@@ -52,7 +52,10 @@ class ReplaySafeJdbcTarget(JdbcTarget):
 
     The table holds the ``schema`` columns plus ``key_columns`` (renamed with a
     ``src_`` prefix) and ``src_batch``. :meth:`read` returns only the ``schema``
-    columns.
+    columns. Give the database table an index on ``src_batch`` (the per-batch key read)
+    and a unique key on the ``src_`` columns: a task that committed its rows and then
+    lost its executor is retried by Spark, and the unique key turns a second insert of
+    the same record into a visible error instead of a duplicate.
     """
 
     def __init__(self, url: str, table: str, schema: T.StructType, key_columns=("topic", "partition", "offset"),
