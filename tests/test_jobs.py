@@ -43,13 +43,18 @@ def test_known_counts(spark, data_root):
     assert users.quarantine_bad_users(spark, d).count() == 47
 
 
-def test_table_target_replay_overwrites_its_batch(spark, scratch):
+def test_table_target_reads_one_committed_attempt_per_batch(spark, scratch):
+    from topicflow.sinks.targets import attempt_path
+
     t = TableTarget(scratch, schemas.USER)
     a = spark.createDataFrame([("a", 1, 0, "x"), ("b", 2, 1, None)], schemas.USER)
+    # An attempt cut off before its commit record: its rows are never read.
+    a.write.parquet(attempt_path(t.path, 0))
     t.write_batch(a, 0)
     t.write_batch(a, 1)
-    t.write_batch(a.limit(1), 1)  # a replay of batch 1 replaces it
-    assert sorted(r.name for r in t.read(spark).collect()) == ["a", "a", "b"]
+    t.write_batch(a, 1)  # a replay of batch 1 writes the same rows again
+    assert sorted(r.name for r in t.read(spark).collect()) == ["a", "a", "b", "b"]
+    assert TableTarget(f"{scratch}-missing", schemas.USER).read(spark).count() == 0
 
 
 def test_bulk_index_round_trip(spark, scratch):

@@ -1,13 +1,16 @@
 """Sink targets written once per micro-batch (or once for a batch run).
 
-Delivery guarantees:
-
-- :class:`TableTarget` is replay-safe (exactly-once with a checkpointed stream): each
-  micro-batch is written to its own sub-folder with overwrite, so a batch that is
-  replayed after a failure replaces its own earlier, possibly partial, output.
+No target deletes or overwrites anything: every write goes to a new attempt folder
+``_batch=<id>/_attempt=<time>-<uuid>``. Delivery guarantees:
+
+- :class:`TableTarget` is replay-safe (exactly-once with a checkpointed stream): after
+  an attempt's files are written it records a commit, and readers keep one committed
+  attempt per batch. A batch replayed after a failure recomputes the same rows, so which
+  committed attempt is read does not matter, and an attempt cut off before its commit
+  is never read.
 - :class:`TopicTarget` publishes at least once: a replayed batch publishes again.
 - :class:`BulkIndexTarget` writes bulk-index request lines whose document ids are
-  stable, so replays overwrite their own documents when loaded.
+  stable, so replayed attempts overwrite their own documents when loaded.
 - :class:`TextTarget` and :class:`ConsoleTarget` render lines for people.
 
 Each target's ``write_batch(df, batch_id)`` runs distributed Spark writes; nothing is
@@ -16,12 +19,27 @@ collected to the driver.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "_batch"
+ATTEMPT_COLUMN = "_attempt"
+COMMITS = "_commits"
+
+
+def new_attempt() -> str:
+    """A fresh, time-ordered attempt id."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def attempt_path(root: str, batch_id: int) -> str:
+    """A new folder for one write attempt of ``batch_id`` under ``root``."""
+    return f"{root}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={new_attempt()}"
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -29,10 +47,12 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class TableTarget:
-    """A Parquet table folder with one sub-folder per micro-batch.
+    """A Parquet table folder written one attempt folder per micro-batch.
 
-    Readers see the union of all batches. Writing batch ``n`` again replaces only
-    ``_batch=n``, which makes replays after a failure idempotent.
+    ``write_batch`` writes the rows to a new attempt folder, then appends a one-row
+    commit record ``(batch, attempt)`` under ``_commits``. :meth:`read` keeps, for each
+    batch, the rows of its earliest committed attempt, so replays and attempts that
+    stopped half-way never add rows. Nothing is ever deleted.
     """
 
     def __init__(self, path: str, schema: T.StructType):
@@ -40,30 +60,49 @@ class TableTarget:
         self.schema = schema
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        _conform(df, self.schema).write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        folder = attempt_path(self.path, batch_id)
+        _conform(df, self.schema).write.mode("errorifexists").parquet(folder)
+        attempt = folder.rsplit("=", 1)[1]
+        commit = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch long, attempt string")
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{COMMITS}/{batch_id}-{attempt}")
 
     def compact_into(self, spark: SparkSession, path: str, rows_per_file: int = 5_000_000) -> "TableTarget":
         """Rewrite all batches into a new table at ``path`` with few, bounded files.
 
         A long-running stream leaves one small folder per micro-batch; readers of the
         compacted copy list and open far fewer files. The rows are unchanged and the
-        source table is left as it is. Returns the new table (its rows form batch 0).
+        source table is left as it is; ``path`` must not hold a table yet. Returns the
+        new table (its rows form batch 0).
         """
         target = TableTarget(path, self.schema)
-        (
-            self.read(spark)
-            .write.mode("overwrite")
-            .option("maxRecordsPerFile", str(rows_per_file))
-            .parquet(f"{target.path}/{BATCH_COLUMN}=0")
-        )
+        rows = self.read(spark)
+        folder = attempt_path(target.path, 0)
+        rows.write.mode("errorifexists").option("maxRecordsPerFile", str(rows_per_file)).parquet(folder)
+        attempt = folder.rsplit("=", 1)[1]
+        commit = spark.createDataFrame([(0, attempt)], "batch long, attempt string")
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{target.path}/{COMMITS}/0-{attempt}")
         return target
 
     def read(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType(), True)])
+        full = T.StructType(
+            [
+                *self.schema.fields,
+                T.StructField(BATCH_COLUMN, T.LongType(), True),
+                T.StructField(ATTEMPT_COLUMN, T.StringType(), True),
+            ]
+        )
+        names = [f"`{f.name}`" for f in self.schema.fields]
         try:
-            return spark.read.schema(full).parquet(self.path).select(*[f"`{f.name}`" for f in self.schema.fields])
+            data = spark.read.schema(full).parquet(self.path)
+            # Globbing the record folders: Spark skips a folder named with a leading "_"
+            # when it lists one, which keeps the records out of the table's own rows.
+            commits = spark.read.schema("batch long, attempt string").parquet(f"{self.path}/{COMMITS}/*")
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
+        # One row per batch (small): the earliest committed attempt of each batch.
+        chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        keep = (F.col(BATCH_COLUMN) == F.col("batch")) & (F.col(ATTEMPT_COLUMN) == F.col("attempt"))
+        return data.join(chosen, keep, "left_semi").select(*names)
 
 
 class TopicTarget:
@@ -106,8 +145,8 @@ class BulkIndexTarget:
     Each document becomes an action line ``{"index": {"_index": I, "_id": id}}``
     directly followed by its source line. Files hold at most ``docs_per_file``
     documents, so each file is one bounded bulk request for the loader. A replayed
-    batch overwrites its own folder and documents keep their ids, so loading the files
-    leaves one document per id.
+    batch writes a new attempt folder with the same documents under the same ids, so
+    loading the files leaves one document per id.
     """
 
     def __init__(self, path: str, index: str, docs_per_file: int = 20_000):
@@ -123,9 +162,9 @@ class BulkIndexTarget:
         pair = F.concat_ws("\n", self.action(), F.col("source"))
         (
             docs.select(pair.alias("value"))
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .option("maxRecordsPerFile", str(self.docs_per_file))
-            .text(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+            .text(attempt_path(self.path, batch_id))
         )
 
     def read_pairs(self, spark: SparkSession) -> DataFrame:
@@ -161,14 +200,14 @@ class BulkIndexTarget:
 
 
 class TextTarget:
-    """Append rendered text lines to a folder of text files."""
+    """Append rendered text lines to a folder of text files (a replay prints again)."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.select(F.col(df.columns[0]).cast("string")).write.mode("overwrite").text(
-            f"{self.path}/{BATCH_COLUMN}={batch_id}"
+        df.select(F.col(df.columns[0]).cast("string")).write.mode("errorifexists").text(
+            attempt_path(self.path, batch_id)
         )
 
 

@@ -10,7 +10,7 @@ file set per micro-batch:
 2. drop rows at or below their partition's mark (a broadcast join, since the table
    has one row per partition, not per record) and copies inside the batch;
 3. deliver the batch;
-4. record the new marks for this batch id.
+4. record the new marks for this batch id (in a new folder; nothing is overwritten).
 
 A batch that is replayed after a failure reads the same previous marks and therefore
 delivers the same rows, so replay-safe sinks store each record once. The state grows
@@ -21,6 +21,9 @@ de-duplication (:func:`topicflow.operators.dedupe.distinct_positions`).
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -44,15 +47,19 @@ class OffsetGate:
         self.max_broadcast_partitions = max_broadcast_partitions
 
     def _marks_after(self, spark, batch_id: int) -> DataFrame | None:
-        """Marks recorded after ``batch_id`` (the latest earlier batch that has them)."""
+        """Marks recorded after ``batch_id`` (the latest earlier batch that has them).
+
+        A replayed batch records its marks again in a new attempt folder; every complete
+        attempt holds the same marks and a cut-off one holds a subset, so the maximum
+        over all attempts is the batch's marks.
+        """
         for earlier in range(batch_id, -1, -1):
             try:
-                return spark.read.schema(MARKS).parquet(f"{self.path}/batch={earlier}")
+                attempts = spark.read.schema(MARKS).parquet(f"{self.path}/batch={earlier}")
             except AnalysisException:
-                if earlier == 0:
-                    return None
                 # Batches that delivered nothing record no marks; look further back.
                 continue
+            return attempts.groupBy("topic", "partition").agg(F.max("mark").alias("mark"))
         return None
 
     def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -77,7 +84,8 @@ class OffsetGate:
         marks = current if previous is None else (
             previous.unionByName(current).groupBy("topic", "partition").agg(F.max("mark").alias("mark"))
         )
-        marks.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        folder = f"{self.path}/batch={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        marks.coalesce(1).write.mode("errorifexists").parquet(folder)
 
     def wrap(self, deliver):
         """A ``deliver`` that passes only new records and records the marks afterwards."""
