@@ -46,6 +46,14 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _record_commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    """Append the one-row commit record ``(batch, attempt)`` of a completed write."""
+    record = spark.range(1).select(
+        F.lit(int(batch_id)).cast("long").alias("batch"), F.lit(attempt).alias("attempt")
+    )
+    record.write.mode("errorifexists").parquet(f"{root}/{COMMITS}/{batch_id}-{attempt}")
+
+
 class TableTarget:
     """A Parquet table folder written one attempt folder per micro-batch.
 
@@ -62,9 +70,7 @@ class TableTarget:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         folder = attempt_path(self.path, batch_id)
         _conform(df, self.schema).write.mode("errorifexists").parquet(folder)
-        attempt = folder.rsplit("=", 1)[1]
-        commit = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch long, attempt string")
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{COMMITS}/{batch_id}-{attempt}")
+        _record_commit(df.sparkSession, self.path, batch_id, folder.rsplit("=", 1)[1])
 
     def compact_into(self, spark: SparkSession, path: str, rows_per_file: int = 5_000_000) -> "TableTarget":
         """Rewrite all batches into a new table at ``path`` with few, bounded files.
@@ -78,9 +84,7 @@ class TableTarget:
         rows = self.read(spark)
         folder = attempt_path(target.path, 0)
         rows.write.mode("errorifexists").option("maxRecordsPerFile", str(rows_per_file)).parquet(folder)
-        attempt = folder.rsplit("=", 1)[1]
-        commit = spark.createDataFrame([(0, attempt)], "batch long, attempt string")
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{target.path}/{COMMITS}/0-{attempt}")
+        _record_commit(spark, target.path, 0, folder.rsplit("=", 1)[1])
         return target
 
     def read(self, spark: SparkSession) -> DataFrame:
