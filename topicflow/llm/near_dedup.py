@@ -9,14 +9,16 @@
    concentrates as with independent hash functions.
 3. Classes that agree in all bins of a band are candidates. 51 bands of 5 bins miss a pair
    at similarity 0.75 about once in a million.
-4. In each bucket, all members are first compared with its most typical member. Then only
-   pairs that are still in different components are compared. So a bucket with thousands
-   of copies of one text costs about one comparison per copy and no link between
-   components is lost.
+4. In each bucket, all members are first compared with the one with the smallest id. That
+   joins nearly all copies of a text at the cost of one comparison each. What is left are
+   buckets with several components, mostly of documents that share a long passage. There,
+   tasks hold blocks of sketches against each other, and only pairs from different
+   components whose sketches come close to the threshold go on. The margin is over five
+   standard deviations of the estimate.
 5. Comparisons use the full shingle sets, made again from the texts of candidates only.
 """
 
-from __future__ import annotations
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from topicflow.llm.components import connected_components
 from topicflow.llm.texts import NOT_SPACE, checkpointed, find_words, map_batches, mix, text_slices
 
 BINS, BAND = 256, 5
+_BLOCK = 1024
 _PLACES = np.random.default_rng(7).integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ROUNDS = np.random.default_rng(11).integers(0, 2**63, 2 * BINS, dtype=np.uint64)
 
@@ -81,19 +84,23 @@ def _long(x) -> np.ndarray:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """For rows (id, text): id, size of the shingle set, two hashes that name the set, band keys."""
+    """For rows (id, text): id, size of the shingle set, two hashes that name the set, band keys,
+    and the sketch with one byte per bin."""
     def work(batch):
-        ids, sizes, names, keys = batch.column(0), [], [], []
+        ids, sizes, names, keys, sketches = batch.column(0), [], [], [], []
         for _, items in shingle_sets(batch.column(1)):
             sizes.append(len(items))
             names.append((items.sum(dtype=np.uint64), mix(items ^ _ROUNDS[0]).sum(dtype=np.uint64)))
-            keys.append(band_keys(similarity_sketch(items)) if len(items) else np.zeros(0, np.uint64))
+            sketch = similarity_sketch(items) if len(items) else np.zeros(0, np.uint64)
+            keys.append(band_keys(sketch))
+            sketches.append(mix(sketch).astype(np.uint8).tobytes())
         a, b = _long(names).reshape(-1, 2).T
         ends = np.cumsum([0, *map(len, keys)])
         yield {"id": ids, "size": np.array(sizes, np.int64), "set_a": a.copy(), "set_b": b.copy(),
-               "bands": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_long(np.concatenate(keys))))}
+               "bands": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_long(np.concatenate(keys)))),
+               "sketch": pa.array(sketches, pa.binary())}
 
-    return map_batches(docs, work, "id bigint, size bigint, set_a bigint, set_b bigint, bands array<bigint>")
+    return map_batches(docs, work, "id bigint, size bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch binary")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -127,24 +134,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = checkpointed(sketched(texts))
     classes = checkpointed(
         sketches.where("size > 0 and id is not null").groupBy("set_a", "set_b", "size")
-        .agg(F.min(F.struct("id", "bands")).alias("one")).select("set_a", "set_b", "size", "one.id", "one.bands"))
+        .agg(F.min(F.struct("id", "bands", "sketch")).alias("one")).select("set_a", "set_b", "size", "one.*"))
 
     members = classes.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
     members = checkpointed(members.join(shared, "band"))
-    # A document with many bins in common with others is the likeliest to link with all of a bucket.
-    central = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    members = checkpointed(members.join(central, "id").select("band", "id", "weight"))
-    pivots = members.groupBy("band").agg(F.max(F.struct("weight", "id")).getField("id").alias("pivot"))
-    first = checkpointed(members.join(pivots, "band").where("id != pivot")
-                         .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
+    first = checkpointed(members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
 
     wanted = members.select("id").distinct()
     sets = checkpointed(_sets(texts.join(wanted.hint("shuffle_hash"), "id")))
     links = checkpointed(_similar(first, sets, percent))
     found = connected_components(links)
-    rest = _unresolved(members, found).join(first, ["a", "b"], "left_anti")
-    more = checkpointed(_similar(rest, sets, percent))
+    more = checkpointed(_similar(_close_pairs(members, found, classes, percent), sets, percent))
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
@@ -163,14 +164,37 @@ def _sets(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select("id", "text"), work, "id bigint, items binary").dropDuplicates(["id"])
 
 
-def _unresolved(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component, with one side outside the bucket's largest component."""
-    placed = checkpointed(members.select("band", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
-                          .select("band", "id", F.coalesce("component", "id").alias("component")))
-    counts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed = counts.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top")).where(
-        "parts > 1").select("band", F.col("top.component").alias("top"))
-    placed = placed.join(mixed, "band")
-    few = placed.where("component != top").select("band", F.col("id").alias("p"), F.col("component").alias("p_in"))
-    return (placed.join(few, "band").where("component != p_in")
-            .select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct())
+def _close_pairs(members: DataFrame, found: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no component and have similar sketches."""
+    placed = checkpointed(members.select("band", "id", "n").join(found.withColumnRenamed("node", "id"), "id", "left")
+                          .select("band", "id", "n", F.coalesce("component", "id").alias("component")))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low != high").select("band")
+    # A bucket is cut into blocks, and every two blocks meet in one group of bounded size.
+    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    rows = (placed.join(mixed, "band").select("band", "id", "component", own.alias("block"), blocks.alias("blocks"))
+            .join(classes.select("id", "bands", "sketch"), "id")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("band", F.least("block", "other").alias("u"), F.greatest("block", "other").alias("v"),
+                    "block", "id", "component", "bands", "sketch"))
+    share = percent / 100
+    least = int(BINS * (share - 5.5 * (share * (1 - share) / BINS) ** 0.5))
+
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        band, u, v = (x.as_py() for x in key)
+        ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        right, pairs = np.flatnonzero(block == v), []
+        for i in np.flatnonzero(block == u):
+            j = right[(component[right] != component[i]) & ((ids[right] > ids[i]) | (u != v))]
+            j = j[(sketches[j] == sketches[i]).sum(axis=1) >= least]
+            # A pair counts in the first of its common buckets only.
+            j = j[bands[i][(bands[j] == bands[i]).argmax(axis=1)] == band]
+            pairs.append(np.column_stack([np.full(len(j), ids[i]), ids[j]]))
+        pairs = np.sort(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+
+    return rows.groupBy("band", "u", "v").applyInArrow(compare, "a bigint, b bigint")
