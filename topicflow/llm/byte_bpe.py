@@ -106,7 +106,7 @@ class _State:
 class Transducer:
     """Encodes piece by piece. The limits bound the tables' memory and have no effect on results."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 10_000, max_pieces: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 10_000, max_pieces: int = 400_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.max_states, self.max_pieces = max_states, max_pieces
@@ -214,7 +214,7 @@ class Transducer:
             if at == len(piece):
                 return tuple([token for _, token in out])
 
-    def encode(self, texts: list[str | None], size: int = 2 << 20) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str | None], size: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the position where each text's ids end."""
         ids, ends, first, length = [np.zeros(0, np.int32)], [], 0, 0
         for i, text in enumerate(texts):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from topicflow.llm.texts import checkpointed
+from topicflow.llm.texts import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,19 +14,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     At least half of the nodes of a component go in each round, and nothing is gathered
     in the driver or in one task.
     """
-    links = checkpointed(links.select("a", "b").where("a != b").distinct())
+    links = stored(links.select("a", "b").where("a != b").distinct())
     names = None
     while not links.isEmpty():
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        step = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
                             .select("node", F.least("node", "low").alias("to")))
         if names is None:
             names = step.select("node", F.col("to").alias("component"))
         else:
             names = names.join(step.select(F.col("node").alias("component"), "to"), "component", "left").select(
                 "node", F.coalesce("to", "component").alias("component"))
-        names = checkpointed(names)
-        links = checkpointed(
+        names = stored(names)
+        links = stored(
             links.join(step.select(F.col("node").alias("a"), F.col("to").alias("a_to")), "a")
             .join(step.select(F.col("node").alias("b"), F.col("to").alias("b_to")), "b")
             .where("a_to != b_to")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from topicflow.llm.texts import ALPHANUMERIC, find_words, text_slices
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 _MATCHES = "array<struct<item: string, doc_start: int, item_start: int, length: int>>"
 _SIEVE = 1 << 20
 

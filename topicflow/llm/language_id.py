@@ -44,7 +44,7 @@ def _folded() -> np.ndarray:
     return codes
 
 
-def ngram_slices(texts: list[str | None], size: int = 1 << 20):
+def ngram_slices(texts: list[str | None], size: int = 1 << 19):
     """Yield (first row, number of texts, letters per text, [(rows, features) of each n-gram length])."""
     first = length = 0
     for i, text in enumerate(texts):

@@ -1,7 +1,7 @@
 """Texts of an Arrow column as numpy arrays: words and their hashes, found on the UTF-8 bytes.
 
 A column holds its texts back to back. Working on that one byte array finds the words of
-thousands of documents at once, in slices of a few megabytes, so a task's memory depends
+thousands of documents at once, in slices of about a megabyte, so a task's memory depends
 on the slice and the longest text, not on the batch.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, and 5 modulo 8, so its powers repeat as late as they can
 _LETTERS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LETTERS[65:91] = _LETTERS[97:123]  # A-Z count as a-z
@@ -117,3 +117,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like `checkpointed`, as a Parquet table. Its true size is known to later plans, which loops need:
+    the estimate for a checkpoint grows with every join before it."""
+    from topicflow.session import fresh_path
+
+    path = fresh_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
