@@ -5,7 +5,7 @@ No target deletes or overwrites anything: every write goes to a new attempt fold
 
 - :class:`TableTarget` is replay-safe (exactly-once with a checkpointed stream): after
   an attempt's files are written it records a commit, and readers keep one committed
-  attempt per batch. A batch replayed after a failure recomputes the same rows, so which
+  attempt per writer and batch, so every run adds its rows. A batch replayed after a failure recomputes the same rows, so which
   committed attempt is read does not matter, and an attempt cut off before its commit
   is never read.
 - :class:`TopicTarget` publishes at least once: a replayed batch publishes again.
@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from topicflow.operators.joins import join_bounded
+from topicflow.sinks.writers import writer_id
+
 BATCH_COLUMN = "_batch"
 ATTEMPT_COLUMN = "_attempt"
 COMMITS = "_commits"
@@ -46,31 +49,40 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _record_commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
-    """Append the one-row commit record ``(batch, attempt)`` of a completed write."""
+def _record_commit(spark: SparkSession, root: str, batch_id: int, attempt: str, writer: str | None = None) -> None:
+    """Append the one-row commit record ``(writer, batch, attempt)`` of a completed write."""
     record = spark.range(1).select(
-        F.lit(int(batch_id)).cast("long").alias("batch"), F.lit(attempt).alias("attempt")
+        F.lit(writer_id(spark, writer)).alias("writer"), F.lit(int(batch_id)).cast("long").alias("batch"),
+        F.lit(attempt).alias("attempt"),
     )
     record.write.mode("errorifexists").parquet(f"{root}/{COMMITS}/{batch_id}-{attempt}")
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Nothing written yet reads as empty; any other failure to read is raised."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class TableTarget:
     """A Parquet table folder written one attempt folder per micro-batch.
 
     ``write_batch`` writes the rows to a new attempt folder, then appends a one-row
-    commit record ``(batch, attempt)`` under ``_commits``. :meth:`read` keeps, for each
-    batch, the rows of its earliest committed attempt, so replays and attempts that
-    stopped half-way never add rows. Nothing is ever deleted.
+    commit record ``(writer, batch, attempt)`` under ``_commits``. :meth:`read` keeps, for
+    each writer and batch, the rows of its earliest committed attempt, so replays and attempts that
+    stopped half-way never add rows. Nothing is ever deleted. The writer is the stream
+    (by its checkpoint) or the single batch run, unless ``writer`` names one.
     """
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, writer: str | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.writer = writer
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         folder = attempt_path(self.path, batch_id)
         _conform(df, self.schema).write.mode("errorifexists").parquet(folder)
-        _record_commit(df.sparkSession, self.path, batch_id, folder.rsplit("=", 1)[1])
+        _record_commit(df.sparkSession, self.path, batch_id, folder.rsplit("=", 1)[1], self.writer)
 
     def compact_into(self, spark: SparkSession, path: str, rows_per_file: int = 5_000_000) -> "TableTarget":
         """Rewrite all batches into a new table at ``path`` with few, bounded files.
@@ -100,13 +112,13 @@ class TableTarget:
             data = spark.read.schema(full).parquet(self.path)
             # Globbing the record folders: Spark skips a folder named with a leading "_"
             # when it lists one, which keeps the records out of the table's own rows.
-            commits = spark.read.schema("batch long, attempt string").parquet(f"{self.path}/{COMMITS}/*")
-        except AnalysisException:
+            commits = spark.read.schema("writer string, batch long, attempt string").parquet(f"{self.path}/{COMMITS}/*")
+        except AnalysisException as e:
+            _only_missing(e)
             return spark.createDataFrame([], self.schema)
-        # One row per batch (small): the earliest committed attempt of each batch.
-        chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        keep = (F.col(BATCH_COLUMN) == F.col("batch")) & (F.col(ATTEMPT_COLUMN) == F.col("attempt"))
-        return data.join(chosen, keep, "left_semi").select(*names)
+        # The earliest committed attempt of each batch; attempt ids are unique in a table.
+        chosen = commits.groupBy("writer", "batch").agg(F.min("attempt").alias(ATTEMPT_COLUMN)).select(ATTEMPT_COLUMN)
+        return join_bounded(data, chosen, ATTEMPT_COLUMN, 1_000_000, "left_semi").select(*names)
 
 
 class TopicTarget:
@@ -139,7 +151,8 @@ class TopicTarget:
         """Messages in the folder (one row per published copy)."""
         try:
             return spark.read.text(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            _only_missing(e)
             return spark.createDataFrame([], "value string")
 
 
@@ -179,7 +192,8 @@ class BulkIndexTarget:
         """
         try:
             files = spark.read.text(self.path, wholetext=True)
-        except AnalysisException:
+        except AnalysisException as e:
+            _only_missing(e)
             return spark.createDataFrame([], "action string, source string")
         # Split each file once; the pairing then indexes into the stored array.
         split = files.where(F.length("value") > 0).select(
