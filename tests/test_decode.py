@@ -90,3 +90,16 @@ def test_parser_runs_once_per_record(spark, capsys):
     df = decode_logs(_records(spark, ["{}"]), on_bad="drop").where(F.col("message").isNotNull())
     df.explain()
     assert capsys.readouterr().out.count("from_json") == 1
+
+
+def test_a_payload_is_exactly_one_json_object(spark):
+    # Payloads corrupted on purpose for the test.
+    bad = ['{"hostname":"a"} trailing', '{"hostname":"a"}{"hostname":"b"}', '{"hostname":"a"}]', '{"hostname":NaN}',
+           '{"hostname":"a"},{"hostname":"b"}', "", " ", "null", "[]", "1", '{"hostname":"a"', None, '{"_end":"1"}]', ',']
+    good = ['{"hostname":"a"}', ' {"hostname":"a"}\n', '{"hostname":"a","x":[{"y":1}]}']
+    rows = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(bad + good)],
+                                 "topic string, partition int, offset long, value string")
+    from topicflow.operators.decode import decode_logs
+
+    got = {r.offset: (r.bad, r.hostname) for r in decode_logs(rows, on_bad="flag").collect()}
+    assert got == {i: (True, None) if i < len(bad) else (False, "a") for i in range(len(bad + good))}

@@ -21,18 +21,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow import schemas
 from topicflow.operators.columns import add_columns_once
-from topicflow.operators.partitioning import spread_small_input
 
-# Parser options: strict JSON (no single-quoted strings) and the column that receives a
-# payload the parser rejects.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": schemas.CORRUPT,
-    "allowSingleQuotes": "false",
-}
+# Strict JSON: no single-quoted strings, no NaN or Infinity.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end"
 
 POLICIES = ("flag", "drop", "fail", "quarantine")
 
@@ -44,17 +40,23 @@ _INT_TEXT = f"^{_ASCII_WS}([+-]?[0-9]+){_ASCII_WS}\\z"
 def parse_payload(df: DataFrame, schema, value: str = "value", alias: str = "_payload") -> DataFrame:
     """Add struct column ``alias`` holding ``from_json(value)`` under ``schema``.
 
-    The parser output goes through a generator so that it is evaluated exactly once. A
-    small batch input is first spread over all cores, since parsing dominates the cost.
+    The struct is null unless the text is exactly one JSON object. The parser alone would
+    stop after the first object and ignore what follows, so the text is parsed as the
+    first element of an array that ends with a marker object: anything else in the text
+    moves or breaks the marker. The parser output goes through a generator so that it is
+    evaluated exactly once.
     """
-    parsed = F.from_json(F.col(value), schema, JSON_OPTIONS)
-    return add_columns_once(spread_small_input(df), {alias: parsed})
+    element = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    framed = F.concat(F.lit("["), F.col(value), F.lit(',{"' + _END + '":"1"}]'))
+    parsed = add_columns_once(df, {"_parsed": F.from_json(framed, T.ArrayType(element), JSON_OPTIONS)})
+    items = F.col("_parsed")
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1))[_END] == "1")
+    return parsed.withColumn(alias, F.when(whole, F.get(items, F.lit(0)))).drop("_parsed")
 
 
 def payload_is_bad(alias: str = "_payload") -> Column:
-    """True when the parsed payload is missing or was rejected by the parser."""
-    p = F.col(alias)
-    return p.isNull() | p[schemas.CORRUPT].isNotNull()
+    """True when the payload is not one JSON object."""
+    return F.col(alias).isNull()
 
 
 def strict_int(text) -> Column:

@@ -14,18 +14,11 @@ from pyspark.sql import DataFrame
 from topicflow.schemas import POSITION
 
 
-def distinct_positions(df: DataFrame, keys=POSITION, watermark: tuple[str, str] | None = None) -> DataFrame:
+def distinct_positions(df: DataFrame, keys=POSITION) -> DataFrame:
     """One row per distinct ``keys``.
 
     In batch this is a hash shuffle on the position (no hot key: each position holds at
     most a few copies). On a stream the seen positions are kept in the checkpointed state
-    store, so copies arriving in different micro-batches are emitted once. With
-    ``watermark=(event_time_column, delay)`` the state is bounded instead: copies that
-    share the event time (as replayed copies do) are removed while the watermark has not
-    passed them.
+    store, so copies arriving in different micro-batches are emitted once.
     """
-    keys = list(keys)
-    if df.isStreaming and watermark is not None:
-        column, delay = watermark
-        return df.withWatermark(column, delay).dropDuplicatesWithinWatermark(keys)
-    return df.dropDuplicates(keys)
+    return df.dropDuplicates(list(keys))

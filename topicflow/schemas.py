@@ -22,12 +22,10 @@ POSITION = ["topic", "partition", "offset"]
 LOG_FIELDS = ["hostname", "namespace", "log_type", "message", "@timestamp"]
 
 # Name of the column holding a payload that could not be parsed.
-CORRUPT = "_corrupt_record"
 
 # Log payload: every field is read as text; a non-text JSON value keeps its JSON text.
 LOG_PAYLOAD = T.StructType(
     [T.StructField(name, T.StringType(), True) for name in LOG_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType(), True)]
 )
 
 # User payload: integers are read as text first, so quoted ("28") and plain (28) both
@@ -38,7 +36,6 @@ USER_PAYLOAD = T.StructType(
         T.StructField("age", T.StringType(), True),
         T.StructField("gender", T.StringType(), True),
         T.StructField("address", T.StringType(), True),
-        T.StructField(CORRUPT, T.StringType(), True),
     ]
 )
 
