@@ -46,7 +46,7 @@ def test_known_counts(spark, data_root):
 def test_table_target_reads_one_committed_attempt_per_batch(spark, scratch):
     from topicflow.sinks.targets import attempt_path
 
-    t = TableTarget(scratch, schemas.USER)
+    t = TableTarget(scratch, schemas.USER, writer="one")
     a = spark.createDataFrame([("a", 1, 0, "x"), ("b", 2, 1, None)], schemas.USER)
     # An attempt cut off before its commit record: its rows are never read.
     a.write.parquet(attempt_path(t.path, 0))
@@ -277,19 +277,34 @@ def test_compacted_table_has_the_same_rows(spark, scratch):
     assert t.read(spark).count() == 10
 
 
-def test_watermark_bounded_copy_removal_on_a_time_ordered_stream(spark, data_root, scratch):
-    from pyspark.sql import Window
-
-    dump = f"{data_root}/odd/user_records.parquet"
-    src = f"{scratch}/ordered"
-    # Chunks in broker-time order, so no record arrives behind the watermark.
-    w = Window.orderBy("timestamp")
-    chunked = spark.read.parquet(dump).withColumn("_chunk", F.floor(F.percent_rank().over(w) * 2.999)).cache()
-    for k in range(3):
-        chunked.where(F.col("_chunk") == k).drop("_chunk").coalesce(1).write.mode("append").parquet(src)
+def test_every_run_adds_its_rows_and_no_late_record_is_lost(spark, scratch):
+    # Users made up for the test; partition 1 is two days older than partition 0.
+    row = "named_struct('name', concat('u', id), 'age', '20', 'gender', '1', 'address', 'x')"
+    dump = spark.range(20).selectExpr(
+        "'user-profile' as topic", "cast(id % 2 as int) as partition", "id as offset",
+        "timestamp'2026-11-05 00:00:00' - make_interval(0, 0, 0, cast(2 * (id % 2) as int)) as timestamp",
+        "0 as timestamp_type", "cast(null as string) as key", f"to_json({row}) as value")
+    for part in (0, 1):
+        dump.where(F.col("partition") == part).coalesce(1).write.mode("append").parquet(f"{scratch}/dump")
     table, quarantine = users.targets(f"{scratch}/out")
-    job = users.UsersToTable(table, quarantine, watermark=("timestamp", "1 hour"))
-    logs.run_job(job, read_topic_dump(spark, src, stream=True, max_files_per_trigger=1), f"{scratch}/checkpoint")
-    want = users.users_to_table(spark, f"{data_root}/odd")
-    cols = schemas.USER.fieldNames()
-    assert rows([tuple(r) for r in table.read(spark).collect()], cols) == rows([tuple(r) for r in want.collect()], cols)
+    job = users.UsersToTable(table, quarantine)
+
+    def stream(checkpoint):
+        records = read_topic_dump(spark, f"{scratch}/dump", stream=True, max_files_per_trigger=1)
+        logs.run_job(job, records, f"{scratch}/{checkpoint}")
+        return table.read(spark).count()
+
+    assert [stream("first"), stream("first"), stream("second")] == [20, 20, 40]
+    for expected in (60, 80):
+        logs.run_job(job, dump)
+        assert table.read(spark).count() == expected
+
+
+def test_jobs_stop_at_a_bad_record_on_request(spark, scratch):
+    import pytest
+
+    records = spark.createDataFrame([("t", 0, 1, None, 0, None, "{bad")], "topic string, partition int, offset long, "
+                                    "timestamp timestamp, timestamp_type int, key string, value string")
+    table, quarantine = users.targets(scratch)
+    with pytest.raises(Exception, match="undecodable record: t:0:1"):
+        logs.run_job(users.UsersToTable(table, quarantine, on_bad="fail"), records)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from topicflow import schemas
 from topicflow.sinks.jdbc import JdbcTarget
 from topicflow.sources.generated import generated_table
-from topicflow.sources.topic import kafka_options
+from topicflow.sinks.targets import TableTarget, TopicTarget
+from topicflow.sources.topic import kafka_options, read_topic_dump
 
 
 def test_generated_sequence_is_complete_and_in_range(spark):
@@ -87,7 +88,7 @@ class ParquetBackedTable:
 def test_replay_safe_table_completes_a_partial_batch_once(spark, scratch):
     from topicflow.sinks.jdbc import ReplaySafeJdbcTarget
 
-    target = ParquetBackedTable(scratch).bind(ReplaySafeJdbcTarget("jdbc:none", "t_user", schemas.USER))
+    target = ParquetBackedTable(scratch).bind(ReplaySafeJdbcTarget("jdbc:none", "t_user", schemas.USER, writer="one"))
     # Users made up for the test.
     rows = [("t", 0, i, f"u{i}", 20 + i, i % 2, "O'Dacey" if i == 1 else None) for i in range(6)]
     batch = spark.createDataFrame(rows, "topic string, partition int, offset long, name string, age int, "
@@ -129,7 +130,7 @@ def test_command_line_stream_with_offset_gate(spark, data_root, scratch):
     for k in range(3):
         chunked.where(F.col("_chunk") == k).drop("_chunk").coalesce(1).write.mode("append").parquet(src)
     args = ["users-to-table", "--source", src, "--stream", "--max-files-per-trigger", "1", "--out", f"{scratch}/out",
-            "--checkpoint", f"{scratch}/checkpoint", "--dedupe", "offsets"]
+            "--checkpoint", f"{scratch}/checkpoint", "--dedupe", "state"]
     main(args)
     main(args)  # a rerun over unchanged input adds nothing
     got = TableTarget(f"{scratch}/out/table", schemas.USER).read(spark)
@@ -150,3 +151,28 @@ def test_command_line_entities_and_script(spark, data_root, scratch):
     main(["script", "--script", "log_levels", "--data-dir", f"{data_root}/odd", "--out", f"{scratch}/s"])
     got = TableTarget(f"{scratch}/s/print_table", PRINT_SCHEMA).read(spark)
     assert got.count() > 0 and got.columns == ["hostname", "log_type", "at_timestamp"]
+
+
+def test_log_jobs_share_one_database_table(spark, data_root, scratch):
+    from topicflow.plans import logs
+    from topicflow.sinks.jdbc import ReplaySafeJdbcTarget
+
+    records = read_topic_dump(spark, f"{data_root}/odd/log_records.parquet")
+    quarantine = TableTarget(f"{scratch}/q", schemas.QUARANTINE_LOG)
+    shared = ParquetBackedTable(f"{scratch}/db")
+    table = lambda writer: shared.bind(ReplaySafeJdbcTarget("jdbc:none", "demo_log", schemas.LOG_TABLE, writer=writer))
+    jobs = [logs.LogsToTable(table("sample"), quarantine, above=50),
+            logs.LogsFanOut(table("fan-out"), TopicTarget(f"{scratch}/topic"), quarantine, above=50)]
+    sizes = []
+    for job in [*jobs, *jobs]:  # the second turn replays both batches
+        logs.run_job(job, records)
+        sizes.append(job.table.read(spark).count())
+    assert sizes[0] > 0 and sizes == [sizes[0]] + [2 * sizes[0]] * 3
+
+
+def test_offset_marks_are_refused_for_files(scratch, data_root):
+    import pytest
+    from topicflow.__main__ import main
+
+    with pytest.raises(SystemExit, match="needs --kafka"):
+        main(["users-to-table", "--source", f"{data_root}/odd/user_records.parquet", "--out", scratch, "--dedupe", "offsets"])

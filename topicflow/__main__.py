@@ -53,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", help="checkpoint folder (needed for streams)")
     p.add_argument("--jdbc-url", help="write the main table over JDBC instead of Parquet")
     p.add_argument("--jdbc-table", help="JDBC table name (t_user or demo_log by default)")
+    p.add_argument("--jdbc-driver", help="class name of the JDBC driver")
+    p.add_argument("--jdbc-user")
+    p.add_argument("--jdbc-password")
     p.add_argument("--kafka-out", help="bootstrap servers for the fan-out topic")
     p.add_argument("--topic-out", default="logs-out", help="fan-out topic name")
     p.add_argument("--index", default="app-logs-index", help="index name")
@@ -60,16 +63,21 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--index-user")
     p.add_argument("--index-password")
     p.add_argument("--seed", type=int, default=42, help="seed of the keyed draw")
-    p.add_argument("--dedupe", default="state", choices=("state", "offsets", "watermark"),
-                   help="copy removal on a stream: state store (exact, any order), offset marks (exact, "
-                        "ordered topics) or state bounded by a watermark on the broker time")
-    p.add_argument("--watermark-delay", default="1 hour", help="delay of the watermark for --dedupe watermark")
+    p.add_argument("--dedupe", choices=("state", "offsets"),
+                   help="copy removal on a stream: state store (any order; default for files) or offset "
+                        "marks (bounded state; Kafka only, where offsets arrive in order, and its default)")
+    p.add_argument("--interval", help="keep running, with a micro-batch at this interval (such as '10 seconds'); "
+                                      "without it a stream takes what is there and ends")
+    p.add_argument("--on-bad", default="quarantine", choices=("quarantine", "fail"),
+                   help="store undecodable records apart, or stop at the first")
     return p
 
 
 def _table(args, default_name: str, schema):
     if args.jdbc_url:
-        return ReplaySafeJdbcTarget(args.jdbc_url, args.jdbc_table or default_name, schema)
+        given = {"driver": args.jdbc_driver, "user": args.jdbc_user, "password": args.jdbc_password}
+        return ReplaySafeJdbcTarget(args.jdbc_url, args.jdbc_table or default_name, schema,
+                                    properties={k: v for k, v in given.items() if v})
     return TableTarget(f"{args.out}/table", schema)
 
 
@@ -78,19 +86,18 @@ def _script_schema(name: str):
 
 
 def build_job(args, distinct: bool = True):
-    wm = ("timestamp", args.watermark_delay) if getattr(args, "dedupe", None) == "watermark" else None
     quarantine_schema = schemas.QUARANTINE_USER if args.job == "users-to-table" else schemas.QUARANTINE_LOG
     quarantine = TableTarget(f"{args.out}/quarantine", quarantine_schema)
     if args.job == "users-to-table":
-        return UsersToTable(_table(args, "t_user", schemas.USER), quarantine, distinct=distinct, watermark=wm)
+        return UsersToTable(_table(args, "t_user", schemas.USER), quarantine, distinct=distinct, on_bad=args.on_bad)
     if args.job == "logs-to-table":
         return LogsToTable(_table(args, "demo_log", schemas.LOG_TABLE), quarantine, seed=args.seed,
-                           distinct=distinct, watermark=wm)
+                           distinct=distinct, on_bad=args.on_bad)
     if args.job == "logs-fan-out":
         topic = (TopicTarget(kafka_options={"kafka.bootstrap.servers": args.kafka_out}, topic=args.topic_out)
                  if args.kafka_out else TopicTarget(f"{args.out}/topic"))
         return LogsFanOut(_table(args, "demo_log", schemas.LOG_TABLE), topic, quarantine, seed=args.seed,
-                          distinct=distinct, watermark=wm)
+                          distinct=distinct, on_bad=args.on_bad)
     if args.index_hosts:
         index = HttpBulkIndexTarget(args.index, http_sender(args.index_hosts.split(","), args.index_user,
                                                             args.index_password))
@@ -127,10 +134,13 @@ def main(argv=None) -> None:
         raise SystemExit("give --source or --kafka")
     if records.isStreaming and not args.checkpoint:
         raise SystemExit("a stream needs --checkpoint")
-    gated = records.isStreaming and args.dedupe == "offsets"
+    if args.dedupe == "offsets" and not args.kafka:
+        raise SystemExit("--dedupe offsets needs --kafka: files may arrive in any order")
+    gated = bool(args.kafka) and args.dedupe != "state"
     job = build_job(args, distinct=not gated)
     deliver = OffsetGate(f"{args.checkpoint}/marks").wrap(job.deliver) if gated else job.deliver
-    run(job.prepare(records), deliver, args.checkpoint, query_name=args.job)
+    run(job.prepare(records), deliver, args.checkpoint, query_name=args.job,
+        trigger={"processingTime": args.interval} if args.interval else None)
 
 
 if __name__ == "__main__":

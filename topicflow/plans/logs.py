@@ -145,9 +145,9 @@ def fan_out_rows(records: DataFrame, above: int = 95, seed: int | None = DEFAULT
 
 
 def table_rows(rows: DataFrame, with_num: bool) -> DataFrame:
-    """Log-table columns of job rows: no message, ``@timestamp`` text as ``timestamp``."""
+    """Log-table columns of job rows, after the topic position, which targets may store as a key."""
     num = F.col("num").cast("int") if with_num else F.lit(None).cast("int")
-    cols = ["hostname", "namespace", "log_type", "cid", F.col("at_timestamp").alias("timestamp"), num.alias("num")]
+    cols = [*POSITION, "hostname", "namespace", "log_type", "cid", F.col("at_timestamp").alias("timestamp"), num.alias("num")]
     return rows.select(*cols)
 
 
@@ -182,18 +182,16 @@ class LogsToTable:
 
     Undecodable records are quarantined with their raw payload. Both outputs are
     replay-safe tables, so a restarted stream stores each record once. ``distinct=False``
-    skips the removal of replayed copies, for inputs that have none by construction;
-    ``watermark=(column, delay)`` bounds the copy-removal state on a stream (see
-    :func:`~topicflow.operators.dedupe.distinct_positions`).
+    skips the removal of replayed copies, for inputs that have none by construction.
     """
 
     def __init__(self, table: TableTarget, quarantine: TableTarget, above: int = 90, seed: int = DEFAULT_SEED,
-                 distinct: bool = True, watermark: tuple[str, str] | None = None):
+                 distinct: bool = True, on_bad: str = "quarantine"):
         self.table, self.quarantine, self.above, self.seed = table, quarantine, above, seed
-        self.distinct, self.watermark = distinct, watermark
+        self.distinct, self.on_bad = distinct, on_bad
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "timestamp", "value"]))
+        d = with_cid(decode_logs(records, on_bad=self.on_bad, keep=[*POSITION, "timestamp", "value"]))
         keep = F.col("bad") | (
             not_blank("message") & is_valid_id("cid") & (keyed_draw(seed=self.seed) > F.lit(self.above))
         )
@@ -201,7 +199,7 @@ class LogsToTable:
             *POSITION, "timestamp", "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
             "hostname", "namespace", "log_type", "cid", "at_timestamp",
         )
-        return distinct_positions(rows, watermark=self.watermark) if self.distinct else rows
+        return distinct_positions(rows) if self.distinct else rows
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         fan_out(
@@ -221,13 +219,13 @@ class LogsFanOut:
     """
 
     def __init__(self, table: TableTarget, topic: TopicTarget, quarantine: TableTarget, above: int = 95,
-                 seed: int | None = DEFAULT_SEED, distinct: bool = True, watermark: tuple[str, str] | None = None):
+                 seed: int | None = DEFAULT_SEED, distinct: bool = True, on_bad: str = "quarantine"):
         self.table, self.topic, self.quarantine, self.above = table, topic, quarantine, above
         self.seed = random_seed() if seed is None else seed
-        self.distinct, self.watermark = distinct, watermark
+        self.distinct, self.on_bad = distinct, on_bad
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = with_cid(decode_logs(records, on_bad="flag", keep=[*POSITION, "timestamp", "value"]))
+        d = with_cid(decode_logs(records, on_bad=self.on_bad, keep=[*POSITION, "timestamp", "value"]))
         # Bad records are kept for the quarantine, so the draw filter cannot move below
         # the parse; compute the draw once instead of once per use.
         d = add_columns_once(d, {"num": keyed_draw(seed=self.seed)})
@@ -236,7 +234,7 @@ class LogsFanOut:
             *POSITION, "timestamp", "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
             "hostname", "namespace", "log_type", "cid", "message", "at_timestamp", "num",
         )
-        return distinct_positions(rows, watermark=self.watermark) if self.distinct else rows
+        return distinct_positions(rows) if self.distinct else rows
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         fan_out(

@@ -24,10 +24,10 @@ def run_fail_policy(records: DataFrame, decoder) -> tuple[bool, str | None]:
         decoder(records, on_bad="fail").write.format("noop").mode("overwrite").save()
     except Exception as e:  # the job failure surfaces as a Spark or Py4J error
         text = str(e)
-        marker = "undecodable record: "
-        at = text.find(marker)
-        detail = text[at:].splitlines()[0] if at >= 0 else text.splitlines()[0]
-        return True, detail
+        at = text.find("undecodable record: ")
+        if at < 0:  # not the policy's doing
+            raise
+        return True, text[at:].splitlines()[0]
     return False, None
 
 
