@@ -34,7 +34,7 @@ def first_last_field(c, sep: str = ","):
     """
     line = as_col(c)
     # \z is the absolute end of the text ($ would also match before a final newline).
-    trimmed = F.regexp_replace(line, F.lit(f"(?:{_re_escape(sep)})+\\z"), F.lit(""))
+    trimmed = F.rtrim(line, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(line, F.lit(f"(?:{_re_escape(sep)})+\\z"), F.lit(""))
     return F.substring_index(trimmed, sep, 1), F.substring_index(trimmed, sep, -1)
 
 
