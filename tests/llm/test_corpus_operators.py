@@ -137,8 +137,9 @@ def test_bpe_equals_tiktoken_and_round_trips(spark, docs, texts):
     r = random.Random(1)
     parts = ["a", "th", " ", "\n", "1", "é", "中", "😀", "'s", "'", "'ll", "re", "\xa0", "\x1c", "\x85", "\t", "!"]
     odd = ["", "it's", " 's", "'sx"] + ["".join(r.choices(parts, k=r.randint(0, 40))) for _ in range(3000)]
-    for states in (5, 10_000):
-        ids, ends = byte_bpe.Transducer(ranks, max_states=states, max_pieces=100).encode(odd, size=1000)
+    odd += [c * n for c in ("a", "=", " ", "ab", "中") for n in (7, 130, 9001)] + ["".join(r.choices("abcdefinorst", k=20_000))]
+    for pairs in (5, 1_000_000):
+        ids, ends = byte_bpe.Transducer(ranks, max_pairs=pairs, max_pieces=100).encode(odd, size=1000)
         assert [x.tolist() for x in np.split(ids, ends[:-1])] == [known.encode_ordinary(x) for x in odd]
 
 

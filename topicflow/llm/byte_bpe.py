@@ -6,10 +6,11 @@ neighbours stay as they are when encoded together. So an encoding can be extende
 byte, from left to right. The last token that ends at a position is fixed by the tokens
 that end at earlier ones.
 
-`Transducer` reads bytes and keeps only positions where a later token may still begin.
-A token is emitted as soon as the paths to all these positions share it. So the lookahead
-is bounded by the vocabulary. States and transitions are made when first met. Once their
-table is full, pieces that leave it follow the same threads one by one instead.
+`Transducer` reads bytes. Its state is the set of vocabulary entries that are under way,
+which the longest of them determines. States and transitions are made when first met, and
+there are never more than the vocabulary has prefixes. A later token can start no further
+back than the longest entry under way. Tokens on which the paths to all those places agree
+are emitted while reading, so memory does not grow with a piece.
 """
 
 from __future__ import annotations
@@ -93,126 +94,122 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class _State:
-    """Threads: for each place where a later token may start, how far the vocabulary matches from
-    there, and the tokens before it since the last emitted one (which comes first; None at the start)."""
+    """The longest start of a token that the bytes read so far end with, and the tokens that end here."""
 
-    __slots__ = ("threads", "next")
+    __slots__ = ("prefix", "tokens", "next")
 
-    def __init__(self, threads: tuple):
-        self.threads = threads
-        self.next: dict[int, tuple[tuple[int, ...], _State]] = {}
+    def __init__(self, prefix: bytes, tokens: list[tuple[int, int]]):
+        self.prefix, self.tokens = prefix, tokens
+        self.next: dict[int, _State] = {}
 
 
 class Transducer:
     """Encodes piece by piece. The limits bound the tables' memory and have no effect on results."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 10_000, max_pieces: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_pairs: int = 1_000_000, max_pieces: int = 400_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.max_states, self.max_pieces = max_states, max_pieces
-        # The vocabulary as a tree: edges by node and byte, the token that ends at a node, nodes with children.
-        self.edges: dict[int, int] = {}
-        self.ends: list[int | None] = [None]
-        for token, rank in ranks.items():
-            node = 0
-            for byte in token:
-                if (after := self.edges.get(node << 8 | byte)) is None:
-                    after = self.edges[node << 8 | byte] = len(self.ends)
-                    self.ends.append(None)
-                node = after
-            self.ends[node] = rank
-        self.inner = {edge >> 8 for edge in self.edges}
-        self.stable: dict[int, bool] = {}
+        self.max_pairs, self.max_pieces = max_pairs, max_pieces
+        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.halves: dict[int, tuple[int, int] | None] = {}
+        self.pairs: dict[int, bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.start = _State(((0, (None,)),))
-        self.states = {self.start.threads: self.start}
+        self.start = _State(b"", [])
+        self.states = {b"": self.start}
 
-    def merge(self, data: bytes) -> list[int]:
+    def merge(self, data: bytes, below: int = 1 << 62) -> list[int]:
         """The definition: merge the lowest-ranked pair until none is left. For a few bytes."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while True:
-            ranked = [(rank, i) for i in range(len(parts) - 1)
-                      if (rank := self.ranks.get(parts[i] + parts[i + 1])) is not None]
-            if not ranked:
-                return [self.ranks[part] for part in parts]
-            at = min(ranked)[1]
+        while len(parts) > 1:
+            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], below), i) for i in range(len(parts) - 1))
+            if rank >= below:
+                break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
-    def follows(self, before: int | None, token: int) -> bool:
-        """Whether `token` stays whole at the start of a piece (before is None) or right after `before`."""
-        key = token if before is None else before + 1 << 32 | token
-        if (known := self.stable.get(key)) is None:
-            if len(self.stable) > 100 * self.max_states:
-                self.stable.clear()
-            both = self.tokens[token] if before is None else self.tokens[before] + self.tokens[token]
-            known = self.stable[key] = self.merge(both) == ([token] if before is None else [before, token])
-        return known
-
-    def _step(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
-        threads, path = [], None
-        for node, before in state.threads:
-            if (after := self.edges.get(node << 8 | byte)) is None:
-                continue
-            if after in self.inner:
-                threads.append((after, before))
-            token = self.ends[after]
-            if path is None and token is not None and self.follows(before[-1], token):
-                path = (*before, token)
-        threads.append((0, path))
-        shared, least = 1, min([len(before) for _, before in threads])
-        while shared < least and len({before[shared] for _, before in threads}) == 1:
-            shared += 1
-        emitted = path[1:shared]
-        key = tuple((node, before[shared - 1:]) for node, before in threads) if emitted else tuple(threads)
-        known = self.states.get(key)
-        if known is None:
-            known = self.states[key] = _State(key)
-        return emitted, known
+        return [self.ranks[part] for part in parts]
+
+    def split(self, token: int) -> tuple[int, ...] | None:
+        """The two tokens that merge into this one (more, if merging never makes it); None for single bytes."""
+        if token not in self.halves:
+            data = self.tokens[token]
+            self.halves[token] = None if len(data) == 1 else tuple(self.merge(data, token))
+        return self.halves[token]
+
+    def stays(self, before: int, token: int) -> bool:
+        """Whether two neighbours stay as they are: nothing merges across their border while they form.
+
+        Going back in time, the later of the two parts at the border falls into its halves.
+        What the parts at the border could merge into must come later than the part they
+        belong to next.
+        """
+        left, right, tokens, ranks = before, token, self.tokens, self.ranks
+        left_until = right_until = 1 << 62
+        while True:
+            both = ranks.get(tokens[left] + tokens[right])
+            # Of equal ranks, the leftmost pair merges first.
+            if both is not None and both < left_until and both <= right_until:
+                return False
+            halves, others = self.split(left), self.split(right)
+            if halves is None and others is None:
+                return True
+            if others is None or halves is not None and left > right:
+                left, left_until = halves[1], left
+            else:
+                right, right_until = others[0], right
+
+    def _step(self, state: _State, byte: int) -> _State:
+        """Make the state that follows, or find it."""
+        prefix = state.prefix + bytes((byte,))
+        while prefix not in self.prefixes:
+            prefix = prefix[1:]
+        if (after := self.states.get(prefix)) is None:
+            ends = [(len(prefix) - i, self.ranks.get(prefix[i:])) for i in range(len(prefix))]
+            after = self.states[prefix] = _State(
+                prefix, [(n, token) for n, token in ends if token is not None and len(self.split(token) or "ab") == 2])
+        state.next[byte] = after
+        return after
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece; a piece that is a token itself is that token."""
         if (whole := self.ranks.get(piece)) is not None:
             return (whole,)
-        state, out, full = self.start, [], len(self.states) >= self.max_states
+        state, pairs, out = self.start, self.pairs, []
+        path, limit = [-1], 4096  # the last token of what was read up to each position
         for byte in piece:
-            step = state.next.get(byte)
-            if step is None:
-                if full:
-                    return self._search(piece)
-                step = state.next[byte] = self._step(state, byte)
-            out += step[0]
-            state = step[1]
-        return (*out, *state.threads[-1][1][1:])
-
-    def _search(self, piece: bytes) -> tuple[int, ...]:
-        """The same threads one after the other, longest tokens first: quicker for bytes met once."""
-        edges, ends, at, dead = self.edges, self.ends, 0, set()
-        out, choices = [], []
-        while True:
-            options, node = [], 0
-            for i in range(at, len(piece)):
-                if (node := edges.get(node << 8 | piece[i])) is None:
+            state = state.next.get(byte) or self._step(state, byte)
+            for size, token in state.tokens:
+                if (before := path[-size]) < 0:
                     break
-                if ends[node] is not None:
-                    options.append((i + 1, ends[node]))
-            choices.append(options)
-            while True:
-                before = out[-1][1] if out else None
-                while options:
-                    end, token = options.pop()
-                    if end not in dead and self.follows(before, token):
-                        break
-                else:
-                    # Only one row of tokens leads to a position, so it need not be tried again.
-                    dead.add(out.pop()[0])
-                    choices.pop()
-                    options = choices[-1]
-                    continue
-                break
-            out.append((end, token))
-            at = end
-            if at == len(piece):
-                return tuple([token for _, token in out])
+                key = before << 32 | token
+                if (stays := pairs.get(key)) is None:
+                    if len(pairs) >= self.max_pairs:
+                        pairs.clear()
+                    stays = pairs[key] = self.stays(before, token)
+                if stays:
+                    break
+            path.append(token)
+            if len(path) > limit:
+                cut = self._settled(path, len(state.prefix))
+                out += self._follow(path, cut)
+                path = path[cut:]
+                limit = len(path) + 4096
+        return (*out, *self._follow(path, len(path) - 1))
+
+    def _settled(self, path: list[int], open_bytes: int) -> int:
+        """Up to where the tokens are final: all places where a later token may start share them."""
+        places = set(range(len(path) - 1 - open_bytes, len(path)))
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - len(self.tokens[path[last]]))
+        return places.pop()
+
+    def _follow(self, path: list[int], end: int) -> list[int]:
+        """The tokens that lead to a position, in order."""
+        out = []
+        while end > 0:
+            out.append(path[end])
+            end -= len(self.tokens[path[end]])
+        return out[::-1]
 
     def encode(self, texts: list[str | None], size: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the position where each text's ids end."""
