@@ -109,6 +109,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], max_pairs: int = 1_000_000, max_pieces: int = 400_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.max_pairs, self.max_pieces = max_pairs, max_pieces
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.halves: dict[int, tuple[int, int] | None] = {}
@@ -173,26 +174,29 @@ class Transducer:
         if (whole := self.ranks.get(piece)) is not None:
             return (whole,)
         state, pairs, out = self.start, self.pairs, []
-        path, limit = [-1], 4096  # the last token of what was read up to each position
-        for byte in piece:
-            state = state.next.get(byte) or self._step(state, byte)
-            for size, token in state.tokens:
-                if (before := path[-size]) < 0:
-                    break
-                key = before << 32 | token
-                if (stays := pairs.get(key)) is None:
-                    if len(pairs) >= self.max_pairs:
-                        pairs.clear()
-                    stays = pairs[key] = self.stays(before, token)
-                if stays:
-                    break
-            path.append(token)
-            if len(path) > limit:
-                cut = self._settled(path, len(state.prefix))
-                out += self._follow(path, cut)
-                path = path[cut:]
-                limit = len(path) + 4096
-        return (*out, *self._follow(path, len(path) - 1))
+        path = [-1]  # the last token of what was read up to each position
+        add, read, step = path.append, 0, 4096
+        while True:
+            for byte in piece[read:read + step]:
+                state = state.next.get(byte) or self._step(state, byte)
+                for size, token in state.tokens:
+                    if (before := path[-size]) < 0:
+                        break
+                    key = before << 32 | token
+                    if (stays := pairs.get(key)) is None:
+                        if len(pairs) >= self.max_pairs:
+                            pairs.clear()
+                        stays = pairs[key] = self.stays(before, token)
+                    if stays:
+                        break
+                add(token)
+            read += step
+            if read >= len(piece):
+                return (*out, *self._follow(path, len(path) - 1))
+            cut = self._settled(path, len(state.prefix))
+            out += self._follow(path, cut)
+            del path[:cut]
+            step = len(path) + 4096
 
     def _settled(self, path: list[int], open_bytes: int) -> int:
         """Up to where the tokens are final: all places where a later token may start share them."""
@@ -200,16 +204,18 @@ class Transducer:
         while len(places) > 1:
             last = max(places)
             places.remove(last)
-            places.add(last - len(self.tokens[path[last]]))
+            places.add(last - self.sizes[path[last]])
         return places.pop()
 
     def _follow(self, path: list[int], end: int) -> list[int]:
         """The tokens that lead to a position, in order."""
-        out = []
+        out, sizes = [], self.sizes
         while end > 0:
-            out.append(path[end])
-            end -= len(self.tokens[path[end]])
-        return out[::-1]
+            token = path[end]
+            out.append(token)
+            end -= sizes[token]
+        out.reverse()
+        return out
 
     def encode(self, texts: list[str | None], size: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the position where each text's ids end."""
