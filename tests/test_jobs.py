@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import compare, rows
 from topicflow import schemas
-from topicflow.plans import entities, logs, offsets, users
+from topicflow.plans import entities, logs, offsets, reports, users
 from topicflow.sinks.targets import BulkIndexTarget, TableTarget, TopicTarget
 from topicflow.sources.topic import read_topic_dump
 from topicflow.streaming.runner import run
@@ -25,6 +25,9 @@ ORACLES = {
     "start_positions": (offsets.consumer_start_positions, offsets.START_POSITIONS_SQL),
     "resume_records": (offsets.resume_from_committed_offsets, offsets.RESUME_RECORDS_SQL),
     "consumer_lag": (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
+    "logs_from_commits": (offsets.logs_to_table_from_commits, offsets.LOGS_FROM_COMMITS_SQL),
+    "hourly_outcomes": (reports.hourly_log_outcomes, reports.HOURLY_OUTCOMES_SQL),
+    "client_activity": (reports.client_daily_activity, reports.CLIENT_ACTIVITY_SQL),
 }
 
 

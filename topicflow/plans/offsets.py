@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow import schemas
+from topicflow.operators.joins import join_bounded
 from topicflow.operators.offsets import partition_bounds, records_to_read, start_positions
+from topicflow.plans.logs import _VALID_SQL, LogsToTable, run_job
 from topicflow.schemas import POSITION
+from topicflow.session import fresh_path
+from topicflow.sinks.targets import TableTarget
+from topicflow.sources.topic import read_topic_dump
 from topicflow.tables import CONSUMER_OFFSETS, LOG_RECORDS, USER_RECORDS, table_path
 
 
@@ -64,6 +69,23 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, reset: dic
     return records_to_read(positions, starts)
 
 
+def logs_to_table_from_commits(spark: SparkSession, data_dir: str, group_id: str = "logs-to-table") -> DataFrame:
+    """Run the log-to-table job from where its consumer group committed; return the table's rows.
+
+    A group without commits starts at every partition's end. The start table has one row
+    per topic partition, and its size is checked before it is broadcast.
+    """
+    records = read_topic_dump(spark, table_path(data_dir, LOG_RECORDS))
+    starts = start_positions(_offsets(spark, data_dir), partition_bounds(records.select(*POSITION)))
+    own = starts.where(F.col("group_id") == F.lit(group_id)).select("topic", "partition", "start_offset")
+    unread = join_bounded(records, own, ["topic", "partition"], 1_000_000).where("offset >= start_offset")
+    root = fresh_path(spark, "logs-from-commits")
+    job = LogsToTable(TableTarget(f"{root}/demo_log", schemas.LOG_TABLE),
+                      TableTarget(f"{root}/quarantine", schemas.QUARANTINE_LOG))
+    run_job(job, unread.select(*records.columns))
+    return job.table.read(spark).drop("num")
+
+
 # The same results stated in DuckDB SQL over views ``consumer_offsets``, ``log_records`` and ``user_records``.
 START_POSITIONS_SQL = """
 WITH recs AS (
@@ -109,3 +131,10 @@ SELECT s.group_id, s.topic, s."partition", s.start_offset, b.end_offset, b.end_o
      AND r."offset" >= s.start_offset) AS records
 FROM starts s JOIN bounds b ON s.topic = b.topic AND s."partition" = b."partition"
 """
+
+LOGS_FROM_COMMITS_SQL = _VALID_SQL + f""",
+starts AS ({START_POSITIONS_SQL})
+SELECT v.hostname, v.namespace, v.log_type, v.cid, v.at_timestamp AS "timestamp"
+FROM valid v JOIN starts s ON s.topic = v.topic AND s."partition" = v."partition"
+WHERE s.group_id = 'logs-to-table' AND v."offset" >= s.start_offset AND v.draw > 90
+"""
