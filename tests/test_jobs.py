@@ -311,3 +311,18 @@ def test_jobs_stop_at_a_bad_record_on_request(spark, scratch):
     table, quarantine = users.targets(scratch)
     with pytest.raises(Exception, match="undecodable record: t:0:1"):
         logs.run_job(users.UsersToTable(table, quarantine, on_bad="fail"), records)
+
+
+def test_fan_out_messages_are_published(spark, data_root, scratch):
+    topic = TopicTarget(scratch)
+    messages = logs.fan_out_topic_messages(spark, f"{data_root}/sf0.001", topic)
+    published = sorted(r.value for r in topic.read(spark).collect())
+    assert published and published == sorted(r.value for r in messages.collect())
+
+
+def test_generated_rows_are_as_many_as_log_records(spark, data_root):
+    from topicflow.plans.sql_script import generated_to_console
+
+    folder = f"{data_root}/sf0.001"
+    rows = generated_to_console(spark, folder).collect()
+    assert sorted(r.f_sequence for r in rows) == list(range(1, logs._records(spark, folder).count() + 1))

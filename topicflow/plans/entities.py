@@ -48,9 +48,11 @@ def entities_via_view(spark: SparkSession, data_dir: str, out: str | None = None
     return entities
 
 
-def labelled_entity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled text lines the entity job prints."""
-    return labelled_lines(entities_through_view(spark, _lines(spark, data_dir)))
+def labelled_entity_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Print every entity's labelled line to a text folder; return the lines."""
+    entities = entities_through_view(spark, _lines(spark, data_dir))
+    print_entities(entities, TextTarget(out or fresh_path(spark, "entity-lines")))
+    return labelled_lines(entities)
 
 
 # The same results stated in DuckDB SQL over a view ``entity_lines``.

@@ -191,11 +191,10 @@ class LogsToTable:
         self.distinct, self.on_bad = distinct, on_bad
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = with_cid(decode_logs(records, on_bad=self.on_bad, keep=[*POSITION, "timestamp", "value"]))
-        keep = F.col("bad") | (
-            not_blank("message") & is_valid_id("cid") & (keyed_draw(seed=self.seed) > F.lit(self.above))
-        )
-        rows = d.where(keep).select(
+        d = decode_logs(records, on_bad=self.on_bad, keep=[*POSITION, "timestamp", "value"])
+        # The draw comes first: few records then need their client id.
+        d = with_cid(d.where(F.col("bad") | (keyed_draw(seed=self.seed) > F.lit(self.above))))
+        rows = d.where(F.col("bad") | (not_blank("message") & is_valid_id("cid"))).select(
             *POSITION, "timestamp", "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
             "hostname", "namespace", "log_type", "cid", "at_timestamp",
         )
@@ -225,12 +224,13 @@ class LogsFanOut:
         self.distinct, self.on_bad = distinct, on_bad
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = with_cid(decode_logs(records, on_bad=self.on_bad, keep=[*POSITION, "timestamp", "value"]))
+        d = decode_logs(records, on_bad=self.on_bad, keep=[*POSITION, "timestamp", "value"])
         # Bad records are kept for the quarantine, so the draw filter cannot move below
-        # the parse; compute the draw once instead of once per use.
+        # the parse; compute the draw once instead of once per use. It comes before the
+        # client id, which few records then need.
         d = add_columns_once(d, {"num": keyed_draw(seed=self.seed)})
-        keep = F.col("bad") | (not_blank("message") & is_valid_id("cid") & (F.col("num") > F.lit(self.above)))
-        rows = d.where(keep).select(
+        d = with_cid(d.where(F.col("bad") | (F.col("num") > F.lit(self.above))))
+        rows = d.where(F.col("bad") | (not_blank("message") & is_valid_id("cid"))).select(
             *POSITION, "timestamp", "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
             "hostname", "namespace", "log_type", "cid", "message", "at_timestamp", "num",
         )
@@ -248,7 +248,7 @@ class LogsToIndex:
     """Index every decodable log record as a JSON document with id ``topic:partition:offset``.
 
     Replays and repeated records overwrite their own document, so the index needs no
-    de-duplication state; undecodable records go to the quarantine table. On a stream
+    de-duplication; undecodable records go to the quarantine table. On a stream
     the quarantine removes copies within each micro-batch; wrap ``deliver`` in an
     :class:`~topicflow.streaming.gate.OffsetGate` to remove them across batches too.
     """
@@ -258,11 +258,10 @@ class LogsToIndex:
 
     def prepare(self, records: DataFrame) -> DataFrame:
         d = decode_logs(records, on_bad="flag", keep=[*POSITION, "value"])
-        rows = d.select(
+        return d.select(
             *POSITION, "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
             "hostname", "namespace", "log_type", "message", "at_timestamp",
         )
-        return rows if rows.isStreaming else distinct_positions(rows)
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         fan_out(
@@ -334,8 +333,16 @@ def sample_valid_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled_rows(_records(spark, data_dir), above=90, seed=None, keep_position=True)
 
 
-def fan_out_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_messages(fan_out_rows(_records(spark, data_dir)))
+def fan_out_topic_messages(spark: SparkSession, data_dir: str, topic: TopicTarget | None = None) -> DataFrame:
+    """Publish the fan-out messages, without keys, to ``topic`` (default: a new folder); return them.
+
+    The messages are stored first, so that those published are those returned.
+    """
+    path = fresh_path(spark, "fan-out-messages")
+    topic_messages(fan_out_rows(_records(spark, data_dir))).write.parquet(path)
+    messages = spark.read.parquet(path)
+    (topic or TopicTarget(fresh_path(spark, "fan-out-topic"))).write_batch(messages, 0)
+    return messages
 
 
 def logs_to_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

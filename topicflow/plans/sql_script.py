@@ -180,3 +180,14 @@ def run_log_levels_script(spark: SparkSession, data_dir: str) -> DataFrame:
     run_named_script(spark, "log_levels", data_dir, table, stream=True)
     return table.read(spark)
 
+
+def generated_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print as many generated rows as there are log records; return the printed rows.
+
+    The number of rows is known, so the ``generated`` script runs as one batch and ends by
+    itself. Values depend on the seed and the row's number alone: what is returned is what
+    was printed.
+    """
+    n = spark.read.parquet(table_path(data_dir, LOG_RECORDS)).count()
+    run_named_script(spark, "generated", sink_target=ConsoleTarget(), stream=False, end=n)
+    return spark.table("datagen").select(*GENERATED_SCHEMA.names)

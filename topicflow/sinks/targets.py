@@ -235,7 +235,8 @@ def _print_partition(rows) -> None:
 
 
 class ConsoleTarget:
-    """Print each rendered line on the standard output of the task that holds it."""
+    """Print each row on the standard output of the task that holds it, columns joined by commas."""
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.select(F.col(df.columns[0]).cast("string")).foreachPartition(_print_partition)
+        values = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("null")) for c in df.columns]
+        df.select(F.concat_ws(", ", *values)).foreachPartition(_print_partition)

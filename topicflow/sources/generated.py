@@ -38,7 +38,7 @@ def generated_table(spark: SparkSession, start: int = 1, end: int = 1000, int_mi
             .load()
         )
         seq = (F.col("value") + F.lit(start)).alias("f_sequence")
-        df = src.select(seq, F.col("timestamp").alias("ts")).where(F.col("f_sequence") <= F.lit(end))
+        df = src.select(seq, F.localtimestamp().alias("ts")).where(F.col("f_sequence") <= F.lit(end))
     else:
         df = spark.range(start, end + 1).select(F.col("id").alias("f_sequence"), F.localtimestamp().alias("ts"))
     s = F.col("f_sequence")
