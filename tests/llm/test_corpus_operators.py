@@ -49,18 +49,42 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
-    sets = [shingles(t) for t in texts]
+def groups_by_all_pairs(sets):
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
             if a and sets[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return group
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    sets = [shingles(t) for t in texts]
+    group = groups_by_all_pairs(sets)
     got = {r.id: (r.n_shingles, r.component) for r in near_dedup.near_duplicates(docs).collect()}
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("block", [1024, 16])
+def test_near_duplicates_among_heavily_edited_copies(spark, monkeypatch, block):
+    """Made-up copies around the threshold: few link with the first one, some with each other."""
+    monkeypatch.setattr(near_dedup, "_BLOCK", block)
+    r = random.Random(8)
+    first = [str(r.randrange(10**6)) for _ in range(200)]
+    made = []
+    for i in range(120):
+        words = list(r.choice(made) if i % 3 == 2 else first)
+        for _ in range(r.randint(2, 9) if i % 3 < 2 else r.randint(2, 6)):
+            words[r.randrange(len(words))] = f"edit{r.randrange(10**6)}"
+        made.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(made)]
+    group = groups_by_all_pairs([shingles(text) for _, text in rows])
+    assert 5 < len(set(group)) < 115
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {row.id: row.component for row in got} == dict(enumerate(group))
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     text = " ".join(map(str, range(20)))
     rows = spark.createDataFrame([(3, text), (3, text), (None, text), (5, text)], "doc_id bigint, text string")

@@ -12,9 +12,10 @@
 4. In each bucket, all members are first compared with the one with the smallest id. That
    joins nearly all copies of a text at the cost of one comparison each. What is left are
    buckets with several components, mostly of documents that share a long passage. There,
-   tasks hold blocks of sketches against each other, and only pairs from different
-   components whose sketches come close to the threshold go on. The margin is over five
-   standard deviations of the estimate.
+   tasks hold blocks of sketches against each other, and only documents with a partner in
+   another component whose sketch comes close to the threshold go on. The margin is over
+   five standard deviations of the estimate. The same blocks then meet again with the full
+   sets of these documents, and return only links that join two components.
 5. Comparisons use the full shingle sets, made again from the texts of candidates only.
 """
 
@@ -28,7 +29,7 @@ from topicflow.llm.components import connected_components
 from topicflow.llm.texts import NOT_SPACE, checkpointed, find_words, map_batches, mix, text_slices
 
 BINS, BAND = 256, 5
-_BLOCK = 1024
+_BLOCK, _BLOCK_SHINGLES = 1024, 1 << 22
 _PLACES = np.random.default_rng(7).integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ROUNDS = np.random.default_rng(11).integers(0, 2**63, 2 * BINS, dtype=np.uint64)
 
@@ -103,19 +104,25 @@ def sketched(docs: DataFrame) -> DataFrame:
     return map_batches(docs, work, "id bigint, size bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch binary")
 
 
+def _items(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint64)
+
+
+def _linked(p: np.ndarray, q: np.ndarray, percent: int) -> bool:
+    """Whether two sets have 100 * common >= percent * all."""
+    if 100 * min(len(p), len(q)) < percent * max(len(p), len(q)):
+        return False
+    both = np.concatenate((p, q))
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of pairs (a, b), those whose full sets have 100 * common >= percent * all."""
+    """Of pairs (a, b), those whose full sets are linked."""
     def work(batch):
-        keep = np.zeros(len(batch), bool)
-        x, y = batch.column("x"), batch.column("y")
-        for i in range(len(batch)):
-            p, q = (np.frombuffer(c[i].as_buffer(), np.uint64) for c in (x, y))
-            if 100 * min(len(p), len(q)) >= percent * max(len(p), len(q)):
-                both = np.concatenate((p, q))
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep[i] = 100 * common >= percent * (len(both) - common)
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+        keep = [_linked(_items(x), _items(y), percent) for x, y in zip(batch.column("x"), batch.column("y"))]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b"))
@@ -138,14 +145,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     members = classes.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
-    members = checkpointed(members.join(shared, "band"))
+    members = checkpointed(members.join(shared.drop("n"), "band"))
     first = checkpointed(members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
 
     wanted = members.select("id").distinct()
     sets = checkpointed(_sets(texts.join(wanted.hint("shuffle_hash"), "id")))
     links = checkpointed(_similar(first, sets, percent))
     found = connected_components(links)
-    more = checkpointed(_similar(_close_pairs(members, found, classes, percent), sets, percent))
+    more = checkpointed(_links_between(members, found, classes, sets, percent))
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
@@ -164,16 +171,17 @@ def _sets(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select("id", "text"), work, "id bigint, items binary").dropDuplicates(["id"])
 
 
-def _close_pairs(members: DataFrame, found: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no component and have similar sketches."""
-    placed = checkpointed(members.select("band", "id", "n").join(found.withColumnRenamed("node", "id"), "id", "left")
-                          .select("band", "id", "n", F.coalesce("component", "id").alias("component")))
+def _links_between(members: DataFrame, found: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components which share a bucket, as far as there are any."""
+    placed = checkpointed(members.select("band", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
+                          .select("band", "id", F.coalesce("component", "id").alias("component")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("band")
-    # A bucket is cut into blocks, and every two blocks meet in one group of bounded size.
-    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    rows = (placed.join(mixed, "band").select("band", "id", "component", own.alias("block"), blocks.alias("blocks"))
+    inside = checkpointed(placed.join(mixed, "band").join(classes.select("id", "size"), "id"))
+    # A bucket is cut into blocks of bounded size, and every two blocks meet in one group.
+    blocks = inside.groupBy("band").agg(F.ceil(F.greatest(
+        F.count("*") / _BLOCK, F.sum("size") / _BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    rows = (inside.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
             .join(classes.select("id", "bands", "sketch"), "id")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("band", F.least("block", "other").alias("u"), F.greatest("block", "other").alias("v"),
@@ -181,20 +189,39 @@ def _close_pairs(members: DataFrame, found: DataFrame, classes: DataFrame, perce
     share = percent / 100
     least = int(BINS * (share - 5.5 * (share * (1 - share) / BINS) ** 0.5))
 
-    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).combine_chunks()
+    def close(table: pa.Table, key: tuple[pa.Scalar, ...]) -> Iterator[tuple[int, np.ndarray]]:
+        """Row numbers: one, and its partners in other components with a similar sketch."""
         band, u, v = (x.as_py() for x in key)
         ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
         bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        right, pairs = np.flatnonzero(block == v), []
+        right = np.flatnonzero(block == v)
         for i in np.flatnonzero(block == u):
             j = right[(component[right] != component[i]) & ((ids[right] > ids[i]) | (u != v))]
             j = j[(sketches[j] == sketches[i]).sum(axis=1) >= least]
             # A pair counts in the first of its common buckets only.
-            j = j[bands[i][(bands[j] == bands[i]).argmax(axis=1)] == band]
-            pairs.append(np.column_stack([np.full(len(j), ids[i]), ids[j]]))
-        pairs = np.sort(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+            yield i, j[bands[i][(bands[j] == bands[i]).argmax(axis=1)] == band]
+
+    def with_partner(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        keep = np.zeros(len(table), bool)
+        for i, partners in close(table, key):
+            keep[partners] = True
+            keep[i] |= len(partners) > 0
+        yield from table.filter(pa.array(keep)).to_batches()
 
-    return rows.groupBy("band", "u", "v").applyInArrow(compare, "a bigint, b bigint")
+    def join_components(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        ids, items = table["id"].to_pylist(), [_items(x) for x in table["items"]]
+        _, group = np.unique(table["component"].to_numpy(), return_inverse=True)
+        links = []
+        for i, partners in close(table, key):
+            for j in partners.tolist():
+                if group[i] != group[j] and _linked(items[i], items[j], percent):
+                    group[group == group[j]] = group[i]
+                    links.append((ids[i], ids[j]))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(a.copy()), pa.array(b.copy())], ["a", "b"])
+
+    near = rows.groupBy("band", "u", "v").applyInArrow(with_partner, rows.schema)
+    return near.join(sets, "id").groupBy("band", "u", "v").applyInArrow(join_components, "a bigint, b bigint")
