@@ -1,8 +1,8 @@
 """From raw documents to token ids: one Spark job for each stage, stored in between.
 
 Every stage takes the documents that the one before it kept and returns documents with the
-same columns; the last returns token ids. Stages can be run alone on any table with the
-columns of documents.
+same columns; the last returns token ids. Only line_dedup adds columns, which near_dedup uses
+and drops. Stages can be run alone on any table with the columns of documents.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from topicflow.llm import byte_bpe, decontamination, language_id, line_dedup, near_dedup
+from topicflow.llm.texts import stored
 from topicflow.session import fresh_path
 from topicflow.tables import table_path
 
@@ -24,16 +25,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep lines that many documents share in one document alone; n_chars follows the text."""
-    columns = docs.columns
-    kept = line_dedup.drop_repeated_lines(docs, counts="_lines")
+    """Keep lines that many documents share in one document alone; n_chars follows the text.
+
+    A column _row numbers the rows, for the search for near-duplicates.
+    """
+    columns = [*docs.columns, "_row"]
+    kept = line_dedup.drop_repeated_lines(docs.withColumn("_row", F.monotonically_increasing_id()), counts="_lines")
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = near_dedup.near_duplicates(docs).where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(groups.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates, keep the row with the smallest id.
+
+    Rows are grouped and removed one by one, whatever their ids: of rows that repeat an id and
+    its text one stays, two texts under one id are two documents, and rows without an id take part.
+    """
+    columns = [c for c in docs.columns if c != "_row"]
+    if "_row" not in docs.columns:
+        docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicates(docs, id_col="_row").select(F.col("id").alias("_row"), "component")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    best = groups.join(docs.select("_row", rank.alias("rank")), "_row").groupBy("component").agg(
+        F.min("rank").alias("best")).select("best._row")
+    return docs.join(best.hint("shuffle_hash"), "_row", "left_semi").select(*columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
