@@ -27,26 +27,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep lines that many documents share in one document alone; n_chars follows the text.
 
-    A column _row numbers the rows, for the search for near-duplicates.
+    For the search for near-duplicates, a column _row numbers the rows, and _shared names the
+    shared lines that a row keeps.
     """
-    columns = [*docs.columns, "_row"]
+    columns = [*docs.columns, "_row", "_shared"]
     kept = line_dedup.drop_repeated_lines(docs.withColumn("_row", F.monotonically_increasing_id()), counts="_lines")
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*columns)
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).withColumn(
+        "_shared", F.col("_lines.kept")).select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the row with the smallest id.
+    """Of each group of near-duplicates, keep the longest text; of equally long ones, the smallest id.
 
+    A text that alone keeps a shared line goes before longer ones, so that no shared line
+    leaves the corpus. Where several texts of a group keep different shared lines, all of them stay.
     Rows are grouped and removed one by one, whatever their ids: of rows that repeat an id and
     its text one stays, two texts under one id are two documents, and rows without an id take part.
     """
-    columns = [c for c in docs.columns if c != "_row"]
+    columns = [c for c in docs.columns if c not in ("_row", "_shared")]
     if "_row" not in docs.columns:
         docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    if "_shared" not in docs.columns:
+        docs = docs.withColumn("_shared", F.array().cast("array<binary>"))
     groups = near_dedup.near_duplicates(docs, id_col="_row").select(F.col("id").alias("_row"), "component")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    best = groups.join(docs.select("_row", rank.alias("rank")), "_row").groupBy("component").agg(
-        F.min("rank").alias("best")).select("best._row")
+    rank = F.struct(F.size("_shared") == 0, -F.char_length("text"), F.col("doc_id").isNull(), "doc_id", "_row")
+    # The empty name stands for the group as a whole. Its best row is also the best for each line that it keeps.
+    lines = F.explode(F.array_append("_shared", F.lit(b""))).alias("line")
+    best = groups.join(docs.select("_row", rank.alias("rank"), lines), "_row").groupBy("component", "line").agg(
+        F.min("rank").alias("best")).select("best._row").distinct()
     return docs.join(best.hint("shuffle_hash"), "_row", "left_semi").select(*columns)
 
 

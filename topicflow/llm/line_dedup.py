@@ -96,7 +96,9 @@ def seen_twice(docs: DataFrame, min_length: int, filter_bits: int) -> np.ndarray
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 40,
                         min_documents: int = 5, filter_bits: int = 1 << 26, counts: str = "lines") -> DataFrame:
-    """`docs` without repeated lines in its text column, and a struct (total, dropped) named by `counts`.
+    """`docs` without repeated lines in its text column, and a struct (total, dropped, kept) named by `counts`.
+
+    total and dropped count lines; kept has a hash of each repeated line that stays in the document.
 
     A line repeats if its key has at least `min_length` code points and at least
     `min_documents` documents hold it. It stays in the document with the largest id alone.
@@ -124,26 +126,29 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = checkpointed(map_batches(texts, suspects, f"id {id_type}, line binary").distinct())
     kept = found.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(
         F.col("n") >= min_documents)
-    drops = checkpointed(found.join(kept, "line").where("id != keeper").groupBy("id").agg(
-        F.collect_list("line").alias("drop")))
-
-    @F.arrow_udf("struct<text: string, total: bigint, dropped: bigint>")
-    def cut(texts: pa.Array, drop: pa.Array) -> pa.Array:
-        out, totals, dropped = [], [], []
-        for text, names in zip(texts.to_pylist(), drop.to_pylist()):
+    drops = checkpointed(found.join(kept, "line").groupBy("id").agg(
+        F.collect_list(F.when(F.col("id") != F.col("keeper"), F.col("line"))).alias("drop"),
+        F.collect_list(F.when(F.col("id") == F.col("keeper"), F.col("line"))).alias("keep")))
+
+    @F.arrow_udf("struct<text: string, total: bigint, dropped: bigint, kept: array<binary>>")
+    def cut(texts: pa.Array, drop: pa.Array, keep: pa.Array) -> pa.Array:
+        out, totals, dropped, stay = [], [], [], []
+        for text, names, own in zip(texts.to_pylist(), drop.to_pylist(), keep.to_pylist()):
             lines = (text or "").split("\n")
             totals.append(len(lines))
+            # Rows that repeat an id may have different texts, so each one is searched for its own lines.
+            stay.append(sorted(set(own).intersection(_long_lines(text, min_length))) if own else [])
             if names:
                 names = set(names)
                 lines = [x for x in lines if len(x) < min_length or _name(line_key(x.encode())) not in names]
             out.append("\n".join(lines))
             dropped.append(totals[-1] - len(lines))
         return pa.StructArray.from_arrays(
-            [pa.array(out, pa.string()), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())],
-            ["text", "total", "dropped"])
+            [pa.array(out, pa.string()), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()),
+             pa.array(stay, pa.list_(pa.binary()))], ["text", "total", "dropped", "kept"])
 
     joined = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(
-        drops.hint("shuffle_hash"), "id", "left").select("row", cut(F.col("row")[text_col], "drop").alias("new"))
+        drops.hint("shuffle_hash"), "id", "left").select("row", cut(F.col("row")[text_col], "drop", "keep").alias("new"))
     return joined.select(
         *[F.col("new.text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != counts],
-        F.struct("new.total", "new.dropped").alias(counts))
+        F.struct("new.total", "new.dropped", "new.kept").alias(counts))
