@@ -18,8 +18,13 @@ from topicflow.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in no language that the labels name."""
+    """Drop documents without a letter. All others are taken to be in a language that the labels name.
+
+    Texts in other languages stay: the model gives them scores as high as those of known ones.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     marked = language_id.identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return marked.where("language.lang != 'und'").select("row.*")
 

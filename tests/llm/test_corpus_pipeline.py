@@ -38,3 +38,10 @@ def test_shared_lines_outlast_their_near_duplicates(spark):
     kept = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()}
     assert set(kept) == {*range(5), 50, 51, 71}
     assert [sum(line in text for text in kept.values()) for line in lines] == [1, 1]
+
+
+def test_only_texts_without_letters_go_with_and_without_labels(spark):
+    rows = [(1, "plain words"), (2, "été"), (3, "中文"), (4, "12 !?"), (5, ""), (6, "7a")]
+    for lang in ("en", None):
+        kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows, lang), "")
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 6]
