@@ -32,11 +32,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep lines that many documents share in one document alone; n_chars follows the text.
 
+    Documents that lose all their words with these lines are dropped.
     For the search for near-duplicates, a column _row numbers the rows, and _shared names the
     shared lines that a row keeps.
     """
     columns = [*docs.columns, "_row", "_shared"]
     kept = line_dedup.drop_repeated_lines(docs.withColumn("_row", F.monotonically_increasing_id()), counts="_lines")
+    kept = kept.where((F.col("_lines.dropped") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).withColumn(
         "_shared", F.col("_lines.kept")).select(*columns)
 

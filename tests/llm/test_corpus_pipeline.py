@@ -45,3 +45,10 @@ def test_only_texts_without_letters_go_with_and_without_labels(spark):
     for lang in ("en", None):
         kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows, lang), "")
         assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 6]
+
+
+def test_documents_that_lose_all_words_go(spark):
+    line = "One line that is the whole text of many documents"
+    docs = documents(spark, [(i, line + "\n \n" + line) for i in range(6)] + [(8, ""), (9, line[:30])])
+    kept = corpus_pipeline.drop_shared_lines(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(5, line + "\n \n" + line), (8, ""), (9, line[:30])]

@@ -147,6 +147,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             [pa.array(out, pa.string()), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()),
              pa.array(stay, pa.list_(pa.binary()))], ["text", "total", "dropped", "kept"])
 
+    cut = cut.asNondeterministic()  # so that a filter on its results does not run it a second time
     joined = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(
         drops.hint("shuffle_hash"), "id", "left").select("row", cut(F.col("row")[text_col], "drop", "keep").alias("new"))
     return joined.select(
