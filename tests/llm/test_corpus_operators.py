@@ -7,10 +7,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from topicflow.llm import (byte_bpe, decontamination, language_id, line_dedup, near_dedup, neighbours, quality,
                            sharding, toxicity, url_filter)
 from topicflow.llm.components import connected_components
+from topicflow.llm.samples import sample_by_label
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, id string, lines string"
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -259,3 +261,9 @@ def test_empty_tables(spark, docs):
     assert toxicity.score_toxicity(none, toxicity.fit_toxicity(none, labels)).isEmpty()
     assert language_id.identify_language(none, language_id.fit_language_model(none)).isEmpty()
     assert quality.score_quality(none, quality.fit_quality(none, labels)).isEmpty()
+
+
+def test_samples_of_very_frequent_labels_are_not_empty(spark):
+    rows = spark.range(8_000_000).select("id", F.when(F.col("id") < 5, "rare").otherwise("frequent").alias("label"))
+    found = [r.label for r in sample_by_label(rows, "id", "label", 7).collect()]
+    assert found.count("rare") == 5 and 1 <= found.count("frequent") <= 20

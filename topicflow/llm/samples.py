@@ -9,9 +9,10 @@ def sample_by_label(rows: DataFrame, id_col: str, label_col: str, per_label: int
     """About `per_label` rows of each label (all, if it has fewer), chosen by a hash of the id."""
     counts = rows.where(F.col(label_col).isNotNull()).groupBy(label_col).count().collect()  # one row per label
     chosen = F.lit(False)
-    share = F.pmod(F.xxhash64(F.lit(17), F.col(id_col)), F.lit(1_000_000))
+    place = F.xxhash64(F.lit(17), F.col(id_col))  # evenly spread over all 64-bit values
     for label, n in counts:
-        chosen = chosen | ((F.col(label_col) == F.lit(label)) & (share < int(1_000_000 * min(1.0, per_label / n))))
+        inside = place < F.lit(per_label * 2**64 // n - 2**63) if n > per_label else F.lit(True)
+        chosen = chosen | ((F.col(label_col) == F.lit(label)) & inside)
     return rows.where(chosen)
 
 
