@@ -267,3 +267,19 @@ def test_samples_of_very_frequent_labels_are_not_empty(spark):
     rows = spark.range(8_000_000).select("id", F.when(F.col("id") < 5, "rare").otherwise("frequent").alias("label"))
     found = [r.label for r in sample_by_label(rows, "id", "label", 7).collect()]
     assert found.count("rare") == 5 and 1 <= found.count("frequent") <= 20
+
+
+def test_language_weights_count_all_labelled_documents(spark, docs, texts, monkeypatch):
+    used, total = language_id.document_frequencies(docs.select("text"))
+    expected, some = np.zeros(language_id.FEATURES, int), 0
+    for text in texts:
+        grams = next(language_id.ngram_slices([text]))[3]
+        own = np.unique(np.concatenate([at for _, at in grams]))
+        expected[own] += 1
+        some += len(own) > 0
+    assert total == some and (used == expected).all()
+
+    monkeypatch.setattr(language_id, "sample_by_label", lambda rows, *_: rows.where("id < 40 and lang is not null"))
+    few, all_rows = (language_id.fit_language_model(x, lang_col="source", lasso=0.0)
+                     for x in (docs.where("doc_id < 40"), docs))
+    assert few.languages == all_rows.languages and (few.weights != all_rows.weights).any()

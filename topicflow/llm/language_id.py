@@ -83,6 +83,26 @@ def _features(batch: pa.RecordBatch):
                "share": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((count / total[both // FEATURES]).astype(np.float32)))}
 
 
+def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """How many rows of (text) have each feature, and how many have any."""
+    def count(batches):
+        used = np.zeros(FEATURES + 1, np.int64)  # the last one counts texts
+        for batch in batches:
+            for _, n, _, grams in ngram_slices(batch.column(0).to_pylist()):
+                ends = [np.searchsorted(row, np.arange(n + 1)) for row, _ in grams]
+                for i in range(n):
+                    at = np.concatenate([x[e[i]:e[i + 1]] for (_, x), e in zip(grams, ends)])
+                    used[at] += 1  # adds one to a feature, however often it is in `at`
+                    used[FEATURES] += len(at) > 0
+        at = np.flatnonzero(used)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at])], ["at", "n"])
+
+    found = texts.mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    used = np.zeros(FEATURES + 1, np.int64)
+    used[found["at"].to_numpy()] = found["n"].to_numpy()
+    return used[:-1], int(used[-1])
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -123,6 +143,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
                        passes: int = 3) -> LanguageModel:
     """Fit on about `per_language` labelled documents of each language; every fifth one calibrates.
 
+    The IDF counts all labelled documents.
     Rows without a language, an id or a letter are not used. Without any labelled rows the
     model knows no language.
     """
@@ -134,8 +155,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     languages = sorted({lang for lang, _, _ in found})
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0), 1.0)
-    used = np.bincount(np.concatenate([at for _, at, _ in found]), minlength=FEATURES)
-    idf = np.log((1 + len(found)) / (1 + used)) + 1
+    used, total = document_frequencies(known.where("lang is not null and id is not null").select("text"))
+    idf = np.log((1 + total) / (1 + used)) + 1
     rows = [(at, share * idf[at] * _SCALE) for _, at, share in found]
     labels = np.array([languages.index(lang) for lang, _, _ in found])
     held = np.arange(len(rows)) % 5 == 4 if len(rows) >= 50 else np.zeros(len(rows), bool)
