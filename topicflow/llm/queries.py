@@ -10,9 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from topicflow.llm import (byte_bpe, decontamination, language_id, line_dedup, near_dedup, neighbours, quality,
-                           sharding, toxicity, url_filter)
+from topicflow.llm import (byte_bpe, collocations, decontamination, hard_negatives, language_id, line_dedup, near_dedup,
+                           neighbours, quality, sharding, token_files, toxicity, url_filter)
 from topicflow.llm.samples import id_remainder
+from topicflow.session import fresh_path
 from topicflow.tables import table_path
 
 #: Rules for language sections of a few domains.
@@ -117,3 +118,26 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.interleaved_shards(docs, 8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
         "source")
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that stand out most among those that occur a hundred times."""
+    return collocations.mine_phrases(_read(spark, data_dir, "documents"), min_count=100, top=2000)
+
+
+def write_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files; return what the files hold for each document."""
+    folder, path = tokenizer_dir or os.environ["TOKENIZER_DIR"], fresh_path(spark, "token-files")
+    token_files.write_token_files(_read(spark, data_dir, "documents"), path, os.path.join(folder, "byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mine_label_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. One label in seven is moved on by one, so that labels mix among near vectors."""
+    rows = _read(spark, data_dir, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256))
+    return hard_negatives.mine_hard_negatives(
+        rows.where(finite).select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 100 == 0, id_col="vec_id")
