@@ -3,7 +3,8 @@
 No phrase can be more frequent than its parts. So phrases are looked for among frequent words
 only, and long ones among frequent pairs. First, tasks add up occurrences by a hash of the
 phrase. Hashes that reach the minimum become a bitmap of bounded size; what it lets through are
-the candidates, with every frequent phrase among them. Then the candidates become a double-array
+the candidates, with every frequent phrase among them. Each is read from one document that holds
+it, which was noted along with its count. Then the candidates become a double-array
 trie, which is broadcast. A task keeps one state for every position of its texts and moves all of
 them on by one word at a time. How often each state was reached is the exact count of its phrase,
 and Spark adds up the tasks' counts. Tries hold a bounded number of phrases: where there are more
@@ -36,10 +37,11 @@ _LOWER[65:91] += 32
 
 
 class _Run(NamedTuple):
-    """The words of some texts: a key of language and word, and how many words its piece still has from here."""
+    """The words of some texts: a key of language and word, how many words its piece still has from here, its text's hash."""
 
     key: np.ndarray
     left: np.ndarray
+    doc: np.ndarray
     lang: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -58,7 +60,7 @@ def _word_keys(langs: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[list[str], _Run]]:
     """The names of the languages in a batch, and its words slice by slice."""
-    langs = batch["lang"].dictionary_encode()
+    langs, docs = batch["lang"].dictionary_encode(), batch["doc"].to_numpy().view(np.uint64)
     names, codes = langs.dictionary, langs.indices.to_numpy()
     salts = _text_keys(pa.array([f"{x} " for x in names.to_pylist()]))  # with a space, so that no name is empty
     for first, data, bounds in text_slices(batch["text"], _SLICE):
@@ -70,14 +72,14 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[list[str], _Run]]:
         ends = np.flatnonzero(last) + 1
         left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(last))
         lang = codes[first + words.row]
-        yield names.to_pylist(), _Run(_word_keys(salts[lang], words.hash), left, lang, words.start, words.end, data)
+        yield names.to_pylist(), _Run(_word_keys(salts[lang], words.hash), left, docs[first + words.row], lang, words.start, words.end, data)
 
 
 class _Bitmap:
     """Hashes as bits of a bounded map. It can hold more than was put in, never less."""
 
     def __init__(self, keys: DataFrame, low: int = 24, high: int = 30):
-        """`keys` is a stored table with a column `key`."""
+        """`keys` is a table with a column `key`."""
         bits = min(high, max(low, math.ceil(math.log2(64 * keys.count() + 1))))
         self.mask = np.uint64((1 << bits) - 1)
         place = F.col("key").bitwiseAND(F.lit((1 << bits) - 1)) + 1
@@ -94,30 +96,31 @@ class _Bitmap:
 
 
 class _Sums:
-    """Adds up counts by key, and hands them out when they are many."""
+    """Adds up counts by key, with one document that each was found in, and hands them out when they are many."""
 
     def __init__(self):
-        self.keys, self.counts, self.new = [], [], 0
+        self.parts, self.new = [], 0
 
-    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
-        keys, where = np.unique(keys, return_inverse=counts is not None, return_counts=counts is None)
-        self.keys.append(keys)
-        self.counts.append(where if counts is None else np.bincount(where, counts, len(keys)).astype(np.int64))
+    def add(self, keys: np.ndarray, docs: np.ndarray) -> None:
+        keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        self.parts.append((keys, counts, docs[first]))
         self.new += len(keys)
 
     def take(self, least: int = 0) -> Iterator[pa.RecordBatch]:
-        if self.new > least:
-            keys, counts = np.concatenate(self.keys), np.concatenate(self.counts)
-            self.keys, self.counts, self.new = [], [], 0
-            self.add(keys, counts)
-            if self.new > least // 2:
-                yield _batch([None] * self.new, self.keys[0].view(np.int64), self.counts[0])
-                self.keys, self.counts, self.new = [], [], 0
+        if self.new <= least:
+            return
+        keys, counts, docs = map(np.concatenate, zip(*self.parts))
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        counts, docs = np.bincount(which, counts, len(keys)).astype(np.int64), docs[first]
+        self.parts, self.new = [(keys, counts, docs)], len(keys)
+        if self.new > least // 2:
+            yield _batch([None] * self.new, keys.view(np.int64), counts, docs.view(np.int64))
+            self.parts, self.new = [], 0
 
 
-def _batch(langs: list, keys, counts) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["lang", "key", "n"])
+def _batch(langs: list, keys, counts, docs) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), *(pa.array(x, pa.int64()) for x in (keys, counts, docs))],
+                                      ["lang", "key", "n", "doc"])
 
 
 def _longer(keys: np.ndarray, run: _Run, at: np.ndarray, size: int) -> np.ndarray:
@@ -127,7 +130,8 @@ def _longer(keys: np.ndarray, run: _Run, at: np.ndarray, size: int) -> np.ndarra
 
 def _frequent(texts: DataFrame, count, min_count: int) -> DataFrame:
     """Add up what the tasks counted; keep the keys that reach the minimum, and the totals of languages."""
-    sums = texts.mapInArrow(count, "lang string, key bigint, n bigint").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    sums = texts.mapInArrow(count, "lang string, key bigint, n bigint, doc bigint").groupBy("lang", "key").agg(
+        F.sum("n").alias("n"), F.min("doc").alias("doc"))
     return stored(sums.where(F.col("key").isNull() | (F.col("n") >= min_count)))
 
 
@@ -135,8 +139,9 @@ def _count_words(batches):
     sums = _Sums()
     for batch in batches:
         for names, run in _runs(batch):
-            yield _batch(names, [None] * len(names), np.bincount(run.lang, minlength=len(names)))
-            sums.add(run.key)
+            none = [None] * len(names)
+            yield _batch(names, none, np.bincount(run.lang, minlength=len(names)), none)
+            sums.add(run.key, run.doc)
             yield from sums.take(_KEEP)
     yield from sums.take()
 
@@ -148,7 +153,7 @@ def _count_pairs(words: _Bitmap):
             for _, run in _runs(batch):
                 known = words.holds(run.key)
                 at = np.flatnonzero((run.left[:-1] > 1) & known[:-1] & known[1:])
-                sums.add(_longer(run.key[at], run, at, 2))
+                sums.add(_longer(run.key[at], run, at, 2), run.doc[at])
                 yield from sums.take(_KEEP)
         yield from sums.take()
     return count
@@ -175,25 +180,24 @@ def _count_longer(pairs: _Bitmap, longest: int):
         sums = _Sums()
         for batch in batches:
             for _, run in _runs(batch):
-                for size, _, keys in _phrases(run, pairs, longest):
+                for size, at, keys in _phrases(run, pairs, longest):
                     if size > 2:
-                        sums.add(keys)
+                        sums.add(keys, run.doc[at])
                 yield from sums.take(_KEEP)
         yield from sums.take()
     return count
 
 
-def _name_phrases(pairs: _Bitmap, longer: _Bitmap, longest: int):
-    """The text of every candidate, once a task or little more often."""
+def _name_phrases(pairs: _Bitmap, chosen: _Bitmap, longest: int):
+    """The text of every candidate, from the document chosen for it and its copies."""
     def name(batches):
         seen = np.zeros(0, np.uint64)
         for batch in batches:
             for names, run in _runs(batch):
                 langs, phrases = [], []
                 for size, at, keys in _phrases(run, pairs, longest):
-                    if size > 2:
-                        known = longer.holds(keys)
-                        at, keys = at[known], keys[known]
+                    known = chosen.holds(mix(keys ^ run.doc[at]))
+                    at, keys = at[known], keys[known]
                     keys, first = np.unique(keys, return_index=True)
                     new = ~np.isin(keys, seen, assume_unique=True)
                     seen = np.append(seen, keys[new])
@@ -315,12 +319,21 @@ def _count_phrases(texts: DataFrame, phrases: pa.Table, longest: int) -> DataFra
 def count_frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = LONGEST, text_col: str = "text",
                            lang_col: str = "lang", trie_phrases: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """Stored tables of the frequent phrases (lang, phrase, n), with the words they consist of, and of all words a language."""
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"),
+                        F.xxhash64(F.col(text_col)).alias("doc"))
     words = _frequent(texts, _count_words, min_count)
     totals = words.where("key is null").select("lang", "n")
-    pairs = _Bitmap(_frequent(texts, _count_pairs(_Bitmap(words.where("key is not null"))), min_count))
-    longer = _Bitmap(_frequent(texts, _count_longer(pairs, longest), min_count))
-    found = texts.mapInArrow(_name_phrases(pairs, longer, longest), "lang string, phrase string").distinct()
+    two = _frequent(texts, _count_pairs(_Bitmap(words.where("key is not null"))), min_count)
+    pairs = _Bitmap(two)
+    frequent = two.union(_frequent(texts, _count_longer(pairs, longest), min_count))
+
+    def choose(batches):
+        for batch in batches:
+            keys, docs = (batch[x].to_numpy().view(np.uint64) for x in ("key", "doc"))
+            yield pa.RecordBatch.from_arrays([pa.array(mix(keys ^ docs).view(np.int64))], ["key"])
+
+    chosen = _Bitmap(stored(frequent.mapInArrow(choose, "key bigint")))
+    found = texts.mapInArrow(_name_phrases(pairs, chosen, longest), "lang string, phrase string").distinct()
     found = stored(found)
     single = found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
     # A phrase and all its beginnings are counted by one trie.
