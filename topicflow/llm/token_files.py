@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,18 +69,19 @@ class PieceEncoder:
         """Where the pieces stand among the known ones, after encoding those that are new."""
         if len(self.keys) + len(keys) > self.max_pieces:
             self._forget()
-        new = ~np.isin(keys, self.keys, assume_unique=True)
-        if new.any():
-            texts = [data[a:b].tobytes().decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            all_keys = np.append(self.keys, keys[new])
-            order = np.argsort(all_keys, kind="stable")
-            self.keys = all_keys[order]
-            self.first = np.append(self.first, len(self.ids) + np.cumsum(sizes) - sizes)[order]
-            self.sizes = np.append(self.sizes, sizes)[order]
-            self.ids = np.append(self.ids, np.array([i for x in found for i in x], np.uint32))
-        return np.searchsorted(self.keys, keys)
+        place = np.searchsorted(self.keys, keys)
+        new = np.append(self.keys, np.uint64(0))[place] != keys
+        new |= place == len(self.keys)
+        if not new.any():
+            return place
+        texts = [data[a:b].tobytes().decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
+        found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.keys = np.insert(self.keys, place[new], keys[new])
+        self.first = np.insert(self.first, place[new], len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, place[new], sizes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+        return place + np.cumsum(new) - new
 
 
 def file_bytes(part: int, before: int, doc_ids: list[np.ndarray], n_null: int, sizes: list[np.ndarray], ids: list[np.ndarray]) -> bytes:
@@ -121,7 +123,7 @@ def _encoder(name: int, definition) -> PieceEncoder:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id",
-                      text_col: str = "text", ids_per_file: int = 1 << 22) -> None:
+                      text_col: str = "text", ids_per_file: int = 1 << 21) -> None:
     """Encode texts with a byte-level tokenizer of the tokenizers library, and write all ids to a new folder.
 
     Documents stand in ascending order of their whole-number id, those without one first; equal ids are ordered
@@ -191,8 +193,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(file.before + ends - sizes), pa.array(sizes), ids.cast(pa.binary())],
                     ["part", "id", "start", "n_tokens", "ids"])
 
-    # One row for each range of documents.
+    # One row for each range of documents, so for each task that wrote; small enough to send to all that read.
     totals = files.mapInArrow(measure, "part bigint, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
     before = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     rows = files.mapInArrow(read, "part bigint, id bigint, start bigint, n_tokens bigint, ids binary")
-    return rows.join(before, "part").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(before), "part").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
