@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,7 +166,7 @@ def test_bpe_equals_tiktoken_and_round_trips(spark, docs, texts):
     odd = ["", "it's", " 's", "'sx"] + ["".join(r.choices(parts, k=r.randint(0, 40))) for _ in range(3000)]
     odd += [c * n for c in ("a", "=", " ", "ab", "中") for n in (7, 130, 9001)] + ["".join(r.choices("abcdefinorst", k=20_000))]
     for pairs in (5, 1_000_000):
-        ids, ends = byte_bpe.Transducer(ranks, max_pairs=pairs, max_pieces=100).encode(odd, size=1000)
+        ids, ends = byte_bpe.Transducer(ranks, max_pairs=pairs, max_pieces=100).encode(pa.array(odd), size=1000)
         assert [x.tolist() for x in np.split(ids, ends[:-1])] == [known.encode_ordinary(x) for x in odd]
 
 
@@ -283,3 +284,35 @@ def test_language_weights_count_all_labelled_documents(spark, docs, texts, monke
     few, all_rows = (language_id.fit_language_model(x, lang_col="source", lasso=0.0)
                      for x in (docs.where("doc_id < 40"), docs))
     assert few.languages == all_rows.languages and (few.weights != all_rows.weights).any()
+
+
+def segments_by_definition(scores):
+    """The best segment, the earliest and shortest of equal ones, then the same on both sides of it."""
+    best = max(((sum(scores[i:j]), -i, -j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0,))
+    if best[0] <= 0:
+        return []
+    i, j = -best[1], -best[2]
+    right = [(a + j, b + j, s) for a, b, s in segments_by_definition(scores[j:])]
+    return [*segments_by_definition(scores[:i]), (i, j, best[0]), *right]
+
+
+def found_segments(scores):
+    sums = [0, *np.cumsum(scores).tolist()]
+    at = [i for i, s in enumerate(scores) if s > 0]
+    return toxicity.maximal_segments(at, [sums[i] for i in at], [sums[i + 1] for i in at])
+
+
+def test_maximal_segments_match_their_definition():
+    r = random.Random(9)
+    for _ in range(300):
+        scores = [r.choice([-1, 1]) * r.randrange(1, 1 << 30) for _ in range(r.randint(0, 25))]
+        assert found_segments(scores) == segments_by_definition(scores)
+
+
+def test_maximal_segments_of_long_falling_sums():
+    """Ever lower sums: 200,000 positive words take seconds if each searches all before it."""
+    import time
+
+    start = time.process_time()
+    assert len(found_segments([1, -2] * 200_000)) == 200_000
+    assert time.process_time() - start < 10

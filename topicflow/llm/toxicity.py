@@ -47,19 +47,20 @@ def maximal_segments(at: list[int], before: list[float], after: list[float]) ->
     The arguments describe the words with positive scores: their positions and the running
     sum of all scores before and after each.
     """
-    stack: list[tuple[int, int, float, float]] = []
+    # Each entry also knows the nearest one before it whose sum starts lower, so no search passes an entry twice.
+    stack: list[tuple[int, int, float, float, int]] = []
     for i, low, high in zip(at, before, after):
-        start, end, kept = i, i + 1, len(stack)
-        while kept:
-            kept -= 1
-            if stack[kept][2] < low:
-                if stack[kept][3] >= high:
-                    kept += 1
-                    break
-                start, low = stack[kept][0], stack[kept][2]
-                del stack[kept:]
-        stack.append((start, end, low, high))
-    return [(start, end, high - low) for start, end, low, high in stack]
+        start, end, lower = i, i + 1, len(stack) - 1
+        while True:
+            while lower >= 0 and stack[lower][2] >= low:
+                lower = stack[lower][4]
+            if lower < 0 or stack[lower][3] >= high:
+                break
+            start, low = stack[lower][0], stack[lower][2]
+            del stack[lower:]
+            lower -= 1
+        stack.append((start, end, low, high, lower))
+    return [(start, end, high - low) for start, end, low, high, _ in stack]
 
 
 def toxic_segments(column: pa.Array, model: ToxicityModel):
