@@ -18,15 +18,17 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession, functions as F
 
-from topicflow.llm.texts import range_hashes
+from topicflow.llm.pieces import PieceCache
+from topicflow.llm.texts import give_back_memory, range_hashes, text_slices
 
 #: Splits a text into pieces that are encoded one by one (the published pattern of the rank files).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,17 +108,22 @@ class _State:
 class Transducer:
     """Encodes piece by piece. The limits bound the tables' memory and have no effect on results."""
 
-    def __init__(self, ranks: dict[bytes, int], max_pairs: int = 1_000_000, max_pieces: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_pairs: int = 300_000, max_pieces: int = 500_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
-        self.max_pairs, self.max_pieces = max_pairs, max_pieces
+        self.max_pairs = max_pairs
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.pieces = PieceCache(self._encode_new, max_pieces)
+        self.forget()
+
+    def forget(self) -> None:
+        """Free what was learnt from texts."""
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.pairs: dict[int, bool] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
         self.start = _State(b"", [])
         self.states = {b"": self.start}
+        self.pieces.forget()
 
     def merge(self, data: bytes, below: int = 1 << 62) -> list[int]:
         """The definition: merge the lowest-ranked pair until none is left. For a few bytes."""
@@ -217,42 +224,27 @@ class Transducer:
         out.reverse()
         return out
 
-    def encode(self, texts: list[str | None], size: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, size: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the position where each text's ids end."""
-        ids, ends, first, length = [np.zeros(0, np.int32)], [], 0, 0
-        for i, text in enumerate(texts):
-            length += len(text or "")
-            if length >= size or i == len(texts) - 1:
-                found, stops = self._encode_slice(texts[first:i + 1])
-                ids.append(found)
-                ends.append(stops + (ends[-1][-1] if ends else 0))
-                first, length = i + 1, 0
-        return np.concatenate(ids), np.concatenate(ends) if ends else np.zeros(0, np.int64)
-
-    def _encode_slice(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Find the pieces of many texts at once, and encode each distinct one once."""
-        text = "".join(x or "" for x in texts)
-        stops = np.cumsum([len(x or "") for x in texts])
+        parts = [self.pieces.encode(data, bounds) for _, data, bounds in text_slices(texts, size)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *(x for x, _ in parts)]).view(np.int32)
+        return ids, np.cumsum(np.concatenate([np.zeros(0, np.int64), *(n for _, n in parts)]))
+
+    def _encode_new(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Split texts into the pattern's matches, and encode each distinct one once."""
+        text, stops = "".join(texts), np.cumsum([len(x) for x in texts])
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         start = piece_starts(codes, stops)
         end = np.append(start[1:], len(codes))
-        _, one, which = np.unique(range_hashes(codes.astype(np.uint64) + np.uint64(1 << 40), start, end) if len(start) else
-                                  np.zeros(0, np.uint64), return_index=True, return_inverse=True)
-        known, found = self.pieces, []
-        for a, b in zip(start[one].tolist(), end[one].tolist()):
-            piece = text[a:b]
-            if (tokens := known.get(piece)) is None:
-                tokens = known[piece] = self.encode_piece(piece.encode())
-            found.append(tokens)
-        if len(known) > self.max_pieces:
-            for piece in list(islice(known, len(known) // 2)):
-                del known[piece]
+        _, one, which = np.unique(range_hashes(codes.astype(np.uint64) + np.uint64(1 << 40), start, end),
+                                  return_index=True, return_inverse=True)
+        found = [self.encode_piece(text[a:b].encode()) for a, b in zip(start[one].tolist(), end[one].tolist())]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
         n = sizes[which]
         done = np.append(0, np.cumsum(n))
         ids = flat[np.arange(done[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - done[:-1], n)]
-        return ids, done[np.searchsorted(start, stops)]
+        return ids, np.diff(done[np.searchsorted(start, stops)], prepend=0)
 
 
 class StreamDecoder:
@@ -279,13 +271,23 @@ class ByteBpe:
         self._data = spark.sparkContext.broadcast(data)
 
     def encode(self, text: Column) -> Column:
-        """Token ids of a text column, as array<int>; a null text has none."""
+        """Token ids of a text column, as array<int>; a null text has none.
+
+        Texts are encoded in slices of about a megabyte, longer ones each in one go. Workers live on
+        after a task, so it leaves them the vocabulary alone.
+        """
         name, data = self._name, self._data
 
         @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            ids, ends = _transducer(name, data).encode(texts.to_pylist())
-            return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32()))
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            transducer = _transducer(name, data)
+            try:
+                for texts in batches:
+                    ids, ends = transducer.encode(texts)
+                    yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32()))
+            finally:
+                transducer.forget()
+                give_back_memory()
 
         return encode(text)
 

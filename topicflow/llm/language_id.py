@@ -9,6 +9,7 @@ the training, turns its scores into calibrated probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from topicflow.llm.samples import sample_by_label
-from topicflow.llm.texts import map_batches, mix
+from topicflow.llm.texts import give_back_memory, map_batches, mix, text_slices
 
 FEATURES = 1 << 18
 LONGEST = 4
@@ -44,14 +45,10 @@ def _folded() -> np.ndarray:
     return codes
 
 
-def ngram_slices(texts: list[str | None], size: int = 1 << 19):
+def ngram_slices(column: pa.Array, size: int = 1 << 19):
     """Yield (first row, number of texts, letters per text, [(rows, features) of each n-gram length])."""
-    first = length = 0
-    for i, text in enumerate(texts):
-        length += len(text or "")
-        if length < size and i < len(texts) - 1:
-            continue
-        part = texts[first:i + 1]
+    for first, _, bounds in text_slices(column, size):
+        part = column.slice(first, len(bounds) - 1).to_pylist()
         # A gap before and after every text keeps n-grams within it.
         joined = "\n" + "\n".join(x or "" for x in part) + "\n"
         codes = _folded()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
@@ -68,12 +65,11 @@ def ngram_slices(texts: list[str | None], size: int = 1 << 19):
             whole = np.flatnonzero((row[:len(value)] == row[n - 1:]) & (letter[:len(value)] if n == 1 else True))
             grams.append((row[whole], (mix(value[whole]) % np.uint64(FEATURES)).astype(np.int64)))
         yield first, len(part), np.bincount(row[letter], minlength=len(part)), grams
-        first, length = i + 1, 0
 
 
 def _features(batch: pa.RecordBatch):
     """Distinct features of every text with their share of its n-grams."""
-    for first, n, _, grams in ngram_slices(batch.column("text").to_pylist()):
+    for first, n, _, grams in ngram_slices(batch.column("text")):
         row, at = (np.concatenate(x) for x in zip(*grams))
         both, count = np.unique(row * FEATURES + at, return_counts=True)
         total = np.bincount(row, minlength=n)
@@ -88,7 +84,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches):
         used = np.zeros(FEATURES + 1, np.int64)  # the last one counts texts
         for batch in batches:
-            for _, n, _, grams in ngram_slices(batch.column(0).to_pylist()):
+            for _, n, _, grams in ngram_slices(batch.column(0)):
                 ends = [np.searchsorted(row, np.arange(n + 1)) for row, _ in grams]
                 for i in range(n):
                     at = np.concatenate([x[e[i]:e[i + 1]] for (_, x), e in zip(grams, ends)])
@@ -96,6 +92,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
                     used[FEATURES] += len(at) > 0
         at = np.flatnonzero(used)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at])], ["at", "n"])
+        give_back_memory()
 
     found = texts.mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     used = np.zeros(FEATURES + 1, np.int64)
@@ -174,16 +171,16 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "language") -> DataFrame:
     """`docs` with a struct column: lang and its probability, score.
 
+    Texts are read in slices of half a megabyte, longer ones each in one go.
     Texts that are null or have no letter are `und` with a score of 0, and so is every text
     if the model knows no language. A column called `name` is replaced; others pass through.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
-    def identify(column: pa.Array) -> pa.Array:
+    def score(column: pa.Array) -> pa.Array:
         known, langs, scores = sent.value, [], []
         names = np.array([*known.languages, "und"], object)
-        for _, n, letters, grams in ngram_slices(column.to_pylist()):
+        for _, n, letters, grams in ngram_slices(column):
             sums, total = np.zeros((n, len(known.languages))), np.zeros(n)
             for row, at in grams:
                 count = np.bincount(row, minlength=n)
@@ -202,4 +199,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             [pa.array(np.concatenate([np.zeros(0, object), *langs]), pa.string()),
              pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang", "score"])
 
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            yield score(column)
+        give_back_memory()
+
     return docs.withColumn(name, identify(F.col(text_col)))

@@ -15,6 +15,7 @@ Only suspected repeats are shuffled:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,11 @@ def line_key(line: bytes) -> bytes:
     return line.strip(_BLANKS).lower()
 
 
+def _values(column: pa.Array) -> Iterator:
+    """Python values one by one, so that a batch of long texts is in memory once."""
+    return (x.as_py() for x in column)
+
+
 def _name(key: bytes) -> bytes:
     return hashlib.blake2b(key, digest_size=16).digest()
 
@@ -53,7 +59,7 @@ def seen_twice(docs: DataFrame, min_length: int, filter_bits: int) -> np.ndarray
     """The packed Bloom filter of long lines that at least two rows of (id, text) hold."""
     def mark(batch):
         count: dict[bytes, int] = {}
-        for text in batch.column("text").to_pylist():
+        for text in _values(batch.column("text")):
             for name in _long_lines(text, min_length):
                 count[name] = count.get(name, 0) + 1
         at = _positions(np.frombuffer(b"".join(count), np.uint8), filter_bits)
@@ -81,8 +87,6 @@ def seen_twice(docs: DataFrame, min_length: int, filter_bits: int) -> np.ndarray
 
     marks = map_batches(docs.select("text"), mark, "segment bigint, at array<int>, again array<boolean>")
 
-    from collections.abc import Iterator
-
     merge.__annotations__ = {"key": tuple[pa.Scalar, ...], "batches": Iterator[pa.RecordBatch],
                              "return": Iterator[pa.RecordBatch]}
     merged = marks.groupBy("segment").applyInArrow(merge, "segment bigint, bits binary")
@@ -113,7 +117,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def suspects(batch):
         bits, rows, names = shared.value, [], []
-        for row, text in enumerate(batch.column("text").to_pylist()):
+        for row, text in enumerate(_values(batch.column("text"))):
             found = _long_lines(text, min_length)
             names.extend(found)
             rows.extend([row] * len(found))
@@ -133,7 +137,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     @F.arrow_udf("struct<text: string, total: bigint, dropped: bigint, kept: array<binary>>")
     def cut(texts: pa.Array, drop: pa.Array, keep: pa.Array) -> pa.Array:
         out, totals, dropped, stay = [], [], [], []
-        for text, names, own in zip(texts.to_pylist(), drop.to_pylist(), keep.to_pylist()):
+        for text, names, own in zip(*map(_values, (texts, drop, keep))):
             lines = (text or "").split("\n")
             totals.append(len(lines))
             # Rows that repeat an id may have different texts, so each one is searched for its own lines.

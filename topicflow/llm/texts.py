@@ -7,6 +7,7 @@ on the slice and the longest text, not on the batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -105,10 +106,18 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict] |
                 yield out if isinstance(out, pa.RecordBatch) else pa.RecordBatch.from_arrays(
                     [x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(out.values(), arrow)],
                     schema=arrow)
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def give_back_memory() -> None:
+    """Return free memory to the system at the end of a task: Spark's Python workers live on, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Store rows under spark.checkpoint.dir, so that a lost executor costs no repeated work."""
     spark = df.sparkSession

@@ -21,67 +21,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from topicflow.llm.packed_ints import PackedInts, pack
-from topicflow.llm.texts import mix, range_hashes, text_slices
+from topicflow.llm.pieces import PieceCache
+from topicflow.llm.texts import text_slices
 
 _MARK = int.from_bytes(b"tokenids", "little")
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
-#: Bytes after a space that start no white space: visible ASCII, and first bytes of longer characters
-#: but for those that also start spaces (U+0085, U+00A0, U+1680, U+2000 and on, U+3000).
-_VISIBLE = np.zeros(256, bool)
-_VISIBLE[33:127] = _VISIBLE[0xC3:0xF5] = True
-_VISIBLE[0xE1:0xE4] = False
 
-
-class PieceEncoder:
-    """Encodes texts with the tokenizers library, each distinct piece of them once.
-
-    Byte-level tokenizers split a text before tokens are merged, always before a space that a word or
-    sign follows. So texts can be cut there, and what stands between the cuts can be encoded alone.
-    """
+class PieceEncoder(PieceCache):
+    """Encodes texts with the tokenizers library. Names of special tokens in a text are ordinary text."""
 
     def __init__(self, tokenizer, max_pieces: int = 500_000):
-        self.tokenizer, self.max_pieces = tokenizer, max_pieces
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys, self.first, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of UTF-8 texts that stand back to back, and how many each text has."""
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 32) & _VISIBLE[data[1:]]
-        cut[bounds[1:][bounds[1:] > 0] - 1] = False
-        cut[bounds] = True
-        start = np.flatnonzero(cut[:-1])
-        end = np.append(start[1:], len(data)) if len(start) else start
-        keys = range_hashes(_BYTES[data], start, end) ^ (end - start).astype(np.uint64)
-        keys, one, which = np.unique(keys, return_index=True, return_inverse=True)
-        place = self._learn(keys, data, start[one], end[one])
-        first, sizes = self.first[place][which], self.sizes[place][which]
-        done = np.append(0, np.cumsum(sizes))
-        ids = self.ids[np.arange(done[-1]) + np.repeat(first - done[:-1], sizes)]
-        return ids, np.diff(done[np.searchsorted(start, bounds)])
-
-    def _learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Where the pieces stand among the known ones, after encoding those that are new."""
-        if len(self.keys) + len(keys) > self.max_pieces:
-            self._forget()
-        place = np.searchsorted(self.keys, keys)
-        new = np.append(self.keys, np.uint64(0))[place] != keys
-        new |= place == len(self.keys)
-        if not new.any():
-            return place
-        texts = [data[a:b].tobytes().decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
+        super().__init__(self._encode_new, max_pieces)
+        self.tokenizer = tokenizer
+        tokenizer.encode_special_tokens = True
+
+    def _encode_new(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.keys = np.insert(self.keys, place[new], keys[new])
-        self.first = np.insert(self.first, place[new], len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, place[new], sizes)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
-        return place + np.cumsum(new) - new
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
 
 def file_bytes(part: int, before: int, doc_ids: list[np.ndarray], n_null: int, sizes: list[np.ndarray], ids: list[np.ndarray]) -> bytes:
