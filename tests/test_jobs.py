@@ -28,6 +28,9 @@ ORACLES = {
     "logs_from_commits": (offsets.logs_to_table_from_commits, offsets.LOGS_FROM_COMMITS_SQL),
     "hourly_outcomes": (reports.hourly_log_outcomes, reports.HOURLY_OUTCOMES_SQL),
     "client_activity": (reports.client_daily_activity, reports.CLIENT_ACTIVITY_SQL),
+    "client_sessions": (reports.client_sessions, reports.CLIENT_SESSIONS_SQL),
+    "offset_gaps": (offsets.offset_gaps, offsets.OFFSET_GAPS_SQL),
+    "commit_delay": (offsets.commit_delay, offsets.COMMIT_DELAY_SQL),
 }
 
 

@@ -1,4 +1,4 @@
-"""Consumer-group positions over topic dumps: start positions and records read on restart."""
+"""Positions over topic dumps: where consumer groups start and what they read, how late they are, missing offsets."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicflow import schemas
 from topicflow.operators.joins import join_bounded
 from topicflow.operators.offsets import partition_bounds, records_to_read, start_positions
+from topicflow.operators.running import with_earlier_max
 from topicflow.plans.logs import _VALID_SQL, LogsToTable, run_job
 from topicflow.schemas import POSITION
 from topicflow.session import fresh_path
@@ -86,6 +87,53 @@ def logs_to_table_from_commits(spark: SparkSession, data_dir: str, group_id: str
     return job.table.read(spark).drop("num")
 
 
+def _timed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    dumps = [read_topic_dump(spark, table_path(data_dir, t)).select(*POSITION, "timestamp") for t in (LOG_RECORDS, USER_RECORDS)]
+    return dumps[0].unionByName(dumps[1])
+
+
+def missing_offsets(positions: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Every unbroken run of offsets that lie between two records of a topic partition and have none.
+
+    ``positions`` has the topic position and ``timestamp``; rows that repeat a position change nothing.
+    ``time_before`` and ``time_after`` are the times of the records next to the run.
+    """
+    row = F.struct("offset", "timestamp")
+    last = with_earlier_max(positions, ["topic", "partition"], "offset", row, "last", block)
+    return last.where(F.col("offset") > F.col("last.offset") + 1).select(
+        "topic", "partition", (F.col("last.offset") + 1).alias("first_missing"), (F.col("offset") - 1).alias("last_missing"),
+        F.col("last.timestamp").alias("time_before"), F.col("timestamp").alias("time_after"),
+    ).dropDuplicates(["topic", "partition", "first_missing"])
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of offsets missing from both topic dumps: records that were lost, removed or never read."""
+    return missing_offsets(_timed_positions(spark, data_dir))
+
+
+def delay_of_commits(positions: DataFrame, offsets: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """How old the last record was that a consumer group had read, at each of its commits.
+
+    That record has the greatest offset below the committed one. It is unknown, and the delay null, if
+    there is none, or if the commit lies beyond the partition's end. Repeated commits are one.
+    """
+    commit = ["group_id", "topic", "partition", "committed_offset", "commit_time"]
+    commits = offsets.select(*commit).distinct()
+    both = positions.unionByName(commits.withColumn("offset", F.col("committed_offset")), allowMissingColumns=True)
+    row = F.when(F.col("committed_offset").isNull(), F.struct("offset", "timestamp"))
+    read = with_earlier_max(both, ["topic", "partition"], "offset", row, "last", block).where(F.col("committed_offset").isNotNull())
+    ends = partition_bounds(positions).select("topic", "partition", "end")
+    known = F.col("committed_offset") <= F.col("end")
+    return read.join(ends, ["topic", "partition"], "left").select(
+        *commit, F.when(known, F.col("last.offset")).alias("last_offset"), F.when(known, F.col("last.timestamp")).alias("last_time"),
+    ).withColumn("delay_us", F.unix_micros("commit_time") - F.unix_micros("last_time"))
+
+
+def commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay of every commit of every consumer group."""
+    return delay_of_commits(_timed_positions(spark, data_dir), _offsets(spark, data_dir))
+
+
 # The same results stated in DuckDB SQL over views ``consumer_offsets``, ``log_records`` and ``user_records``.
 START_POSITIONS_SQL = """
 WITH recs AS (
@@ -138,3 +186,28 @@ SELECT v.hostname, v.namespace, v.log_type, v.cid, v.at_timestamp AS "timestamp"
 FROM valid v JOIN starts s ON s.topic = v.topic AND s."partition" = v."partition"
 WHERE s.group_id = 'logs-to-table' AND v."offset" >= s.start_offset AND v.draw > 90
 """
+
+_TIMED_SQL = """timed AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_records
+  UNION SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM user_records
+)"""
+
+OFFSET_GAPS_SQL = f"""
+WITH {_TIMED_SQL},
+pairs AS (
+  SELECT *, lag("offset") OVER w AS last_offset, lag("timestamp") OVER w AS last_time
+  FROM timed WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", last_offset + 1 AS first_missing, "offset" - 1 AS last_missing,
+  last_time AS time_before, "timestamp" AS time_after
+FROM pairs WHERE "offset" > last_offset + 1
+"""
+
+COMMIT_DELAY_SQL = f"""
+WITH {_TIMED_SQL},
+commits AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, commit_time FROM consumer_offsets),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS "end" FROM timed GROUP BY ALL)
+SELECT c.*, t."offset" AS last_offset, t."timestamp" AS last_time, epoch_us(c.commit_time) - epoch_us(t."timestamp") AS delay_us
+FROM commits c LEFT JOIN ends e ON e.topic = c.topic AND e."partition" = c."partition" AND c.committed_offset <= e."end"
+ASOF LEFT JOIN timed t ON t.topic = e.topic AND t."partition" = e."partition" AND t."offset" < c.committed_offset
+"""

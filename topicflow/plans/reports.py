@@ -1,8 +1,8 @@
-"""Reports over the log topic: what became of every record, and how active each client is."""
+"""Reports over the log topic: what became of every record, and when and how much each client was active."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.draw import DEFAULT_SEED, keyed_draw
@@ -52,6 +52,25 @@ def activity_by_client(records: DataFrame) -> DataFrame:
     return per_host.groupBy("cid", "day").agg(F.sum("n").alias("records"), F.count("hostname").alias("hosts"))
 
 
+def sessions_by_client(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per client id, runs of records in which each comes less than ``gap_minutes`` after the one before.
+
+    Records of a client that fall into one clock interval of that length always belong together. They
+    are counted as one row first, on the map side, so the most active client is 48 rows a day
+    before its rows meet and are put in order.
+    """
+    v = valid_cid_logs(decode_logs(records, on_bad="drop", keep=[*POSITION, "timestamp"]))
+    rows = distinct_positions(v.select(*POSITION, "cid", "timestamp"))
+    gap = gap_minutes * 60_000_000
+    parts = rows.groupBy("cid", F.floor(F.unix_micros("timestamp") / gap).alias("part")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("n"))
+    in_time = Window.partitionBy("cid").orderBy("part")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    begun = parts.withColumn("begins", F.when(pause < gap, 0).otherwise(1)).withColumn("session", F.sum("begins").over(in_time))
+    return begun.groupBy("cid", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("records")).drop("session")
+
+
 def hourly_log_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_by_hour(read_topic_dump(spark, table_path(data_dir, LOG_RECORDS)))
 
@@ -60,6 +79,10 @@ def client_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_client(read_topic_dump(spark, table_path(data_dir, LOG_RECORDS)))
 
 
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions_by_client(read_topic_dump(spark, table_path(data_dir, LOG_RECORDS)))
+
+
 # The same results stated in DuckDB SQL over a view ``log_records``.
 _TIMES = """times AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS seen FROM log_records)"""
 
@@ -87,3 +110,14 @@ SELECT cid, CAST(seen AS DATE) AS day, count(*) AS records, count(DISTINCT hostn
 FROM valid v JOIN times t ON t.topic = v.topic AND t."partition" = v."partition" AND t."offset" = v."offset"
 GROUP BY ALL
 """
+
+CLIENT_SESSIONS_SQL = _VALID_SQL + f""",
+{_TIMES},
+seen AS (
+  SELECT cid, seen, coalesce(seen - lag(seen) OVER w >= INTERVAL 30 MINUTE, true) AS begins
+  FROM valid v JOIN times t ON t.topic = v.topic AND t."partition" = v."partition" AND t."offset" = v."offset"
+  WINDOW w AS (PARTITION BY cid ORDER BY seen)
+),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY cid ORDER BY seen RANGE UNBOUNDED PRECEDING) AS session FROM seen)
+SELECT cid, min(seen) AS session_start, max(seen) AS session_end, count(*) AS records FROM numbered GROUP BY cid, session
+"""
