@@ -72,16 +72,18 @@ class TableTarget:
     each writer and batch, the rows of its earliest committed attempt, so replays and attempts that
     stopped half-way never add rows. Nothing is ever deleted. The writer is the stream
     (by its checkpoint) or the single batch run, unless ``writer`` names one.
+    Each attempt is divided into folders by the columns ``divided_by``; readers that filter on them skip the others.
     """
 
-    def __init__(self, path: str, schema: T.StructType, writer: str | None = None):
+    def __init__(self, path: str, schema: T.StructType, writer: str | None = None, divided_by: tuple[str, ...] = ()):
         self.path = path.rstrip("/")
         self.schema = schema
         self.writer = writer
+        self.divided_by = divided_by
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         folder = attempt_path(self.path, batch_id)
-        _conform(df, self.schema).write.mode("errorifexists").parquet(folder)
+        _conform(df, self.schema).write.mode("errorifexists").partitionBy(*self.divided_by).parquet(folder)
         _record_commit(df.sparkSession, self.path, batch_id, folder.rsplit("=", 1)[1], self.writer)
 
     def compact_into(self, spark: SparkSession, path: str, rows_per_file: int = 5_000_000) -> "TableTarget":
@@ -92,10 +94,11 @@ class TableTarget:
         source table is left as it is; ``path`` must not hold a table yet. Returns the
         new table (its rows form batch 0).
         """
-        target = TableTarget(path, self.schema)
+        target = TableTarget(path, self.schema, divided_by=self.divided_by)
         rows = self.read(spark)
         folder = attempt_path(target.path, 0)
-        rows.write.mode("errorifexists").option("maxRecordsPerFile", str(rows_per_file)).parquet(folder)
+        rows.write.mode("errorifexists").partitionBy(*self.divided_by).option(
+            "maxRecordsPerFile", str(rows_per_file)).parquet(folder)
         _record_commit(spark, target.path, 0, folder.rsplit("=", 1)[1])
         return target
 
