@@ -26,6 +26,7 @@ from topicflow.llm.texts import find_words, mix, stored, text_slices
 LONGEST = 5
 _SLICE = 1 << 21
 _KEEP = 1 << 20
+_PART = 1 << 12  # counts that tasks add up together
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 _BREAK = np.zeros(256, bool)
@@ -309,18 +310,30 @@ def _count_phrases(texts: DataFrame, phrases: pa.Table, longest: int) -> DataFra
                 number[words[number] != run.key] = -1
                 for states in trie.walk(number, run.left, longest):
                     counts += np.bincount(states, minlength=len(counts))
-        met = np.flatnonzero(counts[trie.ends])
-        yield pa.RecordBatch.from_arrays([langs.take(pa.array(met)), phrases.take(pa.array(met)), pa.array(counts[trie.ends[met]])],
-                                         ["lang", "phrase", "n"])
+        counts = counts[trie.ends]
+        parts = range(0, len(counts), _PART)
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([counts[i:i + _PART].tobytes() for i in parts])],
+                                         ["first", "counts"])
+
+    def add(batches):
+        _, _, langs, phrases = sent.value
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, counts in zip(batch["first"].to_pylist(), batch["counts"]):
+                sums[first] = sums.get(first, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        for first, counts in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [langs.slice(first, len(counts)), phrases.slice(first, len(counts)), pa.array(counts)], ["lang", "phrase", "n"])
 
-    return texts.mapInArrow(count, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    parts = texts.mapInArrow(count, "first bigint, counts binary").repartition("first")
+    return parts.mapInArrow(add, "lang string, phrase string, n bigint").where("n > 0")
 
 
 def count_frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = LONGEST, text_col: str = "text",
                            lang_col: str = "lang", trie_phrases: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """Stored tables of the frequent phrases (lang, phrase, n), with the words they consist of, and of all words a language."""
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"),
-                        F.xxhash64(F.col(text_col)).alias("doc"))
+                        F.xxhash64(F.col(text_col)).bitwiseAND(F.lit(2**32 - 1)).alias("doc"))
     words = _frequent(texts, _count_words, min_count)
     totals = words.where("key is null").select("lang", "n")
     two = _frequent(texts, _count_pairs(_Bitmap(words.where("key is not null"))), min_count)
