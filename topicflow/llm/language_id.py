@@ -146,8 +146,9 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sample = sample_by_label(known, "id", "lang", per_language).select("lang", "text")
-    found = [(r.lang, np.array(r.at), np.array(r.share, np.float64)) for r in map_batches(
-        sample, _features, "lang string, at array<int>, share array<float>").toLocalIterator() if len(r.at)]
+    table = map_batches(sample, _features, "lang string, at array<int>, share array<float>").toArrow()  # as many rows as the sample
+    found = [(lang.as_py(), at.values.to_numpy(), share.values.to_numpy()) for batch in table.to_batches()
+             for lang, at, share in zip(*batch.columns) if len(at)]
     found.sort(key=lambda r: (r[0], len(r[1]), r[1].tobytes()))
     languages = sorted({lang for lang, _, _ in found})
     if not languages:
@@ -165,6 +166,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
         options = np.geomspace(0.05, 20, 121)
         loss = [-np.log(_softmax(scores / t)[np.arange(len(scores)), labels[held]] + 1e-12).mean() for t in options]
         temperature = float(options[int(np.argmin(loss))])
+    del table, found, rows
+    give_back_memory()
     return LanguageModel(languages, (weights * idf[:, None] * _SCALE).astype(np.float32), intercepts, temperature)
 
 

@@ -112,7 +112,7 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict] |
 
 
 def give_back_memory() -> None:
-    """Return free memory to the system at the end of a task: Spark's Python workers live on, and would keep it."""
+    """Return free memory to the system at the end of a task or a training: the process lives on, and would keep it."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
         trim(0)
