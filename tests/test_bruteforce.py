@@ -97,7 +97,7 @@ def test_kv_pairs(spark, log_case):
 
 def test_index_documents(spark, log_case):
     data_dir, decoded = log_case
-    got = {r.doc_id: json.loads(r.source) for r in logs.logs_to_index(spark, data_dir).collect()}
+    got = {r.doc_id: json.loads(r.source) for r in logs.indexed_documents(spark, data_dir).collect()}
     want = {
         ":".join(map(str, pos)): {f: v for f, v in obj.items() if v is not None}
         for pos, (_, obj) in decoded.items() if obj is not None

@@ -105,5 +105,5 @@ def test_index_stream_with_retries_and_restart(spark, data_root, scratch):
             logs.run_job(job, read_topic_dump(spark, src, stream=True, max_files_per_trigger=1), checkpoint)
         except Exception as e:
             assert "made-up failure" in str(e)
-    want = {r.doc_id: json.loads(r.source) for r in logs.logs_to_index(spark, f"{data_root}/odd").collect()}
+    want = {r.doc_id: json.loads(r.source) for r in logs.indexed_documents(spark, f"{data_root}/odd").collect()}
     assert {k: json.loads(v) for k, v in _stored(folder).items()} == want

@@ -20,7 +20,9 @@ from __future__ import annotations
 import argparse
 
 from topicflow import schemas
+from topicflow.operators.offsets import starting_offsets_option
 from topicflow.plans.logs import LogsFanOut, LogsToIndex, LogsToTable
+from topicflow.plans.offsets import records_from, starts_taken_over
 from topicflow.plans.users import UsersToTable
 from topicflow.session import build_session
 from topicflow.sinks.index import HttpBulkIndexTarget, http_sender
@@ -48,9 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--kafka", help="Kafka bootstrap servers (read the topic as a stream)")
     p.add_argument("--topic", help="Kafka topic to read")
     p.add_argument("--reset", default="latest", choices=("earliest", "latest"), help="start of a first run")
+    p.add_argument("--commits", help="table of a consumer group's commits; the first run starts where --group committed")
+    p.add_argument("--group", help="consumer group to take over")
     p.add_argument("--max-offsets-per-trigger", type=int, help="bound on records per Kafka micro-batch")
     p.add_argument("--out", required=True, help="folder for the job's tables and files")
-    p.add_argument("--checkpoint", help="checkpoint folder (needed for streams)")
+    p.add_argument("--checkpoint", help="checkpoint folder (needed for streams; a script run again with it goes on where it ended)")
     p.add_argument("--jdbc-url", help="write the main table over JDBC instead of Parquet")
     p.add_argument("--jdbc-table", help="JDBC table name (t_user or demo_log by default)")
     p.add_argument("--jdbc-driver", help="class name of the JDBC driver")
@@ -103,7 +107,19 @@ def build_job(args, distinct: bool = True):
                                                             args.index_password))
     else:
         index = BulkIndexTarget(f"{args.out}/index", args.index)
-    return LogsToIndex(index, quarantine)
+    return LogsToIndex(index, quarantine, on_bad=args.on_bad)
+
+
+def _starts(spark, args):
+    """Where the job takes over its consumer group. A Kafka topic is read once for this, on the first run."""
+    if not args.group:
+        raise SystemExit("--commits needs --group")
+    if args.kafka:
+        there = read_kafka(spark, kafka_options(args.kafka, args.topic, reset="earliest"), stream=False)
+    else:
+        there = read_topic_dump(spark, args.source)
+    commits = spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(args.commits)
+    return starts_taken_over(there, commits, args.group, f"{args.checkpoint}/starts")
 
 
 def _printer(args):
@@ -115,7 +131,7 @@ def main(argv=None) -> None:
     spark = build_session(f"topicflow-{args.job}")
     if args.job == "script":
         target = ConsoleTarget() if args.console else TableTarget(f"{args.out}/print_table", _script_schema(args.script))
-        run_named_script(spark, args.script, args.data_dir, target, stream=True)
+        run_named_script(spark, args.script, args.data_dir, target, stream=True, checkpoint=args.checkpoint)
         return
     if args.job == "entities":
         if args.stream:
@@ -124,16 +140,19 @@ def main(argv=None) -> None:
             lines = spark.read.schema(schemas.ENTITY_LINES).parquet(args.source)
         print_entities(entities_through_view(spark, lines), _printer(args), args.checkpoint)
         return
+    if not (args.kafka or args.source):
+        raise SystemExit("give --source or --kafka")
+    if (args.kafka or args.stream or args.commits) and not args.checkpoint:
+        raise SystemExit("a stream and --commits need --checkpoint")
+    starts = _starts(spark, args) if args.commits else None
     if args.kafka:
         extra = {"maxOffsetsPerTrigger": str(args.max_offsets_per_trigger)} if args.max_offsets_per_trigger else None
-        records = read_kafka(spark, kafka_options(args.kafka, args.topic, reset=args.reset, extra=extra))
-    elif args.source:
+        first = starting_offsets_option(starts, args.group) if starts else None
+        records = read_kafka(spark, kafka_options(args.kafka, args.topic, reset=args.reset, extra=extra, starting_offsets=first))
+    else:
         records = read_topic_dump(spark, args.source, stream=args.stream,
                                   max_files_per_trigger=args.max_files_per_trigger)
-    else:
-        raise SystemExit("give --source or --kafka")
-    if records.isStreaming and not args.checkpoint:
-        raise SystemExit("a stream needs --checkpoint")
+        records = records_from(records, starts) if starts else records
     if args.dedupe == "offsets" and not args.kafka:
         raise SystemExit("--dedupe offsets needs --kafka: files may arrive in any order")
     gated = bool(args.kafka) and args.dedupe != "state"

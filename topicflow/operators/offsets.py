@@ -42,14 +42,16 @@ def _reset_policy(topic: Column, reset: dict, default: str) -> Column:
 
 
 def start_positions(offsets: DataFrame, bounds: DataFrame, reset: dict | None = None,
-                    default_reset: str = RESET_LATEST) -> DataFrame:
+                    default_reset: str = RESET_LATEST, group_id: str | None = None) -> DataFrame:
     """Where each group starts in each partition of its topic that holds records.
 
     The latest commit counts when it lies in ``[earliest, end]``; otherwise, or with no
     commit, the group falls back to its topic's reset policy: ``earliest`` or ``end``.
+    With ``group_id``, this one group is placed in every topic of ``bounds``, even if it never committed.
     """
     reset = DEFAULT_RESET if reset is None else reset
-    groups = offsets.select("group_id", "topic").distinct()
+    known = offsets if group_id is None else bounds.withColumn("group_id", F.lit(group_id))
+    groups = known.select("group_id", "topic").distinct()
     per_partition = groups.join(bounds, "topic")
     joined = per_partition.join(latest_commits(offsets), ["group_id", "topic", "partition"], "left")
     c = F.col("committed_offset")

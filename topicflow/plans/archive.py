@@ -18,7 +18,7 @@ from topicflow.operators.running import with_earlier_max
 from topicflow.plans.logs import run_job
 from topicflow.schemas import POSITION
 from topicflow.session import fresh_path
-from topicflow.sinks.targets import TableTarget, _only_missing, attempt_path
+from topicflow.sinks.targets import TableTarget, attempt_path, only_missing
 from topicflow.sources.topic import read_topic_dump
 from topicflow.streaming.runner import fan_out
 from topicflow.tables import LOG_RECORDS, table_path
@@ -119,7 +119,7 @@ class HourlyCounts:
             try:
                 stored = spark.read.schema(self._CLOCKS).parquet(f"{self.path}/clocks/_batch={earlier}")
             except AnalysisException as e:
-                _only_missing(e)  # a batch without records
+                only_missing(e)  # a batch without records
                 continue
             return _latest(stored)
         return spark.createDataFrame([], self._CLOCKS)

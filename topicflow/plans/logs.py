@@ -28,6 +28,7 @@ from topicflow.operators.logs import valid_cid_logs as valid_cid_logs_of
 from topicflow.operators.logs import with_cid
 from topicflow.schemas import POSITION
 from topicflow.session import fresh_path
+from topicflow.sinks.index import HttpBulkIndexTarget
 from topicflow.sinks.targets import BulkIndexTarget, TableTarget, TopicTarget
 from topicflow.sources.topic import read_topic_dump
 from topicflow.streaming.runner import fan_out, run
@@ -253,11 +254,11 @@ class LogsToIndex:
     :class:`~topicflow.streaming.gate.OffsetGate` to remove them across batches too.
     """
 
-    def __init__(self, index: BulkIndexTarget, quarantine: TableTarget):
-        self.index, self.quarantine = index, quarantine
+    def __init__(self, index: BulkIndexTarget | HttpBulkIndexTarget, quarantine: TableTarget, on_bad: str = "quarantine"):
+        self.index, self.quarantine, self.on_bad = index, quarantine, on_bad
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        d = decode_logs(records, on_bad="flag", keep=[*POSITION, "value"])
+        d = decode_logs(records, on_bad=self.on_bad, keep=[*POSITION, "value"])
         return d.select(
             *POSITION, "bad", F.when(F.col("bad"), F.col("value")).alias("value"),
             "hostname", "namespace", "log_type", "message", "at_timestamp",
@@ -280,8 +281,8 @@ def run_job(job, records: DataFrame, checkpoint: str | None = None, query_name:
 # Entry points over a folder of tables: each takes (spark, data_dir).
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_dump(spark, table_path(data_dir, LOG_RECORDS))
+def _records(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
+    return read_topic_dump(spark, table_path(data_dir, LOG_RECORDS), stream=stream)
 
 
 def distinct_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,38 +347,44 @@ def fan_out_topic_messages(spark: SparkSession, data_dir: str, topic: TopicTarge
 
 
 def logs_to_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the sampled log-to-table job once over the dump; return the table's rows."""
+    """Run the sampled log-to-table job over the records that ``out`` has not seen yet; return the table's rows."""
     root = out or fresh_path(spark, "logs-to-table")
     job = LogsToTable(TableTarget(f"{root}/demo_log", schemas.LOG_TABLE),
                       TableTarget(f"{root}/quarantine", schemas.QUARANTINE_LOG))
-    run_job(job, _records(spark, data_dir))
+    run_job(job, _records(spark, data_dir, stream=True), f"{root}/checkpoint")
     return job.table.read(spark).drop("num")
 
 
-def _fan_out(spark: SparkSession, data_dir: str, seed, name: str) -> DataFrame:
-    root = fresh_path(spark, name)
+def _fan_out(spark: SparkSession, data_dir: str, seed, root: str) -> DataFrame:
     job = LogsFanOut(TableTarget(f"{root}/demo_log", schemas.LOG_TABLE), TopicTarget(f"{root}/topic"),
                      TableTarget(f"{root}/quarantine", schemas.QUARANTINE_LOG), seed=seed)
-    run_job(job, _records(spark, data_dir))
+    run_job(job, _records(spark, data_dir, stream=True), f"{root}/checkpoint")
     return job.table.read(spark)
 
 
-def logs_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the fan-out job (keyed draw, seed 42); return the log table's rows."""
-    return _fan_out(spark, data_dir, DEFAULT_SEED, "logs-fan-out")
+def logs_fan_out(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run the fan-out job over the records that ``out`` has not seen yet; return the log table's rows."""
+    return _fan_out(spark, data_dir, DEFAULT_SEED, out or fresh_path(spark, "logs-fan-out"))
 
 
 def logs_fan_out_unseeded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fan-out job with a fresh random seed; return the log table's rows."""
-    return _fan_out(spark, data_dir, None, "logs-fan-out-unseeded")
+    return _fan_out(spark, data_dir, None, fresh_path(spark, "logs-fan-out-unseeded"))
 
 
-def logs_to_index(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
-    """Index every decodable record; return the index's documents ``(doc_id, source)``."""
-    root = fresh_path(spark, "logs-to-index")
-    job = LogsToIndex(BulkIndexTarget(f"{root}/index", index), TableTarget(f"{root}/quarantine", schemas.QUARANTINE_LOG))
-    run_job(job, _records(spark, data_dir))
-    return job.index.read_documents(spark)
+def logs_to_index(spark: SparkSession, data_dir: str, index: BulkIndexTarget | HttpBulkIndexTarget,
+                  out: str | None = None) -> None:
+    """Index every decodable record that ``out``, with the job's checkpoint and quarantine, has not seen yet."""
+    root = out or fresh_path(spark, "logs-to-index")
+    job = LogsToIndex(index, TableTarget(f"{root}/quarantine", schemas.QUARANTINE_LOG))
+    run_job(job, _records(spark, data_dir, stream=True), f"{root}/checkpoint")
+
+
+def indexed_documents(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
+    """Write every decodable record to bulk-index files; return the documents ``(doc_id, source)`` they leave in an index."""
+    target = BulkIndexTarget(fresh_path(spark, "indexed-documents"), index)
+    logs_to_index(spark, data_dir, target)
+    return target.read_documents(spark)
 
 
 def index_bulk_lines(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:

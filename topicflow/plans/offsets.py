@@ -70,20 +70,40 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, reset: dic
     return records_to_read(positions, starts)
 
 
-def logs_to_table_from_commits(spark: SparkSession, data_dir: str, group_id: str = "logs-to-table") -> DataFrame:
+def starts_taken_over(records: DataFrame, offsets: DataFrame, group_id: str, path: str) -> DataFrame:
+    """Where a job that takes over a consumer group starts in each partition of ``records``.
+
+    The positions are worked out on the job's first run and kept under ``path``. Later runs read
+    them there, so that neither new commits nor new records move the start.
+    """
+    spark, kept = records.sparkSession, TableTarget(path, schemas.START_POSITIONS)
+    if not kept.is_written(spark):
+        kept.write_batch(start_positions(offsets, partition_bounds(records.select(*POSITION)), group_id=group_id), 0)
+    return kept.read(spark)
+
+
+def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Records of a table or stream from their partition's start on; partitions without a start are new, and read whole.
+
+    The start table has one row per topic partition, and its size is checked before it is broadcast.
+    """
+    own = starts.select("topic", "partition", "start_offset")
+    placed = join_bounded(records, own, ["topic", "partition"], 1_000_000, "left")
+    return placed.where("start_offset IS NULL OR offset >= start_offset").select(*records.columns)
+
+
+def logs_to_table_from_commits(spark: SparkSession, data_dir: str, group_id: str = "logs-to-table",
+                               out: str | None = None) -> DataFrame:
     """Run the log-to-table job from where its consumer group committed; return the table's rows.
 
-    A group without commits starts at every partition's end. The start table has one row
-    per topic partition, and its size is checked before it is broadcast.
+    A group without commits starts at every partition's end. A further run with the same ``out``
+    adds the records that came since, whatever was committed in between.
     """
-    records = read_topic_dump(spark, table_path(data_dir, LOG_RECORDS))
-    starts = start_positions(_offsets(spark, data_dir), partition_bounds(records.select(*POSITION)))
-    own = starts.where(F.col("group_id") == F.lit(group_id)).select("topic", "partition", "start_offset")
-    unread = join_bounded(records, own, ["topic", "partition"], 1_000_000).where("offset >= start_offset")
-    root = fresh_path(spark, "logs-from-commits")
+    root, dump = out or fresh_path(spark, "logs-from-commits"), table_path(data_dir, LOG_RECORDS)
+    starts = starts_taken_over(read_topic_dump(spark, dump), _offsets(spark, data_dir), group_id, f"{root}/starts")
     job = LogsToTable(TableTarget(f"{root}/demo_log", schemas.LOG_TABLE),
                       TableTarget(f"{root}/quarantine", schemas.QUARANTINE_LOG))
-    run_job(job, unread.select(*records.columns))
+    run_job(job, records_from(read_topic_dump(spark, dump, stream=True), starts), f"{root}/checkpoint")
     return job.table.read(spark).drop("num")
 
 

@@ -168,10 +168,13 @@ SCRIPTS: dict[str, Callable[..., Script]] = {
 
 
 def run_named_script(spark: SparkSession, name: str, data_dir: str | None = None, sink_target=None,
-                     stream: bool = True, **options):
-    """Run the script stored under ``name``; the sink defaults to the console."""
+                     stream: bool = True, checkpoint: str | None = None, **options):
+    """Run the script stored under ``name``; the sink defaults to the console.
+
+    Run again with the same ``checkpoint``, a script goes on where it ended. Without one, it starts afresh.
+    """
     script = SCRIPTS[name](data_dir, sink_target or ConsoleTarget(), **options)
-    return run_script(spark, script, fresh_path(spark, f"script-{name}"), stream)
+    return run_script(spark, script, checkpoint or fresh_path(spark, f"script-{name}"), stream)
 
 
 def run_log_levels_script(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,17 @@ ENTITY_LINES = T.StructType(
     [T.StructField("line_id", T.LongType(), True), T.StructField("value", T.StringType(), True)]
 )
 
+# Where a consumer group starts in a topic partition, and whether a commit or the reset policy says so.
+START_POSITIONS = T.StructType(
+    [
+        T.StructField("group_id", T.StringType(), True),
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("start_offset", T.LongType(), True),
+        T.StructField("origin", T.StringType(), True),
+    ]
+)
+
 # Quarantined log records: position and the raw payload.
 QUARANTINE_LOG = T.StructType(
     [

@@ -19,6 +19,7 @@ collected to the driver.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -58,7 +59,7 @@ def _record_commit(spark: SparkSession, root: str, batch_id: int, attempt: str,
     record.write.mode("errorifexists").parquet(f"{root}/{COMMITS}/{batch_id}-{attempt}")
 
 
-def _only_missing(error: AnalysisException) -> None:
+def only_missing(error: AnalysisException) -> None:
     """Nothing written yet reads as empty; any other failure to read is raised."""
     if error.getCondition() != "PATH_NOT_FOUND":
         raise error
@@ -86,6 +87,14 @@ class TableTarget:
         _conform(df, self.schema).write.mode("errorifexists").partitionBy(*self.divided_by).parquet(folder)
         _record_commit(df.sparkSession, self.path, batch_id, folder.rsplit("=", 1)[1], self.writer)
 
+    def is_written(self, spark: SparkSession) -> bool:
+        """Whether any batch, even one without rows, is complete."""
+        try:
+            return not spark.read.schema("batch long").parquet(f"{self.path}/{COMMITS}/*").isEmpty()
+        except AnalysisException as e:
+            only_missing(e)
+            return False
+
     def compact_into(self, spark: SparkSession, path: str, rows_per_file: int = 5_000_000) -> "TableTarget":
         """Rewrite all batches into a new table at ``path`` with few, bounded files.
 
@@ -117,7 +126,7 @@ class TableTarget:
             # when it lists one, which keeps the records out of the table's own rows.
             commits = spark.read.schema("writer string, batch long, attempt string").parquet(f"{self.path}/{COMMITS}/*")
         except AnalysisException as e:
-            _only_missing(e)
+            only_missing(e)
             return spark.createDataFrame([], self.schema)
         # The earliest committed attempt of each batch; attempt ids are unique in a table.
         chosen = commits.groupBy("writer", "batch").agg(F.min("attempt").alias(ATTEMPT_COLUMN)).select(ATTEMPT_COLUMN)
@@ -155,7 +164,7 @@ class TopicTarget:
         try:
             return spark.read.text(self.path)
         except AnalysisException as e:
-            _only_missing(e)
+            only_missing(e)
             return spark.createDataFrame([], "value string")
 
 
@@ -190,24 +199,20 @@ class BulkIndexTarget:
     def read_pairs(self, spark: SparkSession) -> DataFrame:
         """Every ``(action, source)`` line pair in the files, one row per pair.
 
-        Each file is read whole (files are bounded by ``docs_per_file``) and its lines
-        are paired in order, so the pairing does not depend on how files are split.
+        A pair is what lies between the beginnings of two action lines, so files are read in splits.
+        No source may itself begin like an action line of this index.
         """
+        begin = f'{{"index":{{"_index":{json.dumps(self.index, ensure_ascii=False)},"_id":'
         try:
-            files = spark.read.text(self.path, wholetext=True)
+            found = spark.read.option("lineSep", f"\n{begin}").text(self.path)
         except AnalysisException as e:
-            _only_missing(e)
+            only_missing(e)
             return spark.createDataFrame([], "action string, source string")
-        # Split each file once; the pairing then indexes into the stored array.
-        split = files.where(F.length("value") > 0).select(
-            F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("lines")
-        )
-        lines = F.col("lines")
-        pairs = F.transform(
-            F.sequence(F.lit(0), F.floor(F.size(lines) / 2).cast("int") - 1),
-            lambda i: F.struct(F.get(lines, i * 2).alias("action"), F.get(lines, i * 2 + 1).alias("source")),
-        )
-        return split.select(F.inline(pairs))
+        # The first pair of a file still has the beginning of its action line.
+        rest = F.when(F.startswith("value", F.lit(begin)), F.substr("value", F.lit(len(begin) + 1))).otherwise(F.col("value"))
+        lines = F.split(rest, "\n")
+        return found.where(F.length("value") > 0).select(
+            F.concat(F.lit(begin), F.get(lines, F.lit(0))).alias("action"), F.get(lines, F.lit(1)).alias("source"))
 
     def read_documents(self, spark: SparkSession) -> DataFrame:
         """The indexed state: one row per document id, ``(doc_id, source)``.

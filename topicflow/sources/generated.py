@@ -51,9 +51,12 @@ def generated_table(spark: SparkSession, start: int = 1, end: int = 1000, int_mi
 
 
 def sequence_finished(end: int):
-    """Stop condition for :func:`topicflow.streaming.runner.run_until`: the batch holds ``end``."""
+    """Stop condition for :func:`topicflow.streaming.runner.run_until`: the batch holds ``end`` or lies past it.
+
+    A batch past the end is empty. A finished stream that is started again meets one.
+    """
 
     def done(batch: DataFrame) -> bool:
-        return batch.where(F.col("f_sequence") >= F.lit(end)).limit(1).count() > 0
+        return batch.isEmpty() or not batch.where(F.col("f_sequence") >= F.lit(end)).isEmpty()
 
     return done

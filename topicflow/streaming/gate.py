@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicflow.schemas import POSITION
+from topicflow.sinks.targets import only_missing
 
 MARKS = T.StructType(
     [
@@ -56,7 +57,8 @@ class OffsetGate:
         for earlier in range(batch_id, -1, -1):
             try:
                 attempts = spark.read.schema(MARKS).parquet(f"{self.path}/batch={earlier}")
-            except AnalysisException:
+            except AnalysisException as e:
+                only_missing(e)
                 # Batches that delivered nothing record no marks; look further back.
                 continue
             return attempts.groupBy("topic", "partition").agg(F.max("mark").alias("mark"))
