@@ -2,9 +2,10 @@
 
 Each task cuts its documents into shards of a few megabytes and sorts the word suffixes of
 each shard. Suffixes that start with words no benchmark has cannot match and are left out
-first. Every benchmark suffix is then looked up by binary search in every shard. Matches on
-neighbouring suffixes join into the longest verbatim matches, with their places on both
-sides. Documents are not shuffled.
+first. Every benchmark suffix is then looked up by binary search in every shard. Where its first
+words occur, the document's words and the item's are sorted as suffixes together: the longest
+verbatim match at each place is with a neighbour in that order. So a word that is repeated
+thousands of times on both sides takes no more work than others. Documents are not shuffled.
 
 The benchmark is searched in blocks of a bounded number of words, one pass over the
 documents for each, so that the broadcast index stays small for any benchmark.
@@ -25,6 +26,39 @@ _MATCHES = "array<struct<item: string, doc_start: int, item_start: int, length:
 _SIEVE = 1 << 20
 
 
+def longest_matches(texts: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place in `texts`: the length of the longest match with `item`, and where it starts there.
+
+    Both hold word numbers from 1. Negative numbers in `texts` match nothing.
+    """
+    words = np.concatenate([texts, [texts.min(initial=0) - 1], item])
+    n, step = len(words), 1
+    # ranks[k] orders all places by their next 2 ** k words; equal ranks mean equal words.
+    ranks = [np.unique(words, return_inverse=True)[1]]
+    while ranks[-1].max() < n - 1:
+        after = np.zeros(n, np.int64)
+        after[:-step] = ranks[-1][step:] + 1
+        ranks.append(np.unique(ranks[-1] * (n + 1) + after, return_inverse=True)[1])
+        step *= 2
+    order = np.argsort(ranks[-1])
+    in_item = order > len(texts)
+    before = np.maximum.accumulate(np.where(in_item, np.arange(n), -1))
+    behind = np.minimum.accumulate(np.where(in_item, np.arange(n), n)[::-1])[::-1]
+    length, start = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+    for near in (before, behind):
+        at = np.flatnonzero(~in_item & (near >= 0) & (near < n))
+        place, other = order[at], order[near[at]]
+        place, other = place[place < len(texts)], other[place < len(texts)]
+        same = np.zeros(len(place), np.int64)
+        for k in reversed(range(len(ranks))):
+            a, b = place + same, other + same
+            inside = np.maximum(a, b) < n
+            same += (inside & (ranks[k][np.minimum(a, n - 1)] == ranks[k][np.minimum(b, n - 1)])) << k
+        better = same > length[place]
+        length[place[better]], start[place[better]] = same[better], other[better] - len(texts) - 1
+    return length, start
+
+
 class BenchmarkIndex:
     """Sorted word suffixes of a block of items (name, text), cut at the window length."""
 
@@ -35,19 +69,20 @@ class BenchmarkIndex:
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]))
         self.sieve = np.zeros(_SIEVE, bool)
         self.sieve[(self.vocabulary % np.uint64(_SIEVE)).astype(np.int64)] = True
-        suffixes: dict[int, list[tuple[bytes, int, int]]] = {}
-        for item, hashes in enumerate(words):
-            ids, n = self.number(hashes), min(window, len(hashes))
-            for start in range(len(hashes) - n + 1 if n else 0):
-                suffixes.setdefault(n, []).append((ids[start:start + n].tobytes(), item, start))
+        self.items = [self.number(hashes) for hashes in words]
+        suffixes: dict[int, list[tuple[bytes, int]]] = {}
+        for item, ids in enumerate(self.items):
+            n = min(window, len(ids))
+            if n:
+                suffixes.setdefault(n, []).extend((k, item) for k in {ids[i:i + n].tobytes() for i in range(len(ids) - n + 1)})
         self.by_length = {}
         for n, found in suffixes.items():
-            keys = np.array([k for k, _, _ in found], f"S{4 * n}")
+            keys = np.array([k for k, _ in found], f"S{4 * n}")
             order = np.argsort(keys, kind="stable")
             unique, first = np.unique(keys[order], return_index=True)
             heads = np.zeros(len(self.vocabulary) + 1, bool)
-            heads[[int.from_bytes(k[:4], "big") for k, _, _ in found]] = True
-            self.by_length[n] = (unique, np.append(first, len(order)), np.array([x[1:] for x in found])[order], heads)
+            heads[[int.from_bytes(k[:4], "big") for k, _ in found]] = True
+            self.by_length[n] = (unique, np.append(first, len(order)), np.array([item for _, item in found])[order], heads)
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Big-endian word numbers from 1; 0 for words outside the vocabulary."""
@@ -64,7 +99,7 @@ class BenchmarkIndex:
         ids = self.number(hashes)
         strange = np.append(0, np.cumsum(ids == 0))
         out = [np.zeros((0, 5), np.int64)]
-        for n, (keys, first, places, heads) in self.by_length.items():
+        for n, (keys, first, items, heads) in self.by_length.items():
             if len(ids) < n:
                 continue
             size = len(ids) - n + 1
@@ -73,20 +108,36 @@ class BenchmarkIndex:
             order = np.argsort(cut, kind="stable")
             cut, starts = cut[order], starts[order]  # the shard's suffix array
             low, high = np.searchsorted(cut, keys, "left"), np.searchsorted(cut, keys, "right")
-            pairs = [(np.repeat(starts[a:b], q - p), np.tile(places[p:q], (b - a, 1)))
+            pairs = [(np.repeat(starts[a:b], q - p), np.tile(items[p:q], b - a))
                      for a, b, p, q in zip(low, high, first, first[1:]) if b > a]
             if not pairs:
                 continue
-            at, (item, start) = np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs]).T
-            order = np.lexsort((at, at - start, item))
-            at, item, start = at[order], item[order], start[order]
-            new = np.ones(len(at), bool)
-            new[1:] = (item[1:] != item[:-1]) | (at[1:] != at[:-1] + 1) | (start[1:] != start[:-1] + 1) | (row[at[1:]] != row[at[:-1]])
-            heads_at = np.flatnonzero(new)
-            length = np.diff(np.append(heads_at, len(at))) + n - 1
-            out.append(np.column_stack([row[at[heads_at]], item[heads_at], at[heads_at], start[heads_at], length]))
+            at, item = np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs])
+            order = np.lexsort((at, item))
+            at, item = at[order], item[order]
+            for here in np.split(at, np.flatnonzero(np.diff(item)) + 1):
+                out.append(self._extend(ids, row, here, item[0], n))
+                item = item[len(here):]
         return np.concatenate(out)
 
+    def _extend(self, ids: np.ndarray, row: np.ndarray, at: np.ndarray, item: int, n: int) -> np.ndarray:
+        """The longest matches with one item among places `at`, where `n` words match; none lies within the one before."""
+        new = np.append(True, (np.diff(at) > 1) | (np.diff(row[at]) != 0))
+        run = np.cumsum(new) - 1
+        # The words of each run of places, with a number of its own behind them that matches nothing.
+        first, last = at[new], at[np.append(new[1:], True)]
+        size = last - first + n + 1
+        offset = np.cumsum(size) - size
+        texts = ids[np.minimum(np.repeat(first - offset, size) + np.arange(size.sum()), len(ids) - 1)].astype(np.int64)
+        texts[offset + size - 1] = -1 - np.arange(len(size))
+        length, start = longest_matches(texts, self.items[item].astype(np.int64))
+        place = at - first[run] + offset[run]
+        length, start = length[place], start[place]
+        longest = new.copy()
+        longest[1:] |= length[1:] >= length[:-1]
+        at, length, start = at[longest], length[longest], start[longest]
+        return np.column_stack([row[at], np.full(len(at), item), at, start, length])
+
 
 def _blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[list]:
     block, size = [], 0
@@ -105,7 +156,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text_col: str = "
     """`docs` with a struct column: n_words and the matches (item, doc_start, item_start, length), in words.
 
     Words are runs of ASCII letters and digits and of everything beyond ASCII, with A-Z in
-    lower case. A match has at least `window` words, or is a whole item that has fewer.
+    lower case. A match has at least `window` words, or is a whole item that has fewer. At each
+    place of a document an item has one match, the longest, unless it lies within the one before.
     Null texts have no words. Items without an id are reported as null. A column called
     `name` is replaced; all others pass through. Empty tables give no matches.
     """
@@ -139,10 +191,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text_col: str = "
         if found is None:
             docs = docs.withColumn(name, here)
         else:
-            more = docs.withColumn("_more", here)
-            docs = more.withColumn(name, F.struct(
-                F.col(name).n_words.alias("n_words"),
-                F.concat(F.col(name).matches, F.col("_more").matches).alias("matches"))).drop("_more")
+            docs = docs.withColumn(name, F.struct(
+                F.col(name).n_words.alias("n_words"), F.concat(F.col(name).matches, here.matches).alias("matches")))
         found = name
     return docs
 
