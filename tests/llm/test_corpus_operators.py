@@ -108,7 +108,9 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 10 for i in range(10, 41)} | {i: 60 for i in [*range(60, 80), 99]}
 
 
-def test_repeated_lines_stay_in_the_last_document(docs, texts):
+@pytest.mark.parametrize("parts", [1, 20, 1000])
+def test_repeated_lines_stay_in_the_last_document(docs, texts, monkeypatch, parts):
+    monkeypatch.setattr(line_dedup, "_FREQUENT", parts)
     key = lambda line: line.strip(" \t\n\v\f\r").translate(LOWER)
     holders = defaultdict(set)
     for i, text in enumerate(texts):

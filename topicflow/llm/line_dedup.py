@@ -9,7 +9,9 @@ Only suspected repeats are shuffled:
    is bounded at any corpus size. A fuller filter lets more lines through to step 3, and
    never changes the result.
 3. Lines that pass are named by a 128-bit hash. Counting their documents confirms the
-   repeats exactly, and picks the document that keeps the line.
+   repeats exactly, and picks the document that keeps the line. A line that makes more than a
+   thousandth of all of them would crowd one task; there are fewer than a thousand such lines,
+   so these are broadcast.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 from topicflow.llm.texts import checkpointed, map_batches
 
 _SEGMENT = 1 << 20  # filter bits that one group merges
+_FREQUENT = 1000  # lines that make more than one part in so many are joined by broadcast
 _BLANKS = b" \t\n\v\f\r"
 
 
@@ -128,9 +131,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     found = checkpointed(map_batches(texts, suspects, f"id {id_type}, line binary").distinct())
-    kept = found.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(
-        F.col("n") >= min_documents)
-    drops = checkpointed(found.join(kept, "line").groupBy("id").agg(
+    kept = checkpointed(found.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(
+        F.col("n") >= min_documents))
+    frequent = F.col("n") * _FREQUENT > found.count()
+    marked = found.join(F.broadcast(kept.where(frequent).drop("n")), "line", "left")
+    others = marked.where("keeper is null").drop("keeper").join(kept.where(~frequent).drop("n"), "line")
+    drops = checkpointed(marked.where("keeper is not null").unionByName(others).groupBy("id").agg(
         F.collect_list(F.when(F.col("id") != F.col("keeper"), F.col("line"))).alias("drop"),
         F.collect_list(F.when(F.col("id") == F.col("keeper"), F.col("line"))).alias("keep")))
 
