@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -74,3 +75,14 @@ def test_trie_holds_exactly_its_phrases():
         assert len(states[k - 1]) == len(want)
         ends = dict(zip(phrases, trie.ends.tolist()))
         assert all(ends[p] == s for p, s in zip(want, states[k - 1]) if p in ends)
+
+
+def test_large_tries_are_built_in_linear_time():
+    r = np.random.default_rng(3)
+    words = np.unique((r.pareto(0.7, (400_000, 3)) * 20).astype(np.int64) % 100_000, axis=0)
+    began = time.process_time()
+    trie = collocations.DoubleArrayTrie(words.tolist(), 100_000)
+    assert time.process_time() - began < 15
+    assert len(words) > 200_000 and len(set(trie.ends.tolist())) == len(words)
+    *_, ends = trie.walk(words.ravel(), np.tile([3, 2, 1], len(words)), 3)
+    assert (ends == trie.ends).all()

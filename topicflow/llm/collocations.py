@@ -4,8 +4,8 @@ No phrase can be more frequent than its parts. So phrases are looked for among f
 only, and long ones among frequent pairs. First, tasks add up occurrences by a hash of the
 phrase. Hashes that reach the minimum become a bitmap of bounded size; what it lets through are
 the candidates, with every frequent phrase among them. Each is read from one document that holds
-it, which was noted along with its count. Then the candidates become a double-array
-trie, which is broadcast. A task keeps one state for every position of its texts and moves all of
+it, which was noted along with its count. Then the candidates become a trie in hashed
+arrays, which is broadcast. A task keeps one state for every position of its texts and moves all of
 them on by one word at a time. How often each state was reached is the exact count of its phrase,
 and Spark adds up the tasks' counts. Tries hold a bounded number of phrases: where there are more
 candidates, several tries count them one after the other.
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from topicflow.llm.texts import find_words, mix, stored, text_slices
@@ -192,7 +193,9 @@ def _count_longer(pairs: _Bitmap, longest: int):
 def _name_phrases(pairs: _Bitmap, chosen: _Bitmap, longest: int):
     """The text of every candidate, from the document chosen for it and its copies."""
     def name(batches):
-        seen = np.zeros(0, np.uint64)
+        # The last key named of each remainder; a phrase that is named twice does no harm.
+        seen = np.zeros(_KEEP, np.uint64)
+        seen[0] = 1
         for batch in batches:
             for names, run in _runs(batch):
                 langs, phrases = [], []
@@ -200,79 +203,71 @@ def _name_phrases(pairs: _Bitmap, chosen: _Bitmap, longest: int):
                     known = chosen.holds(mix(keys ^ run.doc[at]))
                     at, keys = at[known], keys[known]
                     keys, first = np.unique(keys, return_index=True)
-                    new = ~np.isin(keys, seen, assume_unique=True)
-                    seen = np.append(seen, keys[new])
+                    place = keys % np.uint64(_KEEP)
+                    new = seen[place] != keys
+                    seen[place] = keys
                     for i in at[first[new]].tolist():
                         words = [_LOWER[run.data[a:b]].tobytes() for a, b in zip(run.start[i:i + size], run.end[i:i + size])]
                         langs.append(names[run.lang[i]])
                         phrases.append(b" ".join(words).decode())
                 yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string())], ["lang", "phrase"])
-                if len(seen) > _KEEP:
-                    seen = seen[:0]
     return name
 
 
+class _Numbers:
+    """The place of each key in an array of distinct keys, found by hashing for whole arrays at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.places = np.full(1 << (2 * len(keys)).bit_length(), -1, np.int32)
+        rest, at = np.arange(len(keys)), self._first(keys)
+        while len(rest):
+            free = self.places[at] < 0
+            self.places[at[free]] = rest[free]  # of keys that want the same place, one gets it
+            out = self.places[at] != rest
+            rest, at = rest[out], self._next(at[out])
+
+    def _first(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys) & np.uint64(len(self.places) - 1)).astype(np.int64)
+
+    def _next(self, at: np.ndarray) -> np.ndarray:
+        return (at + 1) & (len(self.places) - 1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """-1 for unknown keys."""
+        found, rest, at = np.full(len(keys), -1), np.arange(len(keys)), self._first(keys)
+        while len(rest):
+            number = self.places[at]
+            used = number >= 0
+            rest, at, number = rest[used], at[used], number[used]
+            same = self.keys[number] == keys[rest]
+            found[rest[same]] = number[same]
+            rest, at = rest[~same], self._next(at[~same])
+        return found
+
+
 class DoubleArrayTrie:
-    """Phrases as rows of word numbers. The state after `state` and `word` is base[state] + word, if its check is `state`."""
+    """Phrases as rows of word numbers. One array has the steps from a state by a word, the other where to find each step."""
 
-    def __init__(self, phrases: list[list[int]], n_words: int):
+    def __init__(self, phrases: list[list[int]] | pa.ListArray, n_words: int):
         """Every word is a state by itself, its number plus one; `ends` has the last state of each phrase."""
         self.n_words = n_words
-        self.base = np.zeros(2 * n_words + 2, np.int32)
-        self.check = np.full(2 * n_words + 2, -1, np.int32)
-        self.check[:n_words + 1] = 0
-        self.low = n_words + 1
-        sizes = np.array([len(p) for p in phrases], np.int64)
-        words = np.zeros((len(phrases), max(sizes, default=1)), np.int64)
-        for i, phrase in enumerate(phrases):
-            words[i, :len(phrase)] = phrase
-        self.ends = words[:, 0] + 1
+        if not isinstance(phrases, pa.Array):
+            phrases = pa.array(phrases, pa.list_(pa.int64()))
+        sizes = phrases.value_lengths().to_numpy()
+        words = np.zeros((len(sizes), max(sizes, default=1)), np.int64)
+        words[np.arange(words.shape[1]) < sizes[:, None]] = phrases.flatten().to_numpy()
+        self.ends, self.n_states, known = words[:, 0] + 1, n_words + 1, [np.zeros(0, np.uint64)]
         for size in range(2, words.shape[1] + 1):
             rows = np.flatnonzero(sizes >= size)
-            steps, which = np.unique(self.ends[rows] * n_words + words[rows, size - 1], return_inverse=True)
-            self.ends[rows] = self._add(steps // n_words, steps % n_words)[which]
-
-    def _add(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Find room for the next states of all parents, those with most of them first."""
-        states = np.zeros(len(words), np.int64)
-        first = np.flatnonzero(np.diff(parents, prepend=-1))
-        counts = np.diff(np.append(first, len(parents)))
-        for group in np.argsort(-counts, kind="stable")[:int((counts > 1).sum())].tolist():
-            rows = slice(first[group], first[group] + counts[group])
-            states[rows] = self._room(words[rows]) + words[rows]
-            self.base[parents[rows]] = states[rows] - words[rows]
-            self.check[states[rows]] = parents[rows]
-        single = first[counts == 1]
-        free = np.flatnonzero(self.check[self.low:len(self.check) - self.n_words] < 0) + self.low
-        if len(free) < len(single):
-            self._grow(len(single) - len(free))
-            free = np.flatnonzero(self.check[self.low:len(self.check) - self.n_words] < 0) + self.low
-        states[single] = free[:len(single)]
-        self.base[parents[single]] = states[single] - words[single]
-        self.check[states[single]] = parents[single]
-        return states
-
-    def _room(self, words: np.ndarray) -> int:
-        """The first base where the places of all these words are free."""
-        at = self.low
-        while True:
-            if at + 8192 + self.n_words > len(self.check):
-                self._grow(8192 + len(self.check) // 2)
-            free = np.flatnonzero(self.check[at:at + 8192] < 0) + at
-            if at == self.low and len(free) < 400:
-                self.low += 8192
-            bases = free - words[0]
-            for word in words[1:].tolist():
-                bases = bases[self.check[bases + word] < 0]
-                if not len(bases):
-                    break
-            else:
-                return int(bases[0])
-            at += 8192
-
-    def _grow(self, by: int) -> None:
-        self.base = np.append(self.base, np.zeros(by, np.int32))
-        self.check = np.append(self.check, np.full(by, -1, np.int32))
+            steps, which = np.unique(self._steps(self.ends[rows], words[rows, size - 1]), return_inverse=True)
+            self.ends[rows] = self.n_states + which
+            self.n_states += len(steps)
+            known.append(steps)
+        self.steps = _Numbers(np.concatenate(known))
+
+    def _steps(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return (states * self.n_words + words).view(np.uint64)
 
     def walk(self, words: np.ndarray, left: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         """States after one word, after two and so on, from all positions at once; word -1 is none of the phrases'."""
@@ -283,33 +278,34 @@ class DoubleArrayTrie:
             more = left[at] >= size
             at, states = at[more], states[more]
             word = words[at + size - 1]
-            after = self.base[states] + word
-            known = (word >= 0) & (self.check[after] == states)
-            at, states = at[known], after[known]
+            at, states, word = at[word >= 0], states[word >= 0], word[word >= 0]
+            step = self.steps.find(self._steps(states, word))
+            at, states = at[step >= 0], step[step >= 0] + self.n_words + 1
             yield states
 
 
 def _count_phrases(texts: DataFrame, phrases: pa.Table, longest: int) -> DataFrame:
     """Exact counts of phrases: columns lang, phrase, n."""
-    split = [p.split(" ") for p in phrases["phrase"].to_pylist()]
-    langs = phrases["lang"].to_pylist()
-    salts = dict(zip(names := sorted(set(langs)), _text_keys(pa.array([f"{x} " for x in names]))))
-    flat = _word_keys(np.repeat(np.array([salts[x] for x in langs], np.uint64), [len(p) for p in split]),
-                      _text_keys(pa.array([w for p in split for w in p])))
-    words, numbers = np.unique(flat, return_inverse=True)
-    numbers = iter(numbers.tolist())
-    trie = DoubleArrayTrie([[next(numbers) for _ in p] for p in split], len(words))
-    sent = texts.sparkSession.sparkContext.broadcast((words, trie, phrases["lang"].combine_chunks(), phrases["phrase"].combine_chunks()))
+    langs, names = phrases["lang"].combine_chunks(), phrases["phrase"].combine_chunks()
+    split, codes = pc.split_pattern(names, " "), langs.dictionary_encode()
+    salts = _text_keys(pa.array([f"{x} " for x in codes.dictionary.to_pylist()]))[codes.indices.to_numpy()]
+    words, numbers = np.unique(_word_keys(np.repeat(salts, split.value_lengths().to_numpy()), _text_keys(split.flatten())),
+                               return_inverse=True)
+    trie = DoubleArrayTrie(pa.ListArray.from_arrays(split.offsets, pa.array(numbers, pa.int64())), len(words))
+    sent = texts.sparkSession.sparkContext.broadcast((_Numbers(words), trie, langs, names))
 
     def count(batches):
-        words, trie, langs, phrases = sent.value
-        counts = np.zeros(len(trie.check), np.int64)
+        words, trie, _, _ = sent.value
+        counts = np.zeros(trie.n_states, np.int64)
+        reached = []
         for batch in batches:
             for _, run in _runs(batch):
-                number = np.minimum(np.searchsorted(words, run.key), len(words) - 1)
-                number[words[number] != run.key] = -1
-                for states in trie.walk(number, run.left, longest):
-                    counts += np.bincount(states, minlength=len(counts))
+                reached += trie.walk(words.find(run.key), run.left, longest)
+                if sum(map(len, reached)) > len(counts):  # adding up takes as long as there are states
+                    counts += np.bincount(np.concatenate(reached), minlength=len(counts))
+                    reached = []
+        if reached:
+            counts += np.bincount(np.concatenate(reached), minlength=len(counts))
         counts = counts[trie.ends]
         parts = range(0, len(counts), _PART)
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([counts[i:i + _PART].tobytes() for i in parts])],
