@@ -75,3 +75,13 @@ def test_fewer_fields_than_asked_for(spark):
     rows = [("t", 0, i, None, 0, None, '{"message": "a:1 b:%d"}' % (i % 2)) for i in (0, 1, 2, 2)]
     got = summaries.most_frequent_fields(spark.createDataFrame(rows, ENVELOPE)).collect()
     assert [tuple(r) for r in got] == [("a", "1", 3), ("b", "0", 2), ("b", "1", 1)]
+
+
+def test_copies_and_overruled_fields_do_not_count(spark):
+    from topicflow.schemas import ENVELOPE
+
+    # Made up: every third record comes three times, and the first of two equal keys is overruled.
+    rows = [("t", i % 2, i, None, 0, None, '{"message": "a:1 a:\'%d\' b:x%d"}' % (2 + i % 2, i)) for i in range(300)]
+    rows += [r for r in rows if r[2] % 3 == 0] * 2
+    got = summaries.most_frequent_fields(spark.createDataFrame(rows, ENVELOPE).repartition(5), top=3).collect()
+    assert [tuple(r) for r in got] == [("a", "2", 150), ("a", "3", 150), ("b", "x0", 1)]

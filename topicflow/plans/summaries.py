@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicflow.functions.text import field_lookup, first_per_key, kv_pairs
+from topicflow.functions.text import field_lookup, first_per_key, kv_pairs, strip_quotes, tokens
 from topicflow.operators.decode import decode_logs
 from topicflow.operators.dedupe import distinct_positions
+from topicflow.operators.joins import join_bounded
 from topicflow.operators.logs import valid_cid_logs
 from topicflow.plans.archive import utc_hour
 from topicflow.schemas import POSITION
@@ -120,25 +121,43 @@ def duration_quantiles(spark: SparkSession, data_dir: str, out: str | None = Non
 def most_frequent_fields(records: DataFrame, top: int = 100, buckets: int = 1 << 18) -> DataFrame:
     """The ``top`` key:value fields that the most records carry, with exact counts; ties by key, then value.
 
-    Most fields are rare, such as the ids of requests, and are never shuffled. Fields are counted by a hash with
+    Most fields are rare, such as the ids of requests, and are never shuffled. Tokens are counted by a hash with
     few values first. No field is more frequent than its hash value. The fields of the most frequent
     hash values are counted exactly; what the last of their best ``top`` has is needed to be among the best of all. So
-    only fields whose hash value reaches it remain to be counted. Copies of a record only raise the first
-    counts, which are upper bounds.
+    only fields whose hash value reaches it remain to be counted, most often none. Copies of a record, and tokens that a
+    later one with the same key overrules, only raise the first counts, which are upper bounds.
+
+    The exact counts take in every row, which tasks add up by themselves. What copies add is then taken off again, so
+    that only records with copies are shuffled.
     """
-    d = decode_logs(records, on_bad="drop").where(F.instr("message", ":") > 0)
-    pairs = d.select(*POSITION, kv_pairs("message").alias("pairs")).select(*POSITION, F.inline(first_per_key("pairs")))
-    fields = pairs.withColumn("bucket", F.pmod(F.xxhash64("key", "value"), F.lit(buckets)).cast("int"))
-    sizes = _write(fields.groupBy("bucket").count(), fresh_path(records.sparkSession, "field-buckets"))
+    bucket = lambda token: F.pmod(F.xxhash64(strip_quotes(token)), F.lit(buckets)).cast("int").alias("bucket")
+    with_fields = lambda rows: decode_logs(rows, on_bad="drop").where(F.instr("message", ":") > 0)
+    found = with_fields(records).select(F.explode(tokens("message")).alias("token")).where(F.instr("token", ":") > 0)
+    sizes = _write(found.groupBy(bucket("token")).count(), fresh_path(records.sparkSession, "field-buckets"))
 
-    def count(chosen: DataFrame) -> DataFrame:
-        """Of the fields in some buckets. There are at most ``buckets`` of these, so they can be broadcast."""
-        rows = fields.join(F.broadcast(chosen.select("bucket")), "bucket", "left_semi")
-        counted = distinct_positions(rows, [*POSITION, "key", "value"]).groupBy("key", "value").agg(F.count("*").alias("records"))
-        return counted.orderBy(F.desc("records"), "key", "value").limit(top)
+    several = records.groupBy(*[F.col(c).alias(f"_{c}") for c in POSITION]).count().where("count > 1").drop("count")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POSITION]
+    copied = join_bounded(records, several, same, 1_000_000, "left_semi")
+
+    def fields(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+        """Those in some buckets. There are at most ``buckets`` of these, so they can be broadcast."""
+        pairs = with_fields(rows).select(*POSITION, kv_pairs("message").alias("pairs")).select(*POSITION, F.inline(first_per_key("pairs")))
+        return pairs.withColumn("bucket", bucket(F.concat("key", F.lit(":"), "value"))).join(
+            F.broadcast(chosen.select("bucket")), "bucket", "left_semi")
 
-    first = count(sizes.orderBy(F.desc("count")).limit(2 * top)).agg(F.count("*").alias("n"), F.min("records").alias("least")).first()
-    return count(sizes.where(F.col("count") >= (first.least if first.n == top else 0)))
+    def best(counts: DataFrame) -> DataFrame:
+        return counts.orderBy(F.desc("records"), "key", "value").limit(top)
+
+    def count(chosen: DataFrame) -> DataFrame:
+        every = fields(records, chosen).groupBy("key", "value").agg(F.count("*").alias("n"))
+        surplus = fields(copied, chosen).groupBy(*POSITION, "key", "value").agg((1 - F.count("*")).alias("n"))
+        return best(every.union(surplus.select("key", "value", "n")).groupBy("key", "value").agg(F.sum("n").alias("records")))
+
+    first = _write(sizes.orderBy(F.desc("count")).limit(20 * top), fresh_path(records.sparkSession, "frequent-buckets"))
+    counted = _write(count(first), fresh_path(records.sparkSession, "field-counts"))
+    last = counted.agg(F.count("*").alias("n"), F.min("records").alias("least")).first()
+    rest = sizes.where(F.col("count") >= (last.least if last.n == top else 0)).join(F.broadcast(first), "bucket", "left_anti")
+    return best(counted if rest.isEmpty() else counted.union(count(rest)))
 
 
 def frequent_fields(spark: SparkSession, data_dir: str) -> DataFrame:
