@@ -45,8 +45,10 @@ def _folded() -> np.ndarray:
     return codes
 
 
-def ngram_slices(column: pa.Array, size: int = 1 << 19):
+def ngram_slices(column: pa.Array | list[str | None], size: int = 1 << 19):
     """Yield (first row, number of texts, letters per text, [(rows, features) of each n-gram length])."""
+    if isinstance(column, list):
+        column = pa.array(column, pa.string())
     for first, _, bounds in text_slices(column, size):
         part = column.slice(first, len(bounds) - 1).to_pylist()
         # A gap before and after every text keeps n-grams within it.
